@@ -28,6 +28,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.driver.extraJavaOptions",
                        f"-Dderby.system.home={os.path.join(scratch, 'derby')}")
