@@ -1,7 +1,9 @@
 """Normalizing a batch of order documents into six entity tables.
 
 Each table is the distinct set of its rows in the batch, stamped with the
-batch's processing date.  Line-level tables come from `explode` over the
+batch's processing date.  Passing the ``folder_date`` column as the date
+normalizes every daily batch of a document table in one pass, each row
+dated by its own folder, distinct per date.  Line-level tables come from `explode` over the
 order's line list, so the plan stays the same size whatever the number of
 lines.  An order's lines are reached in the report only through the basket id
 of its first line (``orders.items_id``); that is kept as is.
@@ -15,26 +17,35 @@ from pyspark.sql import functions as F
 from ordermill.functions.tags import item_value, items_list, value
 from ordermill.schemas import Tables
 
+DateLike = str | Column
 
-def _stamp(df: DataFrame, run_date: str) -> DataFrame:
-    return df.withColumn("date", F.lit(run_date).cast("string"))
 
+def date_column(run_date: DateLike) -> Column:
+    """The processing date: a literal for one batch, or a column such as
+    ``folder_date`` when several daily batches are normalized at once."""
+    return (F.lit(run_date) if isinstance(run_date, str) else run_date).cast("string")
 
-def _lines(batch: DataFrame, cols: list[Column]) -> DataFrame:
+
+def _dated(batch: DataFrame, run_date: DateLike, cols: list[Column]) -> DataFrame:
+    return batch.select(*cols, date_column(run_date).alias("date")).distinct()
+
+
+def _lines(batch: DataFrame, run_date: DateLike, cols) -> DataFrame:
     line = F.col("line")
-    return batch.select(F.explode(items_list()).alias("line")).select(
-        *[c(line) if callable(c) else c for c in cols])
+    exploded = batch.select(date_column(run_date).alias("date"),
+                            F.explode(items_list()).alias("line"))
+    return exploded.select(*[c(line) for c in cols], "date").distinct()
 
 
-def extract_order_head(batch: DataFrame, run_date: str) -> DataFrame:
+def extract_order_head(batch: DataFrame, run_date: DateLike) -> DataFrame:
     """customer, merchant, order, shopper and status of each document."""
-    return _stamp(batch.select(
+    return _dated(batch, run_date, [
         value("customerId").alias("customer_id"),
         value("merchantId").alias("merchant_id"),
         value("order.id").alias("order_id"),
         value("shopper.id").alias("shopper_id"),
         value("status").alias("status"),
-    ).distinct(), run_date)
+    ])
 
 
 def first_item_id() -> Column:
@@ -42,9 +53,9 @@ def first_item_id() -> Column:
     return item_value(F.get(items_list(), 0), "id")
 
 
-def extract_orders(batch: DataFrame, run_date: str) -> DataFrame:
+def extract_orders(batch: DataFrame, run_date: DateLike) -> DataFrame:
     """Order attributes (amounts stay text) and the first line's basket id."""
-    return _stamp(batch.select(
+    return _dated(batch, run_date, [
         value("order.id").alias("id"),
         value("order.reference").alias("reference"),
         value("order.orderAmount").alias("order_mount"),
@@ -52,33 +63,33 @@ def extract_orders(batch: DataFrame, run_date: str) -> DataFrame:
         value("order.taxAmount").alias("tax_amount"),
         first_item_id().alias("items_id"),
         value("order.timestamp").alias("timestamp"),
-    ).distinct(), run_date)
+    ])
 
 
-def extract_order_items(batch: DataFrame, run_date: str) -> DataFrame:
+def extract_order_items(batch: DataFrame, run_date: DateLike) -> DataFrame:
     """One row per distinct (basket id, product reference, quantity)."""
-    return _stamp(_lines(batch, [
+    return _lines(batch, run_date, [
         lambda it: item_value(it, "id").alias("id"),
         lambda it: item_value(it, "reference").alias("item_id"),
         lambda it: item_value(it, "quantity").alias("quantity"),
-    ]).distinct(), run_date)
+    ])
 
 
-def extract_items(batch: DataFrame, run_date: str) -> DataFrame:
+def extract_items(batch: DataFrame, run_date: DateLike) -> DataFrame:
     """One row per distinct set of product attributes seen on lines."""
-    return _stamp(_lines(batch, [
+    return _lines(batch, run_date, [
         lambda it: item_value(it, "reference").alias("id"),
         lambda it: item_value(it, "image").alias("image"),
         lambda it: item_value(it, "price").alias("price"),
         lambda it: item_value(it, "name").alias("name"),
         lambda it: item_value(it, "sku").alias("sku"),
         lambda it: item_value(it, "url").alias("url"),
-    ]).distinct(), run_date)
+    ])
 
 
-def extract_shopper(batch: DataFrame, run_date: str) -> DataFrame:
+def extract_shopper(batch: DataFrame, run_date: DateLike) -> DataFrame:
     """Shopper attributes with the billing-address id; one row per version."""
-    return _stamp(batch.select(
+    return _dated(batch, run_date, [
         value("shopper.id").alias("id"),
         value("shopper.firstName").alias("firstName"),
         value("shopper.lastName").alias("lastName"),
@@ -87,19 +98,18 @@ def extract_shopper(batch: DataFrame, run_date: str) -> DataFrame:
         value("shopper.birthDate").alias("birthDate"),
         value("shopper.email").alias("email"),
         value("shopper.timestamp").alias("timestamp"),
-    ).distinct(), run_date)
+    ])
 
 
-def extract_billing_address(batch: DataFrame, run_date: str) -> DataFrame:
+def extract_billing_address(batch: DataFrame, run_date: DateLike) -> DataFrame:
     """The billing address nested in each shopper."""
-    return _stamp(batch.select(
-        *[value(f"shopper.billingAddress.{n}").alias(n) for n in
-          ["id", "number", "zipCode", "phoneNumber", "city", "street", "state", "timestamp"]]
-    ).distinct(), run_date)
+    return _dated(batch, run_date, [
+        value(f"shopper.billingAddress.{n}").alias(n) for n in
+        ["id", "number", "zipCode", "phoneNumber", "city", "street", "state", "timestamp"]])
 
 
-def normalize_batch(batch: DataFrame, run_date: str) -> Tables:
-    """All six entity tables of one batch."""
+def normalize_batch(batch: DataFrame, run_date: DateLike) -> Tables:
+    """All six entity tables of one batch, or of several when `run_date` is a column."""
     return Tables(
         order_head=extract_order_head(batch, run_date),
         orders=extract_orders(batch, run_date),

@@ -64,6 +64,36 @@ def order_report(tables: Tables, run_date: str, lookup: str = SAME_DAY) -> DataF
     return joined.select(*REPORT_COLUMNS)
 
 
+def order_report_by_date(tables: Tables) -> DataFrame:
+    """Every day's same-day report at once: each join also matches on ``date``.
+
+    Equal to the union of `order_report` over all dates of ``order_head``,
+    computed with one join chain instead of one per day.
+    """
+    head = tables.order_head.select(
+        "customer_id", "order_id", "merchant_id", "status", "shopper_id", "date")
+    orders = tables.orders.select(
+        F.col("id").alias("o_id"), F.col("date").alias("o_date"), "order_mount", "description",
+        "tax_amount", "items_id", "timestamp")
+    lines = tables.order_items.select(F.col("id").alias("l_id"), F.col("date").alias("l_date"),
+                                      "item_id", "quantity")
+    items = tables.items.select(F.col("id").alias("i_id"), F.col("date").alias("i_date"),
+                                F.col("name").alias("item_name"))
+    shopper = tables.shopper.select(F.col("id").alias("s_id"), F.col("date").alias("s_date"),
+                                    "billingAddress_id", "email")
+    address = tables.billing_address.select(F.col("id").alias("a_id"), F.col("date").alias("a_date"),
+                                            "phoneNumber")
+    d = F.col("date")
+    joined = (head
+              .join(orders, (F.col("order_id") == F.col("o_id")) & (d == F.col("o_date")), "left")
+              .join(lines, (F.col("l_id") == F.col("items_id")) & (d == F.col("l_date")), "left")
+              .join(items, (F.col("i_id") == F.col("item_id")) & (d == F.col("i_date")), "left")
+              .join(shopper, (F.col("s_id") == F.col("shopper_id")) & (d == F.col("s_date")), "left")
+              .join(address, (F.col("a_id") == F.col("billingAddress_id")) & (d == F.col("a_date")),
+                    "left"))
+    return joined.select(*REPORT_COLUMNS)
+
+
 def order_report_distinct(tables: Tables, run_date: str) -> DataFrame:
     """The report of one day from the batch alone, distinct over all thirteen columns.
 

@@ -1,8 +1,9 @@
 """End-to-end jobs.  Each public job takes (spark, tables_dir, ...) and returns a DataFrame.
 
 Some jobs have a reference statement of their result in plain SQL (DuckDB
-dialect) beside their code, ``<job>.sql``, over the intake tables registered
-under their own names; `reference_sql` returns it.  The tests compare each job
+dialect) over the intake tables registered under their own names: a
+``<job>.sql`` file beside their code, or a constant in ``lake_sql`` for the
+lake and serving jobs; `reference_sql` returns it.  The tests compare each job
 with its statement.
 """
 
@@ -15,8 +16,12 @@ _HERE = Path(__file__).parent
 
 def reference_sql(name: str) -> str | None:
     path = _HERE / f"{name}.sql"
-    return path.read_text() if path.exists() else None
+    if path.exists():
+        return path.read_text()
+    from ordermill.plans.lake_sql import STATEMENTS
+    return STATEMENTS.get(name)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    from ordermill.plans.lake_sql import STATEMENTS
+    return sorted({p.stem for p in _HERE.glob("*.sql")} | set(STATEMENTS))
