@@ -16,9 +16,14 @@ from ordermill.functions.tags import form_decode
 
 def arrival_manifest(events: DataFrame) -> DataFrame:
     """One row per record of every event: bucket, decoded key, file name, path and size."""
-    rec = F.col("record")
     exploded = events.select("event_id", "received_at",
                              F.posexplode("Records").alias("record_index", "record"))
+    return manifest_columns(exploded)
+
+
+def manifest_columns(exploded: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Manifest columns of exploded records (``record``, ``record_index``), plus `keep`."""
+    rec = F.col("record")
     key = form_decode(rec.getField("s3").getField("object").getField("key"))
     bucket = rec.getField("s3").getField("bucket").getField("name")
     return exploded.select(
@@ -27,7 +32,8 @@ def arrival_manifest(events: DataFrame) -> DataFrame:
         bucket.alias("bucket"), key.alias("key"),
         F.substring_index(key, "/", -1).alias("file_name"),
         F.concat(bucket, F.lit("/"), key).alias("path"),
-        rec.getField("s3").getField("object").getField("size").alias("size"))
+        rec.getField("s3").getField("object").getField("size").alias("size"),
+        *(keep or []))
 
 
 def created_objects(manifest: DataFrame) -> DataFrame:
