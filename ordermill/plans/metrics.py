@@ -105,12 +105,20 @@ def merchant_daily_status_funnel(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_distinct_shoppers_per_merchant_day(spark: SparkSession, tables_dir: str,
-                                              rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct shoppers per merchant and folder date."""
+                                              lg_k: int = 16) -> DataFrame:
+    """Sketch estimate of distinct shoppers per merchant and folder date.
+
+    Uses mergeable HLL sketches (Apache DataSketches, ``hll_sketch_agg``):
+    partial sketches are built per task and merged after the shuffle, so a
+    huge merchant costs one fixed-size sketch per task.  Small groups stay in
+    the sketch's exact coupon-list mode; with lg_k = 16 the relative standard
+    error of large groups is about 0.4%, far inside a 5% bound.
+    """
     docs = order_docs(spark, tables_dir)
+    sketch = F.hll_sketch_agg(value("shopper.id"), lg_k)
     return (docs.where(value("merchantId").isNotNull())
             .groupBy("folder_date", value("merchantId").alias("merchant_id"))
-            .agg(F.approx_count_distinct(value("shopper.id"), rsd).cast("double").alias("est_shoppers")))
+            .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("est_shoppers")))
 
 
 def approx_order_amount_quantiles(spark: SparkSession, tables_dir: str,
