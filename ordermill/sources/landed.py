@@ -35,34 +35,50 @@ def _one_object(text: Column) -> Column:
             & (F.coalesce(F.size(parsed), F.lit(0)) == 1))
 
 
-def document_texts(body: Column) -> Column:
-    """The JSON text of each document in a file body, or null when none can be read."""
-    b = F.regexp_replace(F.regexp_replace(body, "^﻿", ""), "\r\n", "\n")
-    t = _strip(b)
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<array<string>>")
-    elements = F.get(wrapped, 0)
-    array_ok = (t.startswith("[") & wrapped.isNotNull() & (F.size(wrapped) == 1)
-                & (F.size(elements) >= 1)
+def spread(files: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound: a table scanned as fewer partitions than the cluster
+    has cores (one large row group) is spread over the cores first.  A large
+    inbox already scans as many partitions and is left as it is."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "file_key")
+    return files
+
+
+def with_document_texts(files: DataFrame) -> DataFrame:
+    """`files` plus ``texts``: the JSON text of each document of the body, null when none can be read.
+
+    Each step is its own column so that the normalized body and every parse
+    are computed once per file.
+    """
+    b = files.withColumn("_b", F.regexp_replace(F.regexp_replace("body", "^\ufeff", ""), "\r\n", "\n"))
+    b = b.withColumn("_t", _strip(F.col("_b")))
+    t = F.col("_t")
+    b = b.withColumn("_single", F.when(t.startswith("{"), F.from_json(
+        F.concat(F.lit("["), t, F.lit("]")), _TEXTS)))
+    b = b.withColumn("_wrapped", F.when(t.startswith("["), F.from_json(
+        F.concat(F.lit("["), t, F.lit("]")), "array<array<string>>")))
+    single_ok = F.col("_single").isNotNull() & (F.coalesce(F.size("_single"), F.lit(0)) == 1)
+    elements = F.get(F.col("_wrapped"), 0)
+    array_ok = (F.col("_wrapped").isNotNull() & (F.size("_wrapped") == 1) & (F.size(elements) >= 1)
                 & F.forall(elements, lambda e: _strip(e).startswith("{")))
-    lines = F.filter(F.split(b, "\n"), lambda x: _strip(x) != "")
-    lines_ok = (F.size(lines) >= 1) & F.forall(lines, _one_object)
-    return (F.when(_one_object(t), F.array(t))
-            .when(array_ok, elements)
-            .when(lines_ok, lines))
-
-
-def quarantine_reason(body: Column) -> Column:
-    """'empty' for a blank body, else 'malformed'; null when documents can be read."""
-    b = F.regexp_replace(body, "^﻿", "")
-    return (F.when(document_texts(body).isNotNull(), F.lit(None).cast("string"))
-            .when(_strip(b) == "", "empty")
-            .otherwise("malformed"))
+    b = b.withColumn("_lines", F.when(~single_ok & ~F.coalesce(array_ok, F.lit(False)),
+                                      F.filter(F.split("_b", "\n"), lambda x: _strip(x) != "")))
+    lines_ok = (F.size("_lines") >= 1) & F.forall("_lines", _one_object)
+    texts = (F.when(single_ok, F.array(t))
+             .when(array_ok, elements)
+             .when(lines_ok, F.col("_lines")))
+    return b.withColumn("texts", texts).drop("_single", "_wrapped", "_lines")
 
 
 def landed_documents(files: DataFrame) -> DataFrame:
     """One row per document: the file's columns (minus body), doc_index, text and parsed ``doc``."""
     keep = [c for c in files.columns if c != "body"]
-    return (files.select(*keep, F.posexplode(document_texts(F.col("body"))).alias("doc_index", "text"))
+    # The outer form keeps the optimizer from inferring a filter on ``texts``
+    # below the projection, which would evaluate every parse twice.
+    return (with_document_texts(spread(files))
+            .select(*keep, F.posexplode_outer("texts").alias("doc_index", "text"))
+            .where(F.col("text").isNotNull())
             .withColumn("doc_index", F.col("doc_index").cast("int"))
             .withColumn("doc", F.from_json("text", DOCUMENT_SCHEMA)))
 
@@ -75,10 +91,11 @@ def landed_document_rows(files: DataFrame) -> DataFrame:
 
 
 def quarantined_files(files: DataFrame) -> DataFrame:
-    """Files giving no document, with the reason."""
-    return (files.select("file_key", "bucket", quarantine_reason(F.col("body")).alias("reason"),
-                         "size_bytes")
-            .where(F.col("reason").isNotNull()))
+    """Files giving no document, with the reason: 'empty' for a blank body, else 'malformed'."""
+    parsed = with_document_texts(spread(files))
+    reason = F.when(F.col("_t") == "", "empty").otherwise("malformed")
+    return (parsed.where(F.col("texts").isNull())
+            .select("file_key", "bucket", reason.alias("reason"), "size_bytes"))
 
 
 def miscased_keys(files: DataFrame) -> DataFrame:
