@@ -65,11 +65,16 @@ def run_append_day(spark: SparkSession, batch: DataFrame, lake: str, serving_pat
     tables = normalize.normalize_batch(batch, run_date)
     for name, df in tables.as_dict().items():
         lk.append_partitioned(df, lake, name)
-    # The report partition is written last: its presence marks a complete day.
-    day_report = report.order_report_distinct(tables, run_date)
-    lk.append_partitioned(day_report, lake, "report")
-    stored = lk.scan_table_by_date(spark, lake, "report", run_date).distinct()
-    return _upsert(spark, stored, serving_path, True, buckets, run_date)
+    # The run's report is staged once: the lake append and the serving load
+    # both read the stage, and the report partition, written last, marks a
+    # complete day.
+    run = new_run_dir(spark, f"append-{run_date}")
+    report.order_report_distinct(tables, run_date).write.mode("overwrite").parquet(f"{run}/report")
+    staged = spark.read.schema(lake_schema("report")).parquet(f"{run}/report")
+    lk.append_partitioned(staged, lake, "report")
+    result = _upsert(spark, staged, serving_path, True, buckets, run_date)
+    remove_own_dir(spark, run)
+    return result
 
 
 def run_merge_day(spark: SparkSession, batch: DataFrame, lake: str, serving_path: str | None,
