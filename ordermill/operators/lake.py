@@ -82,6 +82,12 @@ def rows_to_merge(spark: SparkSession, source: DataFrame, lake: str, table: str,
     return fresh.withColumn("_first", first).where(F.col("date") == F.col("_first")).drop("_first")
 
 
+def first_date_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows an insert-only merge of all dates in order would store: per key, those of its first date."""
+    first = F.min("date").over(Window.partitionBy(*keys))
+    return df.withColumn("_first", first).where(F.col("date") == F.col("_first")).drop("_first")
+
+
 def merge_insert_only(spark: SparkSession, source: DataFrame, lake: str, table: str,
                       keys: list[str], null_safe: bool = True, single_date: bool = False) -> None:
     """Insert-only merge of `source` into a stored table on `keys`; a missing table counts as empty.

@@ -64,11 +64,13 @@ def order_report(tables: Tables, run_date: str, lookup: str = SAME_DAY) -> DataF
     return joined.select(*REPORT_COLUMNS)
 
 
-def order_report_by_date(tables: Tables) -> DataFrame:
-    """Every day's same-day report at once: each join also matches on ``date``.
+def order_report_by_date(tables: Tables, lookup: str = SAME_DAY) -> DataFrame:
+    """Every day's report at once: each join also matches on ``date``.
 
     Equal to the union of `order_report` over all dates of ``order_head``,
-    computed with one join chain instead of one per day.
+    computed with one join chain instead of one per day.  With
+    ``lookup="to_date"`` a joined row matches when dated on or before the
+    head row's date.
     """
     head = tables.order_head.select(
         "customer_id", "order_id", "merchant_id", "status", "shopper_id", "date")
@@ -84,13 +86,20 @@ def order_report_by_date(tables: Tables) -> DataFrame:
     address = tables.billing_address.select(F.col("id").alias("a_id"), F.col("date").alias("a_date"),
                                             "phoneNumber")
     d = F.col("date")
+
+    def on(side: str) -> Column:
+        if lookup == SAME_DAY:
+            return d == F.col(side)
+        if lookup == TO_DATE:
+            return F.col(side) <= d
+        raise ValueError(f"lookup must be {SAME_DAY!r} or {TO_DATE!r}, not {lookup!r}")
+
     joined = (head
-              .join(orders, (F.col("order_id") == F.col("o_id")) & (d == F.col("o_date")), "left")
-              .join(lines, (F.col("l_id") == F.col("items_id")) & (d == F.col("l_date")), "left")
-              .join(items, (F.col("i_id") == F.col("item_id")) & (d == F.col("i_date")), "left")
-              .join(shopper, (F.col("s_id") == F.col("shopper_id")) & (d == F.col("s_date")), "left")
-              .join(address, (F.col("a_id") == F.col("billingAddress_id")) & (d == F.col("a_date")),
-                    "left"))
+              .join(orders, (F.col("order_id") == F.col("o_id")) & on("o_date"), "left")
+              .join(lines, (F.col("l_id") == F.col("items_id")) & on("l_date"), "left")
+              .join(items, (F.col("i_id") == F.col("item_id")) & on("i_date"), "left")
+              .join(shopper, (F.col("s_id") == F.col("shopper_id")) & on("s_date"), "left")
+              .join(address, (F.col("a_id") == F.col("billingAddress_id")) & on("a_date"), "left"))
     return joined.select(*REPORT_COLUMNS)
 
 

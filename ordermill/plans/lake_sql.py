@@ -235,6 +235,44 @@ SELECT {_SERVING} FROM loaded"""
 INCREMENTAL_CATCH_UP = "SELECT file_key, folder_date FROM order_docs"
 
 
+def _gap_summary(rel: str, tag: str) -> str:
+    return (f"SELECT date, count(*) AS rows_{tag}, count(*) FILTER (WHERE order_mount IS NULL) AS no_order_{tag}, "
+            f"count(*) FILTER (WHERE item_name IS NULL) AS no_item_{tag}, "
+            f"count(*) FILTER (WHERE email IS NULL) AS no_email_{tag}, "
+            f"count(*) FILTER (WHERE phoneNumber IS NULL) AS no_phone_{tag} FROM {rel} GROUP BY date")
+
+
+# Per date: report rows and empty cells with same-day lookups versus lookups of all days so far.
+REPORT_LOOKUP_GAPS = f"""
+WITH src AS (SELECT * FROM order_docs),
+{_tables("src")},
+{_merged("")},
+same AS ({_report("m_")}),
+upto AS ({_report("m_", side="{t}.date <= h.date")}),
+s AS ({_gap_summary("same", "same_day")}),
+u AS ({_gap_summary("upto", "to_date")})
+SELECT s.date AS folder_date, s.* EXCLUDE (date), u.* EXCLUDE (date) FROM s JOIN u USING (date)"""
+
+# Products whose lowest unit price on a date differs from the previous date it was sold.
+PRODUCT_PRICE_CHANGES = r"""
+WITH l AS (
+  SELECT folder_date, u.M.reference.S AS product_ref, u.M.price.N AS p, u.M.quantity.N AS q
+  FROM (SELECT folder_date, unnest("order".M.items.L) AS u FROM order_docs)),
+d AS (
+  SELECT product_ref, folder_date,
+         min(CAST(CAST(p AS DECIMAL(38,2)) / CAST(q AS BIGINT) AS DECIMAL(38,4))) AS unit_price
+  FROM l
+  WHERE product_ref IS NOT NULL AND regexp_matches(p, '^-?[0-9]+(\.[0-9]+)?$')
+    AND regexp_matches(q, '^-?[0-9]+$') AND CAST(q AS BIGINT) > 0
+  GROUP BY 1, 2),
+c AS (SELECT *, lag(folder_date) OVER (PARTITION BY product_ref ORDER BY folder_date) AS previous_date,
+             lag(unit_price) OVER (PARTITION BY product_ref ORDER BY folder_date) AS previous_unit_price
+      FROM d)
+SELECT product_ref, folder_date, previous_date, previous_unit_price, unit_price,
+       CAST(unit_price AS DOUBLE) / CAST(previous_unit_price AS DOUBLE) AS ratio
+FROM c WHERE previous_unit_price IS NOT NULL AND previous_unit_price <> unit_price"""
+
+
 def _extract(table: str, cols: str) -> str:
     return f"""
 WITH src AS (SELECT * FROM order_docs WHERE folder_date = {_D}),
@@ -267,6 +305,8 @@ STATEMENTS = {
     "serving_report_reconciliation": SERVING_REPORT_RECONCILIATION,
     "multi_day_backfill": MULTI_DAY_BACKFILL,
     "incremental_catch_up": INCREMENTAL_CATCH_UP,
+    "report_lookup_gaps": REPORT_LOOKUP_GAPS,
+    "product_price_changes": PRODUCT_PRICE_CHANGES,
     "extract_order_head": EXTRACT_ORDER_HEAD,
     "extract_orders": EXTRACT_ORDERS,
     "extract_order_items": EXTRACT_ORDER_ITEMS,
