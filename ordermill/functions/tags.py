@@ -72,14 +72,3 @@ def order_instant(c: Column) -> Column:
 def form_decode(c: Column) -> Column:
     """Decode an object key as a form value: '+' is a space, %XX are UTF-8 bytes."""
     return F.try_url_decode(c)
-
-
-def doc_columns() -> list[Column]:
-    """Flat text columns of a document used by most jobs."""
-    return [
-        value("merchantId").alias("merchant_id"),
-        value("customerId").alias("customer_id"),
-        value("status").alias("status"),
-        value("order.id").alias("order_id"),
-        value("shopper.id").alias("shopper_id"),
-    ]

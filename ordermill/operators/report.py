@@ -121,11 +121,3 @@ def repeated_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     cols = columns or df.columns
     return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
-
-
-def null_safe_match(left_cols: list[Column], right_cols: list[Column]) -> Column:
-    cond = None
-    for a, b in zip(left_cols, right_cols):
-        c = a.eqNullSafe(b)
-        cond = c if cond is None else cond & c
-    return cond

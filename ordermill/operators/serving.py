@@ -20,7 +20,7 @@ fails.  One writer at a time per table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import REPORT_KEY, SERVING_COLUMNS, SERVING_SCHEMA, SERVING_WIDTH_BYTES
@@ -96,11 +96,19 @@ def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_
     not unique and nothing is deduplicated.
     """
     conformed = conform_serving_schema(batch)
-    check_widths(conformed)
     run = new_run_dir(spark, "serving-stage")
     stage_path = f"{run}/stage"
-    conformed.withColumn("bucket", bucket_of(F.col("customer_id"), buckets)) \
-        .write.mode("overwrite").parquet(stage_path)
+    # The widest value is observed while the stage is written, in the same
+    # job; a too-wide batch is rejected before the target is touched.
+    widest = Observation("serving_widths")
+    (conformed.withColumn("bucket", bucket_of(F.col("customer_id"), buckets))
+     .observe(widest, F.max(F.greatest(*[F.coalesce(F.octet_length(c), F.lit(0))
+                                         for c in SERVING_COLUMNS])).alias("bytes"))
+     .write.mode("overwrite").parquet(stage_path))
+    if (widest.get.get("bytes") or 0) > SERVING_WIDTH_BYTES:
+        remove_own_dir(spark, run)
+        raise ServingWidthError(
+            f"a value exceeds {SERVING_WIDTH_BYTES} bytes; the serving table is unchanged")
     stage = spark.read.parquet(stage_path)
     touched = stage.select("bucket").distinct()
     if path_exists(spark, path):

@@ -7,7 +7,6 @@ run processes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.operators import normalize, report
 from ordermill.schemas import REPORT_COLUMNS

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import lake as lk
 from ordermill.operators import normalize, report, serving
-from ordermill.schemas import ENTITY_TABLES, LAKE_TABLES, REPORT_COLUMNS, REPORT_KEY, Tables, lake_schema
+from ordermill.schemas import ENTITY_TABLES, LAKE_TABLES, REPORT_KEY, Tables, lake_schema
 from ordermill.session import new_run_dir, remove_own_dir
 
 
@@ -162,7 +162,3 @@ def register_lake_tables(spark: SparkSession, lake: str, database: str) -> list[
         spark.catalog.recoverPartitions(f"{database}.{table}")
         names.append(f"{database}.{table}")
     return names
-
-
-def report_rows_for_serving(rows: DataFrame) -> DataFrame:
-    return serving.conform_serving_schema(rows.select(*REPORT_COLUMNS))

@@ -33,9 +33,3 @@ def latest_folder_date(docs: DataFrame) -> str | None:
     """The newest folder date, the day a scheduled run processes by default."""
     row = docs.agg(F.max("folder_date").alias("d")).first()
     return row["d"] if row else None
-
-
-def folder_dates(docs: DataFrame) -> list[str]:
-    """Distinct folder dates in ascending order (one small row per day)."""
-    return [r["folder_date"] for r in
-            docs.select("folder_date").distinct().orderBy("folder_date").collect()]

@@ -9,7 +9,6 @@ from collections import defaultdict
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ordermill.plans import cancellation, history, metrics
 
