@@ -118,3 +118,31 @@ def normalize_batch(batch: DataFrame, run_date: DateLike) -> Tables:
         shopper=extract_shopper(batch, run_date),
         billing_address=extract_billing_address(batch, run_date),
     )
+
+
+# Columns of each table that the report reads (join keys and reported values).
+REPORT_INPUT_COLUMNS = {
+    "order_head": ["customer_id", "merchant_id", "order_id", "shopper_id", "status"],
+    "orders": ["id", "order_mount", "description", "tax_amount", "items_id", "timestamp"],
+    "order_items": ["id", "item_id", "quantity"],
+    "items": ["id", "name"],
+    "shopper": ["id", "billingAddress_id", "email"],
+    "billing_address": ["id", "phoneNumber"],
+}
+
+
+def report_inputs(batch: DataFrame, run_date: DateLike) -> Tables:
+    """The six tables narrowed to what the report reads, each distinct on those columns.
+
+    Only for the distinct report: narrowing changes how often a report row
+    occurs, never which rows occur, and shrinks every shuffle of the join
+    chain (products keep reference and name instead of six attributes).
+    """
+    full = normalize_batch(batch, run_date).as_dict()
+    return Tables(**{name: _narrow(full[name], cols) for name, cols in REPORT_INPUT_COLUMNS.items()})
+
+
+def _narrow(df: DataFrame, cols: list[str]) -> DataFrame:
+    # The full table's distinct is dropped by the optimizer beneath this one:
+    # a distinct over a subset of columns subsumes it.
+    return df.select(*cols, "date").distinct()

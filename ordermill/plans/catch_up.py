@@ -5,7 +5,9 @@ date and run id) is the checkpoint.  A run takes the files of the document
 table that the log does not hold, merges them in merge mode grouped by their
 own folder date (a late file in a past folder is merged under that date),
 then appends their names to the log.  The merge of all new folder dates is
-one set-based pass equal to running them in ascending date order.  Insert-
+one set-based pass equal to running them in ascending date order, and the
+report rows it adds reach the serving table in one upsert, equal to one per
+date since each report key enters on exactly one date.  Insert-
 only merges add nothing when repeated, so a run stopped between its merge
 and its log commit is repaired by the next run without double effects; a
 run with no new files writes nothing.
@@ -46,7 +48,7 @@ def catch_up(spark: SparkSession, docs: DataFrame, lake: str, log_path: str,
     new_rows = f"{log_path}/_report-{run_id}"
     pl.backfill_merge(spark, batch, lake, with_report=True, new_report_path=new_rows)
     if serving_path is not None:
-        pl.upsert_by_day(spark, spark.read.schema(lake_schema("report")).parquet(new_rows), serving_path)
+        pl.upsert_days_at_once(spark, spark.read.schema(lake_schema("report")).parquet(new_rows), serving_path)
     pending.write.mode("append").parquet(log_path)
     remove_own_dir(spark, staged_log)
     remove_own_dir(spark, new_rows)

@@ -64,7 +64,7 @@ def order_report(spark: SparkSession, tables_dir: str, run_date: str | None = No
 def order_report_distinct(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """The flagship report of one day from the batch alone, duplicates removed."""
     batch, d = _batch(spark, tables_dir, run_date)
-    return report.order_report_distinct(normalize.normalize_batch(batch, d), d)
+    return report.order_report_distinct(normalize.report_inputs(batch, d), d)
 
 
 def report_distinct_fusion_audit(spark: SparkSession, tables_dir: str,

@@ -12,24 +12,28 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.tags import norm_status, value
 from ordermill.operators.components import connected_components
-from ordermill.operators.versions import latest_versions
+from ordermill.operators.versions import version_order
 from ordermill.sources.tables import order_docs
 
 
 def current_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each order's status from its latest document, with version count and first folder date."""
+    """Each order's status from its latest document, with version count and first folder date.
+
+    One grouped aggregate: the latest document is picked with ``max_by`` over
+    (landed_at, file_key) alongside the count and the first folder date, so
+    the documents are shuffled once, by order id, after partial aggregation.
+    """
     docs = order_docs(spark, tables_dir)
-    latest = latest_versions(docs, {
-        "status": norm_status(value("status")),
-        "merchant_id": value("merchantId"),
-        "last_landed_at": F.col("landed_at"),
-    })
-    counts = (docs.where(value("order.id").isNotNull())
-              .groupBy(value("order.id").alias("order_id"))
-              .agg(F.min("folder_date").alias("first_folder_date"),
-                   F.count(F.lit(1)).alias("n_docs")))
-    return latest.join(counts, "order_id").select(
-        "order_id", "status", "merchant_id", "last_landed_at", "first_folder_date", "n_docs")
+    latest = F.max_by(F.struct(norm_status(value("status")).alias("status"),
+                               value("merchantId").alias("merchant_id"),
+                               F.col("landed_at").alias("last_landed_at")),
+                      version_order())
+    return (docs.where(value("order.id").isNotNull())
+            .groupBy(value("order.id").alias("order_id"))
+            .agg(latest.alias("_l"), F.min("folder_date").alias("first_folder_date"),
+                 F.count(F.lit(1)).alias("n_docs"))
+            .select("order_id", "_l.status", "_l.merchant_id", "_l.last_landed_at", "first_folder_date",
+                    "n_docs"))
 
 
 def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -173,7 +173,7 @@ def cluster_serving_files(spark: SparkSession, tables_dir: str, partitions: int
 def serving_width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report values of any folder date that would not fit the serving table's 256-byte columns."""
     docs = order_docs(spark, tables_dir)
-    tables = normalize.normalize_batch(docs, F.col("folder_date"))
+    tables = normalize.report_inputs(docs, F.col("folder_date"))
     distinct_rows = report.order_report_by_date(tables).distinct()
     cand = distinct_rows.select(F.col("date").alias("folder_date"),
                                 *[F.col("phoneNumber" if c == "phonenumber" else c).alias(c)
@@ -194,7 +194,7 @@ def serving_report_reconciliation(spark: SparkSession, tables_dir: str, first_da
     lo = first_date or docs.agg(F.min("folder_date")).first()[0]
     hi = last_date or latest_folder_date(docs)
     in_range = docs.where((F.col("folder_date") >= F.lit(lo)) & (F.col("folder_date") <= F.lit(hi)))
-    tables = normalize.normalize_batch(in_range, F.col("folder_date"))
+    tables = normalize.report_inputs(in_range, F.col("folder_date"))
     lake_side = serving.conform_serving_schema(report.order_report_by_date(tables).distinct())
     both = (serving_report(spark, tables_dir).select(*SERVING_COLUMNS, F.lit(1).alias("_s"), F.lit(0).alias("_l"))
             .unionByName(lake_side.select(*SERVING_COLUMNS, F.lit(0).alias("_s"), F.lit(1).alias("_l"))))

@@ -69,7 +69,8 @@ def run_append_day(spark: SparkSession, batch: DataFrame, lake: str, serving_pat
     # both read the stage, and the report partition, written last, marks a
     # complete day.
     run = new_run_dir(spark, f"append-{run_date}")
-    report.order_report_distinct(tables, run_date).write.mode("overwrite").parquet(f"{run}/report")
+    report.order_report_distinct(normalize.report_inputs(batch, run_date), run_date) \
+        .write.mode("overwrite").parquet(f"{run}/report")
     staged = spark.read.schema(lake_schema("report")).parquet(f"{run}/report")
     lk.append_partitioned(staged, lake, "report")
     result = _upsert(spark, staged, serving_path, True, buckets, run_date)
@@ -128,6 +129,24 @@ def backfill_merge(spark: SparkSession, docs: DataFrame, lake: str, date_col: Co
     lk.append_partitioned(spark.read.schema(lake_schema("report")).parquet(new_report_path), lake, "report")
 
 
+def upsert_days_at_once(spark: SparkSession, rows: DataFrame, serving_path: str,
+                        buckets: int = serving.DEFAULT_BUCKETS) -> RunResult:
+    """Newly merged report rows of several days upserted in one commit.
+
+    Equal to one upsert per day in date order: an insert-only report merge
+    gives each report key to exactly one date, so no two days touch the same
+    key.  A day holding a value too wide for the serving table is left out
+    whole, as its own upsert would have failed.
+    """
+    too_wide = F.lit(False)
+    for c in rows.columns:
+        if c != "date":
+            too_wide = too_wide | (F.octet_length(c) > serving.SERVING_WIDTH_BYTES)
+    rejected = rows.where(too_wide).select("date").distinct()
+    loadable = rows.join(rejected, "date", "left_anti")
+    return _upsert(spark, loadable, serving_path, True, buckets, "several days")
+
+
 def upsert_by_day(spark: SparkSession, rows: DataFrame, serving_path: str,
                   buckets: int = serving.DEFAULT_BUCKETS) -> list[RunResult]:
     """One serving upsert per date of `rows`, in ascending date order (nulls equal in keys)."""
@@ -144,7 +163,8 @@ def append_all_days(spark: SparkSession, docs: DataFrame, lake: str) -> None:
     tables = normalize.normalize_batch(docs, F.col("folder_date"))
     for name, df in tables.as_dict().items():
         lk.append_partitioned(df, lake, name)
-    lk.append_partitioned(report.order_report_by_date(tables).distinct(), lake, "report")
+    narrow = normalize.report_inputs(docs, F.col("folder_date"))
+    lk.append_partitioned(report.order_report_by_date(narrow).distinct(), lake, "report")
 
 
 def register_lake_tables(spark: SparkSession, lake: str, database: str) -> list[str]:

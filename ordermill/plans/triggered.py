@@ -56,7 +56,7 @@ def triggered_runs(spark: SparkSession, events: DataFrame, files: DataFrame, lak
     run_docs = runs.join(docs, ["bucket", "file_key"])
     tables = normalize.normalize_batch(run_docs, F.col("batch"))
     dates = runs.select(F.col("batch").alias("date"), "run_date").distinct()
-    day_reports = report.order_report_by_date(tables).distinct()
+    day_reports = report.order_report_by_date(normalize.report_inputs(run_docs, F.col("batch"))).distinct()
 
     def dated(df: DataFrame) -> DataFrame:
         return df.join(dates, "date").withColumn("date", F.col("run_date")).drop("run_date")

@@ -154,7 +154,8 @@ def arrival_stream_ingest(spark: SparkSession, tables_dir: str, docs_path: str |
         if batch.isEmpty():
             return
         tables = normalize.normalize_batch(batch, F.col("folder_date"))
-        outputs = dict(tables.as_dict(), report=report.order_report_by_date(tables).distinct())
+        narrow = normalize.report_inputs(batch, F.col("folder_date"))
+        outputs = dict(tables.as_dict(), report=report.order_report_by_date(narrow).distinct())
         for name, df in outputs.items():
             (df.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "date")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
