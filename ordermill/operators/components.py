@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.session import work_root
+
 CHECKPOINT_EVERY = 3
 
 
@@ -24,10 +26,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
 
     `nodes` has a ``node`` column; `links` has ``node`` and ``via``.
     """
+    work_root(nodes.sparkSession)  # makes sure checkpoints have a (shared) folder
     links = links.select("node", "via").distinct().persist()
     labels = nodes.select("node", F.col("node").alias("component"))
-    spark = nodes.sparkSession
-    can_checkpoint = bool(spark.sparkContext.getCheckpointDir())
     try:
         for i in range(max_rounds):
             via_min = (links.join(labels, "node")
@@ -37,7 +38,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
             new = (labels.join(hop, "node", "left")
                    .select("node", F.least("component", F.coalesce("hop", "component"))
                            .alias("component")))
-            if can_checkpoint and i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+            if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
                 new = new.checkpoint(eager=True)
             else:
                 new = new.persist()

@@ -73,35 +73,34 @@ def rows_to_merge(spark: SparkSession, source: DataFrame, lake: str, table: str,
                   null_safe: bool = True, single_date: bool = False) -> DataFrame:
     """Source rows an insert-only merge would add to the stored table.
 
-    Null-safe keys are compared as one struct column: struct equality treats
-    null fields as equal, and the anti-join and the first-date window then
-    share one hash partitioning, so the merge shuffles the source once.
+    Against a stored table, null-safe keys are compared as one struct column:
+    struct equality treats null fields as equal, and the anti-join and the
+    first-date window then share one hash partitioning, so the source is
+    shuffled once.  Without a stored table only the window is needed, and it
+    partitions on the key columns directly (window partitions already put
+    nulls together), which hashes and sorts faster than a struct.
     """
-    exists = path_exists(spark, table_path(lake, table))
-    if null_safe:
-        src = source.withColumn("_key", F.struct(*keys))
-        fresh = src
-        if exists:
+    fresh, partition = source, [F.col(k) for k in keys]
+    if path_exists(spark, table_path(lake, table)):
+        if null_safe:
+            fresh = source.withColumn("_key", F.struct(*keys))
             stored = read_lake_table(spark, lake, table).select(F.struct(*keys).alias("_key")).distinct()
-            fresh = src.join(stored, "_key", "left_anti")
-        partition = [F.col("_key")]
-    else:
-        fresh = source
-        if exists:
+            fresh = fresh.join(stored, "_key", "left_anti")
+            partition = [F.col("_key")]
+        else:
             stored = read_lake_table(spark, lake, table).select(*keys).distinct()
             fresh = source.join(stored, key_match(source, stored, keys, False), "left_anti")
-        partition = [F.col(k) for k in keys]
     if not single_date:
         # Several dates merged at once behave as consecutive daily merges: per
         # key keep the rows of its first date.
         first = F.min("date").over(Window.partitionBy(*partition))
         fresh = fresh.withColumn("_first", first).where(F.col("date") == F.col("_first")).drop("_first")
-    return fresh.drop("_key") if null_safe else fresh
+    return fresh.drop("_key") if "_key" in fresh.columns else fresh
 
 
 def first_date_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows an insert-only merge of all dates in order would store: per key (nulls equal), those of its first date."""
-    first = F.min("date").over(Window.partitionBy(F.struct(*keys)))
+    first = F.min("date").over(Window.partitionBy(*keys))
     return df.withColumn("_first", first).where(F.col("date") == F.col("_first")).drop("_first")
 
 
