@@ -14,7 +14,7 @@ from ordermill.functions.tags import norm_status, order_instant, value
 from ordermill.operators import normalize, report, serving
 from ordermill.operators.lake import table_path
 from ordermill.schemas import lake_schema
-from ordermill.session import new_run_dir
+from ordermill.session import new_run_dir, path_exists
 from ordermill.sources import events as ev
 from ordermill.streaming.sources import table_stream
 from ordermill.streaming.stateful import first_per_key
@@ -30,6 +30,13 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A sink folder read with its schema; empty when no micro-batch has written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def latest_order_status_stream(docs: DataFrame) -> DataFrame:
     """Per order: document count and the status of its latest document, kept in state."""
     rows = docs.where(value("order.id").isNotNull()).select(
@@ -61,7 +68,8 @@ def stream_latest_order_status(spark: SparkSession, tables_dir: str, docs_path:
 
     _run(changes.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    log = spark.read.parquet(f"{run}/changelog")
+    log = _read_sink(spark, f"{run}/changelog",
+                     "order_id string, status string, last_landed_at timestamp, n_docs bigint, batch_id long")
     latest = log.groupBy("order_id").agg(
         F.max_by(F.struct("status", "last_landed_at", "n_docs"), "batch_id").alias("_c"))
     return latest.select("order_id", "_c.status", "_c.last_landed_at", "_c.n_docs")
@@ -88,8 +96,10 @@ def stream_merchant_hourly_counts(spark: SparkSession, tables_dir: str, docs_pat
            .option("path", f"{run}/windows").option("checkpointLocation", f"{run}/checkpoint")
            .trigger(availableNow=True).start())
     _run(out)
-    final = spark.read.schema("window_start timestamp, merchant_id string, n_docs bigint") \
-        .parquet(f"{run}/windows")
+    schema = "window_start timestamp, merchant_id string, n_docs bigint"
+    final = _read_sink(spark, f"{run}/windows", schema)
+    if not path_exists(spark, f"{run}/checkpoint/state"):
+        return final
     state = spark.read.format("statestore").load(f"{run}/checkpoint")
     # The state value is the count's aggregation buffer, a one-field struct.
     open_windows = state.select(F.col("key.window.start").alias("window_start"),
@@ -111,8 +121,7 @@ def stream_dedupe_documents(spark: SparkSession, tables_dir: str, docs_path: str
     _run(passed.writeStream.format("parquet").outputMode("append")
          .option("path", f"{run}/passed").option("checkpointLocation", f"{run}/checkpoint")
          .trigger(availableNow=True).start())
-    return spark.read.schema("order_id string, status string, file_key string, landed_at timestamp") \
-        .parquet(f"{run}/passed")
+    return _read_sink(spark, f"{run}/passed", "order_id string, status string, file_key string, landed_at timestamp")
 
 
 def stream_arrival_manifest(spark: SparkSession, tables_dir: str, events_path: str | None = None,
@@ -132,8 +141,9 @@ def stream_arrival_manifest(spark: SparkSession, tables_dir: str, events_path: s
     _run(firsts.drop("delivery").writeStream.format("parquet").outputMode("append")
          .option("path", f"{run}/manifest").option("checkpointLocation", f"{run}/checkpoint")
          .trigger(availableNow=True).start())
-    return spark.read.parquet(f"{run}/manifest").select(
-        "event_id", "received_at", "record_index", "event_name", "bucket", "key", "file_name", "path", "size")
+    return _read_sink(spark, f"{run}/manifest",
+                      "event_id string, received_at timestamp, record_index int, event_name string, bucket string, "
+                      "key string, file_name string, path string, size bigint")
 
 
 def arrival_stream_ingest(spark: SparkSession, tables_dir: str, docs_path: str | None = None,
@@ -169,5 +179,7 @@ def arrival_stream_ingest(spark: SparkSession, tables_dir: str, docs_path: str |
 
     _run(docs.writeStream.foreachBatch(write).option("checkpointLocation", f"{run}/checkpoint")
          .trigger(availableNow=True).start())
+    if not path_exists(spark, table_path(lake, "report")):
+        return spark.createDataFrame([], lake_schema("report"))
     return (spark.read.schema(lake_schema("report").add("batch_id", "long"))
             .parquet(table_path(lake, "report")).drop("batch_id"))

@@ -69,3 +69,16 @@ def test_ingest_reports_every_order_head_and_reruns_add_nothing(spark, odd):
     missing = heads.join(out.select(*cols).distinct(),
                          [heads[c].eqNullSafe(out[c]) for c in cols], "left_anti")
     assert missing.count() == 0
+
+
+def test_streams_over_an_empty_folder_return_empty_results(spark, odd):
+    docs = spark.read.parquet(os.path.join(odd, "order_docs.parquet")).limit(0)
+    events = spark.read.parquet(os.path.join(odd, "arrival_events.parquet")).limit(0)
+    feed_docs, feed_events = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="feed-")
+    docs.write.mode("append").parquet(feed_docs)
+    events.write.mode("append").parquet(feed_events)
+    for job in (jobs.stream_latest_order_status, jobs.stream_merchant_hourly_counts,
+                jobs.stream_dedupe_documents, jobs.arrival_stream_ingest):
+        assert job(spark, odd, docs_path=feed_docs, run=tempfile.mkdtemp(prefix="stream-run-")).count() == 0
+    assert jobs.stream_arrival_manifest(spark, odd, events_path=feed_events,
+                                        run=tempfile.mkdtemp(prefix="stream-run-")).count() == 0
