@@ -46,3 +46,24 @@ def compact_partition(spark: SparkSession, lake: str, table: str, run_date: str,
     rename(spark, part, superseded)
     rename(spark, staged, part)
     return len(list_data_files(spark, part)) if path_exists(spark, part) else 0
+
+
+def partition_file_stats(spark: SparkSession, lake: str, table: str):
+    """Files, rows and bytes per date partition of a lake table, from the scan's file metadata.
+
+    Only the hidden ``_metadata`` columns and ``date`` are read, so no data
+    column is decoded; rows are first counted per file, then per partition.
+    """
+    from pyspark.sql import functions as F
+    path = table_path(lake, table)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "table_name string, date string, n_files bigint, n_rows bigint, "
+                                         "total_bytes bigint")
+    files = (spark.read.schema(lake_schema(table)).parquet(path)
+             .select("date", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_size").alias("bytes"))
+             .groupBy("date", "file").agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes")))
+    return (files.groupBy("date")
+            .agg(F.count(F.lit(1)).alias("n_files"), F.sum("rows").alias("n_rows"),
+                 F.sum("bytes").alias("total_bytes"))
+            .select(F.lit(table).alias("table_name"), "date", "n_files", "n_rows", "total_bytes"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import lake as lk
 from ordermill.operators import normalize, report, serving
-from ordermill.operators.maintenance import compact_partition
+from ordermill.operators.maintenance import compact_partition, partition_file_stats
 from ordermill.plans import pipelines as pl
 from ordermill.schemas import LAKE_TABLES, SERVING_COLUMNS, lake_schema
 from ordermill.session import new_run_dir
@@ -213,3 +213,18 @@ def incremental_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     catch_up(spark, docs, f"{run}/lake", f"{run}/processed_files", serving_path=path)
     return spark.read.parquet(f"{run}/processed_files").select("file_key", "folder_date")
 
+
+
+def lake_partition_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, rows and bytes per table and date partition of the append-mode lake of every day.
+
+    Partitions with many small files are the ones worth compacting.
+    """
+    docs, _, run = _setup(spark, tables_dir, "file-stats")
+    lake = f"{run}/lake"
+    pl.append_all_days(spark, docs, lake)
+    parts = [partition_file_stats(spark, lake, t) for t in LAKE_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -69,3 +69,12 @@ def test_catch_up_resumes_and_takes_late_files_under_their_folder(spark, sf001):
     assert done.count() == early.count() == done.select("file_key").distinct().count()
     late_key = late_file.first().file_key
     assert done.where(F.col("file_key") == late_key).first().folder_date == dates[1]
+
+
+def test_partition_file_stats_agree_with_catalog_counts(spark, sf001):
+    from ordermill.plans import lake_jobs
+    stats = {(r.table_name, r.date): r for r in lake_jobs.lake_partition_file_stats(spark, sf001).collect()}
+    counts = {(r.table_name, r.date): r.n_rows for r in lake_jobs.register_lake_tables(spark, sf001).collect()}
+    assert stats.keys() == counts.keys()
+    for k, r in stats.items():
+        assert r.n_rows == counts[k] and r.n_files >= 1 and r.total_bytes > 0
