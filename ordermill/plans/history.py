@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.tags import norm_status, value
 from ordermill.operators.components import connected_components
+from ordermill.operators.sequences import versions
 from ordermill.operators.versions import version_order
 from ordermill.sources.tables import order_docs
 
@@ -74,6 +75,8 @@ def shopper_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A new version starts at a shopper's first document and wherever the
     contact details differ from the previous document's (nulls equal).
+    Built with `operators.sequences.versions` on minute slices of landing
+    time, so one shopper's documents are spread over many tasks.
     """
     docs = order_docs(spark, tables_dir)
     rows = docs.select(
@@ -84,17 +87,11 @@ def shopper_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
         value("shopper.email").alias("email"),
         value("shopper.billingAddress.id").alias("billing_address_id"),
     ).where(F.col("shopper_id").isNotNull())
-    w = Window.partitionBy("shopper_id").orderBy("landed_at", "file_key")
-    contact = F.struct(*_CONTACT)
-    starts = (rows.withColumn("_prev", F.lag(contact).over(w))
-              .where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(contact)))
-    wv = Window.partitionBy("shopper_id").orderBy("landed_at", "file_key")
-    versions = (starts
-                .withColumn("version", F.row_number().over(wv).cast("int"))
-                .withColumn("valid_to", F.lead("landed_at").over(wv))
-                .withColumn("is_current", F.col("valid_to").isNull()))
-    return versions.select("shopper_id", "version", F.col("landed_at").alias("valid_from"),
-                           "valid_to", "is_current", *_CONTACT)
+    starts = versions(rows, "shopper_id", ["landed_at", "file_key"], F.struct(*_CONTACT),
+                      slice_of=F.date_trunc("minute", "landed_at"))
+    return starts.select("shopper_id", "version", F.col("landed_at").alias("valid_from"),
+                         F.col("next_start").alias("valid_to"),
+                         F.col("next_start").isNull().alias("is_current"), *_CONTACT)
 
 
 def shopper_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,3 +138,28 @@ def test_kth_smallest_matches_sorting(spark):
         assert got[k].n == n
         assert got[k].p50 == vals[max(1, math.ceil(0.5 * n)) - 1]
         assert got[k].p95 == vals[max(1, math.ceil(0.95 * n)) - 1]
+
+
+def test_versions_split_a_hot_key_across_tasks(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from ordermill.operators.sequences import versions
+    rng = random.Random(3)
+    # Made-up histories: one key holding most rows, values that change and return, ties in order.
+    rows = [("hot", i // 3, f"f{i}", rng.choice(["a", "b", None])) for i in range(3000)]
+    rows += [(f"k{j}", i, f"f{j}-{i}", rng.choice(["a", "b"])) for j in range(20) for i in range(rng.randint(1, 6))]
+    df = spark.createDataFrame(rows, "k string, t long, f string, v string")
+    got = {(r.k, r.version): (r.t, r.f, r.v, r.next_start)
+           for r in versions(df, "k", ["t", "f"], F.col("v"), F.floor(F.col("t") / 40)).collect()}
+    want = {}
+    by_key = defaultdict(list)
+    for k, t, f, v in rows:
+        by_key[k].append((t, f, v))
+    for k, seq in by_key.items():
+        seq.sort(key=lambda x: (x[0], x[1]))
+        starts = [x for i, x in enumerate(seq) if i == 0 or seq[i - 1][2] != x[2]]
+        for n, (t, f, v) in enumerate(starts):
+            want[(k, n + 1)] = (t, f, v, starts[n + 1][0] if n + 1 < len(starts) else None)
+    assert got == want
