@@ -23,7 +23,8 @@ def versions(df: DataFrame, key: str, order: list[str], value: Column, slice_of:
     `slice_of` must not decrease along `order` (a truncated timestamp of the
     first order column, say).  A version starts at a key's first row and
     wherever `value` differs from the previous row's value (nulls equal).
-    Returns those rows with ``version`` (1, 2, ... per key) and
+    Returns those rows with ``version`` (1, 2, ... per key), ``previous``
+    (the value of the key's previous version, null for the first) and
     ``next_start`` (the first order column of the key's next version, or
     null for the last).
     """
@@ -56,6 +57,7 @@ def versions(df: DataFrame, key: str, order: list[str], value: Column, slice_of:
                  .select(key, "_s", "_before", "_next_slice_start"))
     out = (starts.join(per_slice, [key, "_s"])
            .withColumn("version", (F.col("_local") + F.col("_before")).cast("int"))
-           .withColumn("next_start", F.coalesce(F.col("_next_local"), F.col("_next_slice_start"))))
+           .withColumn("next_start", F.coalesce(F.col("_next_local"), F.col("_next_slice_start")))
+           .withColumn("previous", F.when(F.col("version") > 1, F.col("_prev"))))
     return out.drop("_v", "_s", "_prev", "_rn", "_prev_tail", "_has_prev_slice", "_has_prev", "_local",
                     "_next_local", "_before", "_next_slice_start")

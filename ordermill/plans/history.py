@@ -7,7 +7,7 @@ state, status timelines and versioned shopper details from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.tags import norm_status, value
@@ -52,17 +52,16 @@ def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status transitions across deliveries, counted over all orders.
 
     Statuses of one order in delivery order, nulls skipped and runs of equal
-    statuses collapsed; each change is a transition.  The window is keyed by
-    order id, whose group is one order's deliveries.
+    statuses collapsed; each change is a transition, i.e. each version of the
+    status after the first, built on minute slices of landing time.
     """
     docs = order_docs(spark, tables_dir)
     rows = (docs.select(value("order.id").alias("order_id"),
                         norm_status(value("status")).alias("status"), "landed_at", "file_key")
             .where(F.col("order_id").isNotNull() & F.col("status").isNotNull()))
-    w = Window.partitionBy("order_id").orderBy("landed_at", "file_key")
-    steps = (rows.withColumn("from_status", F.lag("status").over(w))
-             .where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status"))))
-    return (steps.groupBy("from_status", F.col("status").alias("to_status"))
+    steps = versions(rows, "order_id", ["landed_at", "file_key"], F.col("status"),
+                     slice_of=F.date_trunc("minute", "landed_at")).where(F.col("version") > 1)
+    return (steps.groupBy(F.col("previous").alias("from_status"), F.col("status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("n_transitions"),
                  F.count_distinct("order_id").alias("n_orders")))
 
