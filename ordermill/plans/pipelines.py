@@ -172,7 +172,8 @@ def register_lake_tables(spark: SparkSession, lake: str, database: str) -> list[
 
     Registering again changes nothing; partitions written since are added.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    # A new database is placed beside the lake, not in the session's warehouse folder.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{lake.rstrip('/')}/_catalog'")
     names = []
     for table in LAKE_TABLES:
         cols = ", ".join(f"`{c}` STRING" for c in lk.lake_schema(table).fieldNames())
