@@ -163,3 +163,9 @@ def test_versions_split_a_hot_key_across_tasks(spark):
         for n, (t, f, v) in enumerate(starts):
             want[(k, n + 1)] = (t, f, v, starts[n + 1][0] if n + 1 < len(starts) else None)
     assert got == want
+
+
+def test_model_scores_after_serving_loads_in_the_same_session(spark, sf001):
+    from ordermill.plans import lake_jobs
+    lake_jobs.serving_upsert_load(spark, sf001).count()
+    assert cancellation.order_cancellation_model(spark, sf001).count() >= 0
