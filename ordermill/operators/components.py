@@ -1,14 +1,13 @@
-"""Connected components of nodes linked through shared attribute values.
-
-Nodes (e.g. shopper ids) are linked by hyperedges (e.g. an email): every
-node carrying the same ``via`` value is connected.  Labels start as the node
-itself and repeatedly take the smallest label reachable in one hop:
-``via`` groups take the minimum label of their nodes, then nodes take the
-minimum over their groups.  Both steps are grouped aggregates with partial
-aggregation, so a value shared by a huge number of nodes costs one partial
-minimum per task, never a pairwise expansion.  The loop stops when no label
-changes; every few rounds the labels are checkpointed to the session's
-checkpoint directory to keep lineage short.
+"""Connected components of a graph given as a table of links.
+
+Every round replaces the links by links to smaller nodes: first each node
+hands its larger neighbours to the smallest node it knows, then each node
+hands its smaller neighbours to the smallest of them.  Both steps are grouped
+minimums and joins, so a node with very many links costs one partial minimum
+per task and is never expanded into pairs.  Chains shrink by a factor each
+round, so the number of rounds grows with the logarithm of their length, and
+the loop ends only when nothing changes.  Each round is written to the
+working folder, which keeps plans short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -16,38 +15,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.session import work_root
+from ordermill.session import new_run_dir
 
-CHECKPOINT_EVERY = 3
 
+def _handed_down(links: DataFrame) -> DataFrame:
+    """`links` has rows (node, other); every other node is linked to the smallest of its node's group instead."""
+    lowest = links.groupBy("node").agg(F.min("other").alias("lowest"))
+    return links.join(lowest.select("node", F.least("node", "lowest").alias("lowest")), "node")
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, component) with component = smallest node of the node's connected group.
 
-    `nodes` has a ``node`` column; `links` has ``node`` and ``via``.
+def _round(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    larger = _handed_down(both).where("other > node").select(F.col("other").alias("node"), F.col("lowest").alias("other"))
+    down = _handed_down(larger.distinct())
+    return (down.select(F.explode(F.array(F.struct("node", F.col("lowest").alias("other")),
+                                          F.struct(F.col("other").alias("node"), F.col("lowest").alias("other")))).alias("l"))
+            .select("l.*").where("node != other").distinct())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every node that `links`, two columns of equal type, ties to a smaller one.
+
+    The component is named by its smallest node, which itself has no row, nor has a node without links.
     """
-    work_root(nodes.sparkSession)  # makes sure checkpoints have a (shared) folder
-    links = links.select("node", "via").distinct().persist()
-    labels = nodes.select("node", F.col("node").alias("component"))
-    try:
-        for i in range(max_rounds):
-            via_min = (links.join(labels, "node")
-                       .groupBy("via").agg(F.min("component").alias("via_component")))
-            hop = (links.join(via_min, "via")
-                   .groupBy("node").agg(F.min("via_component").alias("hop")))
-            new = (labels.join(hop, "node", "left")
-                   .select("node", F.least("component", F.coalesce("hop", "component"))
-                           .alias("component")))
-            if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-                new = new.checkpoint(eager=True)
-            else:
-                new = new.persist()
-            changed = new.join(labels.withColumnRenamed("component", "old"), "node") \
-                .where(F.col("component") != F.col("old")).limit(1).count()
-            labels.unpersist()
-            labels = new
-            if changed == 0:
-                return labels
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    finally:
-        links.unpersist()
+    spark = links.sparkSession
+    a, b = links.columns
+    now = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct()
+    seen = None
+    while True:
+        path = new_run_dir(spark, "components")
+        now.write.parquet(path)
+        stored = spark.read.schema(now.schema).parquet(path)
+        state = stored.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
+            return stored.withColumnRenamed("other", "component")
+        seen, now = state, _round(stored)

@@ -107,7 +107,9 @@ def shopper_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFra
                           .select(F.col("shopper_id").alias("node"),
                                   F.concat(F.lit("a:"), "address").alias("via")))
              .distinct())
-    labels = connected_components(nodes, links)
+    hubs = links.groupBy("via").agg(F.min("node").alias("hub"))
+    people = connected_components(links.join(hubs, "via").select("node", "hub"))
+    labels = nodes.join(people, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("shopper_id"), F.col("component").alias("cluster_id"), "cluster_size")
