@@ -19,22 +19,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ordermill.llm.words import chunks
 
 
-def map_texts(rows: DataFrame, key: str, text: str, columns: str,
+def map_texts(rows: DataFrame, keep: str | list[str], text: str, columns: str,
               work: Callable[[pa.Array], dict]) -> DataFrame:
-    """`key` and the new `columns` (a DDL list), which `work` computes from a slice of texts, one value each."""
+    """The column or columns to `keep` and the new `columns` (a DDL list), which `work` computes from a slice of texts."""
+    keep = [keep] if isinstance(keep, str) else keep
     new = T.StructType.fromDDL(columns)
-    out = T.StructType([T.StructField(key, rows.schema[key].dataType), *new])
+    out = T.StructType([*(T.StructField(c, rows.schema[c].dataType) for c in keep), *new])
     types = to_arrow_schema(out)
 
     def run(batches):
         for batch in batches:
-            for at, texts in chunks(batch.column(1)):
+            for at, texts in chunks(batch.column(len(keep))):
                 made = work(texts)
-                arrays = [batch.column(0).slice(at, len(texts)).cast(types[0].type)]
-                arrays += [pa.array(made[f.name], types.field(i + 1).type) for i, f in enumerate(new)]
+                arrays = [batch.column(i).slice(at, len(texts)).cast(types.field(i).type) for i in range(len(keep))]
+                arrays += [pa.array(made[f.name], types.field(i).type) for i, f in enumerate(new, len(keep))]
                 yield pa.RecordBatch.from_arrays(arrays, names=out.names)
 
-    return rows.select(F.col(key), F.col(text).cast("string")).mapInArrow(run, out)
+    return rows.select(*keep, F.col(text).cast("string")).mapInArrow(run, out)
 
 
 def map_rows(rows: DataFrame, text: str, work: Callable[[pa.RecordBatch, pa.Array], pa.RecordBatch]) -> DataFrame:

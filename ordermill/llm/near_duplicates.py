@@ -24,6 +24,7 @@ results; an empty table gives an empty result; extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.batches import map_texts
-from ordermill.llm.words import Words, mix
+from ordermill.llm.words import LOWER, Words, mix
 from ordermill.operators.components import connected_components
 from ordermill.session import new_run_dir
 
@@ -61,7 +62,7 @@ def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _describe(texts: pa.Array) -> dict:
     """Each text's number of shingles, an identity of the whole set, its band keys and its signature, a byte per value."""
-    owner, hashes = Words(texts, lower=True).shingles()
+    owner, hashes = Words(texts, LOWER).shingles()
     sizes = np.bincount(owner, minlength=len(texts))
     filled = np.flatnonzero(sizes)
     made = {"n_shingles": sizes, "set_a": np.zeros(len(texts), np.int64), "set_b": np.zeros(len(texts), np.int64),
@@ -108,15 +109,18 @@ def walk(group: np.ndarray, close: Callable[[np.ndarray, np.ndarray], np.ndarray
 
 
 def in_blocks(rows: DataFrame, member: str, blocks: str) -> DataFrame:
-    """Each row once for every pair of blocks that its own block is part of; adds `low` and `high`, the pair."""
-    return (rows.withColumn("own", F.pmod(F.xxhash64(member), F.col(blocks)))
+    """Each row once for every pair of blocks that its own block is part of; adds `block`, its own, and `low` and `high`, the pair."""
+    return (rows.withColumn("block", F.pmod(F.xxhash64(member), F.col(blocks)))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)))
-            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-            .drop("own", "other", blocks))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+            .drop("other", blocks))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, most: int = 32 << 20) -> Iterator[tuple[np.ndarray, pa.Table]]:
-    """Runs of whole groups from batches sorted by their first `keys` columns, with each row's group number."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, most: int = 4 << 20) -> Iterator[tuple[np.ndarray, pa.Table]]:
+    """Runs of whole groups from batches sorted by their first `keys` columns, with each row's group number.
+
+    A run holds about `most` bytes, or one group if that is larger.
+    """
     held: list[pa.RecordBatch] = []
 
     def numbered(table):
@@ -126,7 +130,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, most: int = 32 <<
             change[1:] |= v[1:] != v[:-1]
         return np.cumsum(change)
 
-    for batch in batches:
+    def small(batch):
+        step = max(1, len(batch) * most // max(1, batch.nbytes))
+        return (batch.slice(at, step) for at in range(0, len(batch), step))
+
+    for batch in chain.from_iterable(map(small, batches)):
         held.append(batch)
         if sum(b.nbytes for b in held) < most:
             continue
@@ -158,7 +166,7 @@ class ShingleSets:
     """The shingle sets of some texts; `similar` compares many pairs of them at once."""
 
     def __init__(self, texts: pa.Array):
-        owner, self.hashes = Words(texts, lower=True).shingles()
+        owner, self.hashes = Words(texts, LOWER).shingles()
         self.sizes = np.bincount(owner, minlength=len(texts))
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.all = np.sort(self.hashes + mix(owner.astype(np.uint64)))

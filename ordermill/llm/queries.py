@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import mixing, near_duplicates, packing, quality, secrets
+from ordermill.llm import (
+    embeddings, language, main_text, mixing, near_duplicates, packing, quality, secrets, toxicity, url_rules,
+)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Documents whose id has this remainder are held out, to measure language prediction and toxicity scores.
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
+TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
+#: Host, path and verdict of each URL rule.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -46,3 +53,43 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in a stream that interleaves the sources by weight."""
     return mixing.mix(table(spark, tables_dir, "documents"))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings that point almost the same way, whatever their labels."""
+    return embeddings.link_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(table(spark, tables_dir, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, tables_dir, "pages")
+    return main_text.extract_main_text(pages, keep=["url"])
+
+
+def _fold(folds: int, held_out: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == held_out
+
+
+def _languages(docs: DataFrame, held_out: Column) -> dict[str, bytes]:
+    return language.learn_languages(docs.where(~held_out))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs, held_out = table(spark, tables_dir, "documents"), _fold(LANGUAGE_FOLDS, LANGUAGE_HELD_OUT)
+    found = language.identify_languages(docs, _languages(docs, held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "doubtful")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labelled ones."""
+    docs, held_out = table(spark, tables_dir, "documents"), _fold(TOXICITY_FOLDS, TOXICITY_HELD_OUT)
+    labelled = docs.where(~held_out).join(table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    model = toxicity.learn_toxicity(labelled, _languages(docs, held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -21,8 +21,11 @@ SHINGLE = 5
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, *range(9, 14)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Byte tables for `Words`: A-Z as a-z; and besides, ASCII punctuation as a space.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+PLAIN = LOWER.copy()
+PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
 _random = np.random.default_rng(20240607)
 _BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _WINDOW_CODES = _random.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -87,11 +90,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 class Words:
     """The words of some texts: `start` and `end` in `data`, the `text` each lies in, and its `hash`."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, table: np.ndarray | None = None):
         self.data, self.bounds = utf8(texts)
         self.n_texts = len(texts)
-        if lower:
-            self.data = _LOWER[self.data]
+        if table is not None:
+            self.data = table[self.data]
         inside = ~SPACE[self.data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
