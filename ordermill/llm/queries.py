@@ -90,6 +90,6 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learnt from four fifths of the labelled ones."""
     docs, held_out = table(spark, tables_dir, "documents"), _fold(TOXICITY_FOLDS, TOXICITY_HELD_OUT)
-    labelled = docs.where(~held_out).join(table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.learn_toxicity(labelled, _languages(docs, held_out))
+    labels = table(spark, tables_dir, "labels").where(~held_out)
+    model = toxicity.learn_toxicity(docs.where(~held_out), labels, _languages(docs, held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
