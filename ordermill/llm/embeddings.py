@@ -31,8 +31,8 @@ from ordermill.operators.components import connected_components
 from ordermill.session import new_run_dir
 
 MIN_COSINE = 0.9
-CELL_ROWS, MAX_PIVOTS = 8192, 512
-BLOCK_ROWS, TILE_ROWS = 8192, 256
+CELL_ROWS, MAX_PIVOTS = 65_536, 512
+BLOCK_ROWS, TILE_ROWS = 16_384, 256
 #: Single precision is off by less than this; closer calls are made in double precision.
 DOUBT = 1e-4
 
@@ -64,35 +64,24 @@ def link_counts(units: np.ndarray, own: np.ndarray, side: np.ndarray, copies: np
     single = units.astype(np.float32)
     links, parent = np.zeros(len(units), np.int64), np.arange(len(units))
     both = side.any() and not side.all()
-
-    def find(i):
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
     for at in range(0, len(units), TILE_ROWS):
-        rows = np.arange(at, min(at + TILE_ROWS, len(units)))
-        cosine = single[rows] @ single[at:].T
-        near = cosine >= least
-        for i, j in zip(*np.nonzero(np.abs(cosine - least) < DOUBT), strict=True):
-            near[i, j] = units[at + i] @ units[at + j] >= least
-        near &= own[rows][:, None] | own[at:]
-        near &= np.arange(at, len(units)) > rows[:, None]
-        if both:
-            near &= side[rows][:, None] != side[at:]
-        if near.any():
-            links[rows] += near @ copies[at:]
-            links[at:] += copies[rows] @ near
-            while True:
-                while (up := parent[parent]).tolist() != parent.tolist():
-                    parent = up
-                apart = near & (parent[rows][:, None] != parent[at:])
-                linked = np.flatnonzero(apart.any(1))
-                if not len(linked):
-                    break
-                for i, j in zip((rows[linked]).tolist(), (at + apart[linked].argmax(1)).tolist(), strict=True):
-                    a, b = find(i), find(j)
-                    parent[max(a, b)] = min(a, b)
+        cosine = single[at:at + TILE_ROWS] @ single[at:].T
+        i, j = np.nonzero(cosine >= least - DOUBT)
+        close = np.abs(cosine[i, j] - least) < DOUBT
+        i, j = i + at, j + at
+        counts = (i < j) & (own[i] | own[j]) & ((side[i] != side[j]) | (not both))
+        check = np.flatnonzero(close & counts)
+        counts[check] = np.einsum("nd,nd->n", units[i[check]], units[j[check]]) >= least
+        i, j = i[counts], j[counts]
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
+        while len(i):
+            a, b = parent[i], parent[j]
+            apart = a != b
+            i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(up := parent[parent], parent):
+                parent = up
     return links, parent
 
 

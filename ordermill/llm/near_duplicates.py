@@ -201,13 +201,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     same = ["set_a", "set_b", "n_shingles"]
     classes = stored.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"))
     first = stored.join(classes.withColumnRenamed("first", "id"), [*same, "id"], "left_semi").dropDuplicates(["id", *same])
+    first_path = new_run_dir(spark, "distinct-sets")
+    first.write.parquet(first_path)
+    first = spark.read.schema(first.schema).parquet(first_path)
 
     banded = first.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").count().where("count > 1")
     met = (banded.join(shared, "band").withColumn("blocks", F.ceil(F.col("count") / BUCKET_BLOCK))
            .join(first.select("id", "signature"), "id"))
     met = (in_blocks(met, "id", "blocks").select("band", "low", "high", "id", "signature")
-           .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high"))
+           .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "id"))
     id_type = docs.schema[key].dataType.simpleString()
     near = connected_components(met.mapInArrow(_similar_signatures, f"a {id_type}, b {id_type}"))
 
@@ -217,7 +220,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     close = in_blocks(sized.join(blocks, "component").join(texts, "id"), "id", "blocks")
     close = (close.select("component", "low", "high", "id", "text")
-             .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high"))
+             .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "id"))
     groups = connected_components(close.mapInArrow(_similar_sets, f"a {id_type}, b {id_type}"))
 
     found = (classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
