@@ -24,9 +24,9 @@ _LEAF_TAGS = {
 _ITEM_TAGS = dict(ITEM_FIELDS)
 
 # Decimal text accepted for amounts: optional minus, digits, optional fraction.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Order time text: ISO-8601 with milliseconds and a literal Z (UTC).
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
 
 def _record_path(path: str) -> str:
@@ -58,9 +58,14 @@ def decimal_text(c: Column, scale: int = 2) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(f"decimal(38,{scale})"))
 
 
+def trimmed(c: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
+
+
 def norm_status(c: Column) -> Column:
     """Status compared after trimming white space and upper-casing."""
-    return F.upper(F.trim(c))
+    return F.upper(trimmed(c))
 
 
 def order_instant(c: Column) -> Column:

@@ -6,7 +6,7 @@ hands its smaller neighbours to the smallest of them.  Both steps are grouped
 minimums and joins, so a node with very many links costs one partial minimum
 per task and is never expanded into pairs.  Chains shrink by a factor each
 round, so the number of rounds grows with the logarithm of their length, and
-the loop ends only when nothing changes.  Each round is written to the
+the loop ends only when nothing is left to hand down.  Each round is written to the
 working folder, which keeps plans short and survives lost executors.
 """
 
@@ -41,12 +41,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     a, b = links.columns
     now = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct()
-    seen = None
     while True:
         path = new_run_dir(spark, "components")
         now.write.parquet(path)
         stored = spark.read.schema(now.schema).parquet(path)
-        state = stored.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
+        # Done when every node has one smaller node, which has none itself.
+        above = stored.unionByName(stored.select(F.col("other").alias("node"), "other"))
+        if not above.groupBy("node").agg((F.min("other") != F.max("other")).alias("open")).where("open").take(1):
             return stored.withColumnRenamed("other", "component")
-        seen, now = state, _round(stored)
+        now = _round(stored)

@@ -65,11 +65,17 @@ def bucket_of(customer_id: Column, n: int) -> Column:
     return F.pmod(F.xxhash64(customer_id), F.lit(n)).cast("int")
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table's files with their bucket; the schema is given, since a table without rows has no files."""
+    columns = spark.createDataFrame([], SERVING_SCHEMA).schema
+    return spark.read.schema(columns.add("bucket", "integer")).parquet(path)
+
+
 def read_serving(spark: SparkSession, path: str) -> DataFrame:
     """The serving table's twelve columns; empty when it does not exist yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], SERVING_SCHEMA)
-    return spark.read.parquet(path).select(*SERVING_COLUMNS)
+    return _stored(spark, path).select(*SERVING_COLUMNS)
 
 
 def create_serving_table(spark: SparkSession, rows: DataFrame, path: str,
@@ -104,7 +110,7 @@ def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_
     stage = spark.read.parquet(stage_path)
     touched = stage.select("bucket").distinct()
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).join(touched, "bucket", "left_semi")
+        stored = _stored(spark, path).join(touched, "bucket", "left_semi")
         keys = stage.select(*REPORT_KEY, "bucket").distinct()
         kept = stored.join(keys, _key_cond(stored, keys, null_safe) & (stored["bucket"] == keys["bucket"]),
                            "left_anti")

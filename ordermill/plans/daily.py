@@ -15,7 +15,7 @@ from ordermill.sources.tables import daily_batch, latest_folder_date, order_docs
 
 def _batch(spark: SparkSession, tables_dir: str, run_date: str | None):
     docs = order_docs(spark, tables_dir)
-    d = run_date or latest_folder_date(docs)
+    d = run_date or latest_folder_date(docs) or ""  # no documents: the batch of no day, which is empty
     return daily_batch(docs, d), d
 
 

@@ -18,7 +18,7 @@ from ordermill.operators import normalize, report
 from ordermill.schemas import MERGE_KEYS, Tables
 from ordermill.sources.tables import order_docs
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def stored_tables(docs: DataFrame) -> Tables:
@@ -69,4 +69,4 @@ def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (changes.where(F.col("previous_unit_price").isNotNull()
                           & (F.col("previous_unit_price") != F.col("unit_price")))
             .select("product_ref", "folder_date", "previous_date", "previous_unit_price", "unit_price",
-                    (F.col("unit_price") / F.col("previous_unit_price")).cast("double").alias("ratio")))
+                    F.try_divide("unit_price", "previous_unit_price").cast("double").alias("ratio")))

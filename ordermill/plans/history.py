@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.tags import norm_status, value
+from ordermill.functions.tags import norm_status, trimmed, value
 from ordermill.operators.components import connected_components
 from ordermill.operators.sequences import versions
 from ordermill.operators.versions import version_order
@@ -97,7 +97,7 @@ def shopper_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFra
     """Shopper ids grouped into people: linked by a shared email or billing address, transitively."""
     docs = order_docs(spark, tables_dir)
     rows = docs.select(value("shopper.id").alias("shopper_id"),
-                       F.lower(F.trim(value("shopper.email"))).alias("email"),
+                       F.lower(trimmed(value("shopper.email"))).alias("email"),
                        value("shopper.billingAddress.id").alias("address"))
     rows = rows.where(F.col("shopper_id").isNotNull())
     nodes = rows.select(F.col("shopper_id").alias("node")).distinct()

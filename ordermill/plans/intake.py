@@ -14,7 +14,13 @@ LAST_RUN_TIME = "23:00:00"
 
 
 def last_run_start(folder_date: Column) -> Column:
-    return F.to_timestamp(F.concat(folder_date, F.lit(" " + LAST_RUN_TIME)), "yyyy-MM-dd HH:mm:ss")
+    return F.to_timestamp(F.concat(folder_date, F.lit(f" {LAST_RUN_TIME}Z")), "yyyy-MM-dd HH:mm:ssX")
+
+
+def utc_hour(t: Column) -> Column:
+    """The start of the UTC hour that holds `t`, whatever the session's time zone."""
+    micros = F.unix_micros(t)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
 def _seconds_between(later: Column, earlier: Column) -> Column:
@@ -51,7 +57,7 @@ def hourly_order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, distinct orders and late files per UTC hour of landing."""
     docs = order_docs(spark, tables_dir)
     late = F.col("landed_at") >= last_run_start(F.col("folder_date"))
-    return (docs.groupBy(F.date_trunc("hour", "landed_at").alias("hour_start"))
+    return (docs.groupBy(utc_hour(F.col("landed_at")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n_files"),
                  F.count_distinct(value("order.id")).alias("n_orders"),
                  F.count(F.when(late, 1)).alias("n_late")))

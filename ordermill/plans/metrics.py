@@ -15,7 +15,7 @@ from ordermill.operators.stats import kth_smallest
 from ordermill.operators.versions import latest_versions
 from ordermill.sources.tables import order_docs
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def daily_merchant_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

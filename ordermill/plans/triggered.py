@@ -37,9 +37,11 @@ def notification_runs(events: DataFrame, files: DataFrame) -> DataFrame:
     manifest = ev.created_objects(ev.arrival_manifest(ev.first_deliveries(events)))
     named = files.select(F.col("bucket").alias("_b"), F.col("file_key").alias("_k"))
     runs = manifest.join(named, (F.col("bucket") == F.col("_b")) & (F.col("key") == F.col("_k")))
-    batch = F.concat_ws("|", F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+    received = F.to_utc_timestamp("received_at", F.current_timezone())
+    # A space sorts before every character of an event id, so evt1 comes before evt10.
+    batch = F.concat_ws(" ", F.date_format(received, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
                         F.col("event_id"), F.lpad(F.col("record_index").cast("string"), 6, "0"))
-    return runs.select(batch.alias("batch"), F.date_format("received_at", "yyyy-MM-dd").alias("run_date"),
+    return runs.select(batch.alias("batch"), F.date_format(received, "yyyy-MM-dd").alias("run_date"),
                        "bucket", F.col("key").alias("file_key"))
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from ordermill.schemas import DOCUMENT_KEYS, DOCUMENT_SCHEMA
 
 _TEXTS = "array<string>"
+# Only JSON by the standard: no single-quoted text, no bare NaN or Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _strip(c: Column) -> Column:
@@ -30,7 +32,7 @@ def _strip(c: Column) -> Column:
 
 def _one_object(text: Column) -> Column:
     """True when `text` is exactly one JSON object and nothing else."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _TEXTS)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _TEXTS, _STRICT)
     return (_strip(text).startswith("{") & parsed.isNotNull()
             & (F.coalesce(F.size(parsed), F.lit(0)) == 1))
 
@@ -55,9 +57,9 @@ def with_document_texts(files: DataFrame) -> DataFrame:
     b = b.withColumn("_t", _strip(F.col("_b")))
     t = F.col("_t")
     b = b.withColumn("_single", F.when(t.startswith("{"), F.from_json(
-        F.concat(F.lit("["), t, F.lit("]")), _TEXTS)))
+        F.concat(F.lit("["), t, F.lit("]")), _TEXTS, _STRICT)))
     b = b.withColumn("_wrapped", F.when(t.startswith("["), F.from_json(
-        F.concat(F.lit("["), t, F.lit("]")), "array<array<string>>")))
+        F.concat(F.lit("["), t, F.lit("]")), "array<array<string>>", _STRICT)))
     single_ok = F.col("_single").isNotNull() & (F.coalesce(F.size("_single"), F.lit(0)) == 1)
     elements = F.get(F.col("_wrapped"), 0)
     array_ok = (F.col("_wrapped").isNotNull() & (F.size("_wrapped") == 1) & (F.size(elements) >= 1)
@@ -80,7 +82,7 @@ def landed_documents(files: DataFrame) -> DataFrame:
             .select(*keep, F.posexplode_outer("texts").alias("doc_index", "text"))
             .where(F.col("text").isNotNull())
             .withColumn("doc_index", F.col("doc_index").cast("int"))
-            .withColumn("doc", F.from_json("text", DOCUMENT_SCHEMA)))
+            .withColumn("doc", F.from_json("text", DOCUMENT_SCHEMA, _STRICT)))
 
 
 def landed_document_rows(files: DataFrame) -> DataFrame:
