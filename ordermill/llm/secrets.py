@@ -39,7 +39,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 #: Least entropy of a window, in bits, by the narrowest class that holds the string's characters.
 MIN_BITS = {"hex": 3.0, "alphanumeric": 3.6, "base64": 3.8}
 #: Strings that look random but are public by nature: UUIDs, and words joined by signs.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z]*([-_/+=]+[A-Za-z]*)*[0-9]{0,4}")
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z]*([-_/+=][A-Za-z]*)*[0-9]{0,4}")
 REPLACEMENT = "[secret removed]"
 
 #: Any text with a span matches this; the others need no closer look.
