@@ -43,14 +43,17 @@ def value(path: str, df_alias: str | None = None) -> Column:
     return F.col(full)
 
 
-def items_list() -> Column:
-    """The order's list of line records (``order.M.items.L``)."""
-    return F.col("order.M.items.L")
+def items_list(*fields: str) -> Column:
+    """The order's lines, each with the text of the named fields only; null where the order has no list.
+
+    Every field is taken out of the stored list by itself, so a scan reads no other field of the lines.
+    """
+    return F.arrays_zip(*[F.col(f"order.M.items.L.M.{f}.{_ITEM_TAGS[f]}").alias(f) for f in fields or ("id",)])
 
 
 def item_value(item: Column, field: str) -> Column:
-    """The text inside a line record's field, for an element of `items_list`."""
-    return item.getField("M").getField(field).getField(_ITEM_TAGS[field])
+    """The text of a line's field, for an element of an `items_list` that has it."""
+    return item.getField(field)
 
 
 def decimal_text(c: Column, scale: int = 2) -> Column:

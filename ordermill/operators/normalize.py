@@ -30,11 +30,11 @@ def _dated(batch: DataFrame, run_date: DateLike, cols: list[Column]) -> DataFram
     return batch.select(*cols, date_column(run_date).alias("date")).distinct()
 
 
-def _lines(batch: DataFrame, run_date: DateLike, cols) -> DataFrame:
-    line = F.col("line")
+def _lines(batch: DataFrame, run_date: DateLike, fields: dict[str, str]) -> DataFrame:
+    """Distinct lines; `fields` names each column's field."""
     exploded = batch.select(date_column(run_date).alias("date"),
-                            F.explode(items_list()).alias("line"))
-    return exploded.select(*[c(line) for c in cols], "date").distinct()
+                            F.explode(items_list(*fields.values())).alias("line"))
+    return exploded.select(*[item_value(F.col("line"), f).alias(c) for c, f in fields.items()], "date").distinct()
 
 
 def extract_order_head(batch: DataFrame, run_date: DateLike) -> DataFrame:
@@ -68,23 +68,13 @@ def extract_orders(batch: DataFrame, run_date: DateLike) -> DataFrame:
 
 def extract_order_items(batch: DataFrame, run_date: DateLike) -> DataFrame:
     """One row per distinct (basket id, product reference, quantity)."""
-    return _lines(batch, run_date, [
-        lambda it: item_value(it, "id").alias("id"),
-        lambda it: item_value(it, "reference").alias("item_id"),
-        lambda it: item_value(it, "quantity").alias("quantity"),
-    ])
+    return _lines(batch, run_date, {"id": "id", "item_id": "reference", "quantity": "quantity"})
 
 
 def extract_items(batch: DataFrame, run_date: DateLike) -> DataFrame:
     """One row per distinct set of product attributes seen on lines."""
-    return _lines(batch, run_date, [
-        lambda it: item_value(it, "reference").alias("id"),
-        lambda it: item_value(it, "image").alias("image"),
-        lambda it: item_value(it, "price").alias("price"),
-        lambda it: item_value(it, "name").alias("name"),
-        lambda it: item_value(it, "sku").alias("sku"),
-        lambda it: item_value(it, "url").alias("url"),
-    ])
+    return _lines(batch, run_date, {"id": "reference", "image": "image", "price": "price", "name": "name", "sku": "sku",
+                                    "url": "url"})
 
 
 def extract_shopper(batch: DataFrame, run_date: DateLike) -> DataFrame:
@@ -139,6 +129,8 @@ def report_inputs(batch: DataFrame, run_date: DateLike) -> Tables:
     chain (products keep reference and name instead of six attributes).
     """
     full = normalize_batch(batch, run_date).as_dict()
+    # Lines are taken out of the list field by field, so unneeded fields have to be left out from the start.
+    full["items"] = _lines(batch, run_date, {"id": "reference", "name": "name"})
     return Tables(**{name: _narrow(full[name], cols) for name, cols in REPORT_INPUT_COLUMNS.items()})
 
 

@@ -107,7 +107,7 @@ def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_
     stage_path = f"{run}/stage"
     conformed.withColumn("bucket", bucket_of(F.col("customer_id"), buckets)) \
         .write.mode("overwrite").parquet(stage_path)
-    stage = spark.read.parquet(stage_path)
+    stage = _stored(spark, stage_path)
     touched = stage.select("bucket").distinct()
     if path_exists(spark, path):
         stored = _stored(spark, path).join(touched, "bucket", "left_semi")
@@ -120,7 +120,7 @@ def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_
         new_buckets = stage.select(*SERVING_COLUMNS, "bucket")
     # One job rewrites exactly the touched buckets; the old files stay readable
     # until the job commits, so task retries see the same input.
-    (new_buckets.repartition("bucket")
+    (new_buckets.hint("rebalance", "bucket")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
     remove_own_dir(spark, run)

@@ -44,7 +44,7 @@ def order_features(docs: DataFrame) -> DataFrame:
     first = _first_documents(docs)
     amount = decimal_text(value("order.orderAmount")).cast("double")
     tax = decimal_text(value("order.taxAmount")).cast("double")
-    lines_total = F.aggregate(items_list(), F.lit(0.0),
+    lines_total = F.aggregate(items_list("price"), F.lit(0.0),
                               lambda acc, it: acc + decimal_text(item_value(it, "price")).cast("double"))
     when = order_instant(value("order.timestamp"))
     feats = first.select(
@@ -53,7 +53,7 @@ def order_features(docs: DataFrame) -> DataFrame:
         norm_status(value("status")).alias("first_status"),
         F.coalesce(amount, F.lit(0.0)).alias("amount"),
         F.coalesce(tax / F.when(amount > 0, amount), F.lit(0.0)).alias("tax_ratio"),
-        F.coalesce(F.size(items_list()), F.lit(0)).cast("double").alias("n_lines"),
+        F.coalesce(F.size(items_list("price")), F.lit(0)).cast("double").alias("n_lines"),
         F.coalesce((F.abs(amount - lines_total - tax) > 0.5).cast("double"), F.lit(1.0)).alias("amount_mismatch"),
         F.coalesce(F.octet_length(value("order.description")), F.lit(0)).cast("double").alias("description_bytes"),
         F.coalesce(F.hour(when), F.lit(-1)).cast("double").alias("order_hour"),

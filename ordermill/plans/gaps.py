@@ -55,7 +55,7 @@ def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = order_docs(spark, tables_dir)
     line = F.col("line")
     q = item_value(line, "quantity")
-    lines = docs.select("folder_date", F.explode(items_list()).alias("line")).select(
+    lines = docs.select("folder_date", F.explode(items_list("reference", "quantity", "price")).alias("line")).select(
         "folder_date", item_value(line, "reference").alias("product_ref"),
         decimal_text(item_value(line, "price")).alias("amount"),
         F.when(q.rlike(INTEGER_PATTERN), q.try_cast("bigint")).alias("quantity"))

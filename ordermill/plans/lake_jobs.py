@@ -83,6 +83,28 @@ def serving_upsert_load(spark: SparkSession, tables_dir: str, run_date: str | No
     return serving.read_serving(spark, path)
 
 
+def stored_report_load(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The serving table after loading one day's report as the lake holds it, without its documents."""
+    docs, d, run = _setup(spark, tables_dir, "stored-report", run_date)
+    lake, path = f"{run}/lake", _seed_serving(spark, tables_dir, run)
+    pl.backfill_merge(spark, docs, lake, with_report=True)
+    pl.load_stored_report(spark, lake, path, d)
+    return serving.read_serving(spark, path)
+
+
+def serving_bucket_touch_rate(spark: SparkSession, tables_dir: str, buckets: int = serving.DEFAULT_BUCKETS) -> DataFrame:
+    """The share of the serving table's buckets that the load of each folder date rewrites, to choose their number."""
+    dates = order_docs(spark, tables_dir).select("folder_date")
+    docs = order_docs(spark, tables_dir)
+    staged = report.order_report_by_date(normalize.report_inputs(docs, F.col("folder_date")))
+    customers = staged.select(F.col("date").alias("folder_date"), "customer_id").distinct()
+    touched = customers.groupBy("folder_date").agg(
+        F.count("*").alias("n_customers"), F.count_distinct(serving.bucket_of(F.col("customer_id"), buckets)).alias("touched_buckets"))
+    return (dates.distinct().join(touched, "folder_date", "left").na.fill(0, ["n_customers", "touched_buckets"])
+            .select("folder_date", F.lit(buckets).cast("long").alias("n_buckets"), "n_customers", "touched_buckets",
+                    (F.col("touched_buckets") / buckets).alias("share")))
+
+
 def append_mode_daily_run(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """The serving table after an append-mode run of one day."""
     docs, d, run = _setup(spark, tables_dir, "append-day", run_date)

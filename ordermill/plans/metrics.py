@@ -43,7 +43,7 @@ def top_products_per_merchant(spark: SparkSession, tables_dir: str, k: int = 10)
     first, so the ranking window only sees one row per product of a merchant.
     """
     latest = latest_versions(order_docs(spark, tables_dir), {
-        "merchant_id": value("merchantId"), "items": items_list()})
+        "merchant_id": value("merchantId"), "items": items_list("reference", "quantity")})
     lines = latest.select("merchant_id", "order_id", F.explode("items").alias("line"))
     q = item_value(F.col("line"), "quantity")
     lines = lines.select("merchant_id", "order_id",
@@ -142,7 +142,7 @@ def approx_top_products(spark: SparkSession, tables_dir: str, support: float = 0
     a sketch here: one shuffle of one row per product per task.
     """
     docs = order_docs(spark, tables_dir)
-    refs = (docs.select(F.explode(items_list()).alias("line"))
+    refs = (docs.select(F.explode(items_list("reference")).alias("line"))
             .select(item_value(F.col("line"), "reference").alias("product_ref"))
             .where(F.col("product_ref").isNotNull()))
     total = refs.select(F.count(F.lit(1))).scalar()
@@ -185,7 +185,7 @@ def basket_cooccurrence_pairs(spark: SparkSession, tables_dir: str, min_orders:
     than `min_orders` orders are dropped before pairs are formed (the
     a-priori rule); the result is exact.
     """
-    latest = latest_versions(order_docs(spark, tables_dir), {"items": items_list()})
+    latest = latest_versions(order_docs(spark, tables_dir), {"items": items_list("reference")})
     baskets = (latest.select("order_id", F.explode("items").alias("line"))
                .select("order_id", item_value(F.col("line"), "reference").alias("ref"))
                .where(F.col("ref").isNotNull()).distinct())

@@ -5,8 +5,8 @@ Append mode (one day, from the batch alone):
     report -> upsert it into the serving table (nulls equal in the key).
 Merge mode (one day, against the whole lake):
     normalize -> insert-only merge of six tables -> report from stored rows
-    of the day -> insert-only merge of the report -> upsert the newly merged
-    report rows into the serving table -> register tables in the catalog.
+    of the day -> insert-only merge of the report -> upsert the day's
+    stored report rows into the serving table -> register tables in the catalog.
 
 An empty batch ends a run before any write.  A value wider than 256 bytes
 fails the serving load before it changes anything; lake writes of that day
@@ -51,20 +51,36 @@ def _upsert(spark, rows, serving_path, null_safe, buckets, run_date) -> RunResul
     return RunResult(run_date, "done")
 
 
+def load_stored_report(spark: SparkSession, lake: str, serving_path: str, run_date: str,
+                       buckets: int = serving.DEFAULT_BUCKETS) -> RunResult:
+    """Load a day's report rows, as the lake holds them, into the serving table (nulls equal in the key).
+
+    Nothing depends on the run that stored them, so a failed or stopped load is simply repeated.
+    """
+    stored = lk.scan_table_by_date(spark, lake, "report", run_date)
+    if stored.isEmpty():
+        return RunResult(run_date, "empty")
+    return _upsert(spark, stored, serving_path, True, buckets, run_date)
+
+
 def run_append_day(spark: SparkSession, batch: DataFrame, lake: str, serving_path: str, run_date: str,
                    buckets: int = serving.DEFAULT_BUCKETS, skip_existing: bool = False) -> RunResult:
     """Append-mode run of one day's documents.
 
-    With `skip_existing`, a day whose report partition already exists is not
-    written again, so replaying a day never duplicates lake rows.
+    With `skip_existing`, tables that already hold the day are not written
+    again, so a day can be replayed, also after a run that stopped halfway,
+    and never has its lake rows twice.  The serving load is repeated from the
+    stored report.
     """
     if batch.isEmpty():
         return RunResult(run_date, "empty")
     if skip_existing and lk.partition_exists(spark, lake, "report", run_date):
-        return RunResult(run_date, "skipped", "partition already written")
+        loaded = load_stored_report(spark, lake, serving_path, run_date, buckets)
+        return loaded if loaded.status == "serving_rejected" else RunResult(run_date, "skipped", "partition already written")
     tables = normalize.normalize_batch(batch, run_date)
     for name, df in tables.as_dict().items():
-        lk.append_partitioned(df, lake, name)
+        if not (skip_existing and lk.partition_exists(spark, lake, name, run_date)):
+            lk.append_partitioned(df, lake, name)
     # The run's report is staged once: the lake append and the serving load
     # both read the stage, and the report partition, written last, marks a
     # complete day.
@@ -81,24 +97,23 @@ def run_append_day(spark: SparkSession, batch: DataFrame, lake: str, serving_pat
 def run_merge_day(spark: SparkSession, batch: DataFrame, lake: str, serving_path: str | None,
                   run_date: str, buckets: int = serving.DEFAULT_BUCKETS,
                   database: str | None = None) -> RunResult:
-    """Merge-mode run of one day's documents against the stored lake."""
+    """Merge-mode run of one day's documents against the stored lake.
+
+    Merges add nothing twice and the serving table is loaded from the stored
+    report, so a run that stopped anywhere is completed by running it again.
+    """
     if batch.isEmpty():
         return RunResult(run_date, "empty")
     tables = normalize.normalize_batch(batch, run_date)
     lk.merge_entities(spark, tables.as_dict(), lake, null_safe=True, single_date=True)
     day_report = report.order_report(lake_tables(spark, lake), run_date, report.SAME_DAY)
-    run = new_run_dir(spark, f"merge-{run_date}")
-    fresh_path = f"{run}/new_report_rows"
-    lk.rows_to_merge(spark, day_report, lake, "report", REPORT_KEY, null_safe=True, single_date=True) \
-        .write.mode("overwrite").parquet(fresh_path)
-    fresh = spark.read.schema(lake_schema("report")).parquet(fresh_path)
-    lk.append_partitioned(fresh, lake, "report")
+    lk.merge_report(spark, day_report, lake, null_safe=True, single_date=True)
     result = RunResult(run_date, "done")
     if serving_path is not None:
-        result = _upsert(spark, fresh, serving_path, True, buckets, run_date)
+        loaded = load_stored_report(spark, lake, serving_path, run_date, buckets)
+        result = result if loaded.status == "empty" else loaded
     if database:
         register_lake_tables(spark, lake, database)
-    remove_own_dir(spark, run)
     return result
 
 

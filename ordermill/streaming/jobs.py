@@ -11,18 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.tags import norm_status, order_instant, value
-from ordermill.operators import normalize, report, serving
+from ordermill.operators import normalize, report
 from ordermill.operators.lake import table_path
+from ordermill.plans.pipelines import upsert_days_at_once
 from ordermill.schemas import lake_schema
 from ordermill.session import new_run_dir, path_exists
 from ordermill.sources import events as ev
 from ordermill.streaming.sources import table_stream
 from ordermill.streaming.stateful import first_per_key
 
-# Order times precede landing by up to about two weeks; windows wait this long
-# past the newest order time seen before they are final.
-DEFAULT_LATENESS = "21 days"
-
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -76,37 +73,31 @@ def stream_latest_order_status(spark: SparkSession, tables_dir: str, docs_path:
 
 
 def stream_merchant_hourly_counts(spark: SparkSession, tables_dir: str, docs_path: str | None = None,
-                                  run: str | None = None, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Documents per merchant in one-hour windows of order time, emitted when final.
-
-    Windows are appended to the sink once the watermark (newest order time
-    minus `lateness`) passes their end.  When the landed input is exhausted,
-    windows still open are read from the checkpoint's state store and added,
-    which closes the stream's last hours without rescanning the input.
+                                  run: str | None = None) -> DataFrame:
+    """Documents per merchant in one-hour windows of order time.
+
+    Order times say nothing about how far the landing has come (one wrong time
+    in the future would close every window), so no watermark drops late rows.
+    Each micro-batch adds the windows it changed to a changelog; a window's
+    last entry is its count, final once the landed input has passed.  The state
+    holds one count per merchant and hour.
     """
     run = run or new_run_dir(spark, "stream-hourly")
     docs = table_stream(spark, docs_path or f"{tables_dir.rstrip('/')}/order_docs.parquet")
     timed = docs.select(order_instant(value("order.timestamp")).alias("event_time"),
                         value("merchantId").alias("merchant_id")).where(F.col("event_time").isNotNull())
-    counts = (timed.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour").alias("window"), "merchant_id")
+    counts = (timed.groupBy(F.window("event_time", "1 hour").alias("window"), "merchant_id")
               .agg(F.count(F.lit(1)).alias("n_docs")))
-    out = (counts.select(F.col("window.start").alias("window_start"), "merchant_id", "n_docs")
-           .writeStream.format("parquet").outputMode("append")
-           .option("path", f"{run}/windows").option("checkpointLocation", f"{run}/checkpoint")
-           .trigger(availableNow=True).start())
-    _run(out)
-    schema = "window_start timestamp, merchant_id string, n_docs bigint"
-    final = _read_sink(spark, f"{run}/windows", schema)
-    if not path_exists(spark, f"{run}/checkpoint/state"):
-        return final
-    state = spark.read.format("statestore").load(f"{run}/checkpoint")
-    # The state value is the count's aggregation buffer, a one-field struct.
-    open_windows = state.select(F.col("key.window.start").alias("window_start"),
-                                F.col("key.merchant_id").alias("merchant_id"), "value.*")
-    open_windows = open_windows.toDF("window_start", "merchant_id", "n_docs")
-    return final.unionByName(open_windows.select("window_start", "merchant_id",
-                                                 F.col("n_docs").cast("bigint")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(F.col("window.start").alias("window_start"), "merchant_id", "n_docs", F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{run}/changelog"))
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    log = _read_sink(spark, f"{run}/changelog", "window_start timestamp, merchant_id string, n_docs bigint, batch_id long")
+    return log.groupBy("window_start", "merchant_id").agg(F.max_by("n_docs", "batch_id").alias("n_docs"))
 
 
 def stream_dedupe_documents(spark: SparkSession, tables_dir: str, docs_path: str | None = None,
@@ -154,7 +145,7 @@ def arrival_stream_ingest(spark: SparkSession, tables_dir: str, docs_path: str |
     six tables and the distinct report under ``date=<folder>/batch_id=<n>``
     with a dynamic partition overwrite, so a retried batch replaces its own
     output instead of duplicating it, then upserts its report rows into the
-    serving table.  The stream has its own lake, tied to its checkpoint.
+    serving table, but for folder dates that hold a value too wide for it.  The stream has its own lake, tied to its checkpoint.
     """
     run = run or new_run_dir(spark, "stream-ingest")
     lake, serving_path = f"{run}/lake", f"{run}/serving"
@@ -172,10 +163,7 @@ def arrival_stream_ingest(spark: SparkSession, tables_dir: str, docs_path: str |
              .partitionBy("date", "batch_id").parquet(table_path(lake, name)))
         rows = (spark.read.schema(lake_schema("report").add("batch_id", "long"))
                 .parquet(table_path(lake, "report")).where(F.col("batch_id") == batch_id))
-        try:
-            serving.upsert_delete_insert(spark, rows, serving_path, null_safe=True)
-        except serving.ServingWidthError:
-            pass
+        upsert_days_at_once(spark, rows.drop("batch_id"), serving_path)
 
     _run(docs.writeStream.foreachBatch(write).option("checkpointLocation", f"{run}/checkpoint")
          .trigger(availableNow=True).start())
