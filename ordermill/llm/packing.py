@@ -15,8 +15,9 @@ extra columns are ignored.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,14 @@ from ordermill.session import new_run_dir
 SEQUENCE = 2048
 END_ID = 1
 #: Words whose ids a worker remembers; rarer words are encoded whenever they come.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 #: Texts encoded together; larger slices repeat more of their words.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 8 << 20
+#: A character with one id of its own, which parts words that are encoded as one text.
+MARK = "\x7f"
+WORDS_AT_ONCE = 200
+#: Words whose ids are copied in one step, few enough for the processor's cache.
+GATHERED_WORDS = 1 << 14
 #: A section may skip rows that a filter removed, but not as many as another task could have read.
 MAX_GAP = 1000
 
@@ -47,43 +53,56 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         # Word i has sizes[i] ids, which follow those of the words before it in `ids`.
-        self.known = {"": 0}
+        self.words = pa.array([""])
         self.sizes, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        made = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0] + [len(w) + 1 for w in words[:-1]])
-        at = np.fromiter((a for a, _ in made.offsets), np.int64, len(made))
-        return np.diff(np.searchsorted(at, starts), append=len(at)), np.array(made.ids, np.uint32)
+    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each word, all ids); many words go to the tokenizer as one text, with marks between them."""
+        ends = np.append(np.arange(0, len(words), WORDS_AT_ONCE), len(words)).astype(np.int32)
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), words), f" {MARK} ").to_pylist()
+        made = self.tokenizer.encode_batch_fast([f"{text} {MARK}" for text in texts], add_special_tokens=False)
+        ids = np.concatenate([np.array(m.ids, np.uint32) for m in made])
+        marks = np.flatnonzero(ids == self.mark)
+        if len(marks) == len(words):
+            return np.diff(marks, prepend=-1) - 1, ids[ids != self.mark]
+        # Some word holds the mark itself.
+        made = [m.ids for m in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return np.array([len(m) for m in made]), np.fromiter(chain.from_iterable(made), np.uint32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each text, all ids in order)."""
-        lowered = pc.ascii_lower(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        if pc.any(pc.match_substring(texts, "<|")).as_py():
+            # Special tokens count in lower case only, so others are parted before the case is gone.
+            texts = pc.replace_substring_regex(texts, r"<\|([a-z]*[A-Z][A-Za-z]*)\|>", r"<| \1 |>")
         # The tokenizer parts letters from full stops and commas anyway; doing so here leaves fewer distinct words.
-        words = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, r"([a-z])([.,])", r"\1 \2"))
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2"))
         each = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        entry = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        entry = pc.fill_null(pc.index_in(coded.dictionary, self.words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
         unknown = np.flatnonzero(entry < 0)
         sizes, ids = self.sizes, self.ids
         if len(unknown):
-            new = [distinct[i] for i in unknown]
+            new = coded.dictionary.take(pa.array(unknown))
             entry[unknown] = np.arange(len(new)) + len(sizes)
             more_sizes, more_ids = self._encode(new)
             sizes, ids = np.concatenate([sizes, more_sizes]), np.concatenate([ids, more_ids])
-            if len(self.known) < REMEMBERED_WORDS:
-                self.known.update(zip(new, entry[unknown].tolist(), strict=True))
-                self.sizes, self.ids = sizes, ids
+            if len(self.words) < REMEMBERED_WORDS:
+                self.words, self.sizes, self.ids = pa.concat_arrays([self.words, new]), sizes, ids
         use = entry[coded.indices.to_numpy(zero_copy_only=False)]
-        counts = sizes[use]
-        ends = np.cumsum(counts)
-        lead = ends - counts - (np.cumsum(sizes) - sizes)[use]
-        out = ids[np.arange(ends[-1] if len(ends) else 0) - np.repeat(lead, counts)]
-        return np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(each)])]), out
+        first = np.cumsum(sizes) - sizes
+        ends = np.concatenate([[0], np.cumsum(sizes[use])])
+        out = np.empty(ends[-1], np.uint32)
+        for at in range(0, len(use), GATHERED_WORDS):
+            some = use[at:at + GATHERED_WORDS]
+            a, b = ends[at], ends[at + len(some)]
+            out[a:b] = ids[np.arange(a, b) + np.repeat(first[some] - ends[at:at + len(some)], sizes[some])]
+        return np.diff(ends[np.concatenate([[0], np.cumsum(each)])]), out
 
 
 @lru_cache(maxsize=2)
