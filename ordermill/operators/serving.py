@@ -7,24 +7,28 @@ one report key share a customer id and so a bucket.  An upsert:
 1. conforms the batch to the twelve columns and fails, before anything is
    written, if a value is wider than 256 bytes in UTF-8;
 2. writes the batch to a uniquely named stage;
-3. rebuilds the touched buckets (their stored rows minus rows whose key
-   equals a staged key, plus every staged row) and publishes them with one
-   dynamic partition overwrite, a single commit that replaces only those
+3. writes the touched buckets anew beside the table (their stored rows minus
+   rows whose key equals a staged key, plus every staged row);
+4. publishes them with a dynamic partition overwrite that replaces only those
    buckets (every touched bucket holds a staged row, so none goes stale);
-4. drops the stage.
+5. drops the stage and the rebuilt buckets.
 
-Only buckets holding staged keys are read and rewritten, so a load costs in
-proportion to the batch, not the table.  The stage is kept if publishing
-fails.  One writer at a time per table.
+A load that stops before step 4 has changed nothing.  One that stops within it
+leaves the complete rebuilt buckets, and the next load publishes them again
+before it begins, so no row is lost.  Only buckets holding staged keys are read
+and rewritten, so a load costs in proportion to the batch, not the table.  One
+writer at a time per table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import REPORT_KEY, SERVING_COLUMNS, SERVING_SCHEMA, SERVING_WIDTH_BYTES
-from ordermill.session import new_run_dir, path_exists, remove_own_dir
+from ordermill.session import hadoop_fs, new_run_dir, path_exists, remove_own_dir, rename
 
 DEFAULT_BUCKETS = 16
 
@@ -93,6 +97,25 @@ def _key_cond(target: DataFrame, stage: DataFrame, null_safe: bool) -> Column:
     return cond
 
 
+def _publish(spark: SparkSession, rebuilt: str, path: str) -> None:
+    """Replace the buckets that the folder `rebuilt` has rows of."""
+    (_stored(spark, rebuilt).hint("rebalance", "bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def finish_stopped_load(spark: SparkSession, path: str) -> None:
+    """Publish the buckets that an earlier load rebuilt completely but may not have published."""
+    fs, folder = hadoop_fs(spark, f"{path}-rebuilt")
+    if not fs.exists(folder):
+        return
+    for found in fs.listStatus(folder):
+        rebuilt = found.getPath().toString()
+        if not rebuilt.endswith("-published") and path_exists(spark, f"{rebuilt}/_SUCCESS"):
+            _publish(spark, rebuilt, path)
+            rename(spark, rebuilt, f"{rebuilt}-published")
+
+
 def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_safe: bool = False,
                          buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace the serving rows whose key is staged, then insert every staged row.
@@ -103,6 +126,7 @@ def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_
     """
     conformed = conform_serving_schema(batch)
     check_widths(conformed)
+    finish_stopped_load(spark, path)
     run = new_run_dir(spark, "serving-stage")
     stage_path = f"{run}/stage"
     conformed.withColumn("bucket", bucket_of(F.col("customer_id"), buckets)) \
@@ -118,11 +142,10 @@ def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_
             stage.select(*SERVING_COLUMNS, "bucket"))
     else:
         new_buckets = stage.select(*SERVING_COLUMNS, "bucket")
-    # One job rewrites exactly the touched buckets; the old files stay readable
-    # until the job commits, so task retries see the same input.
-    (new_buckets.hint("rebalance", "bucket")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    rebuilt = f"{path}-rebuilt/{uuid.uuid4().hex[:12]}"
+    new_buckets.write.parquet(rebuilt)
+    _publish(spark, rebuilt, path)
+    remove_own_dir(spark, rebuilt)
     remove_own_dir(spark, run)
 
 

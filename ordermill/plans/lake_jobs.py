@@ -19,7 +19,8 @@ from ordermill.operators.maintenance import compact_partition, partition_file_st
 from ordermill.plans import pipelines as pl
 from ordermill.schemas import LAKE_TABLES, SERVING_COLUMNS, lake_schema
 from ordermill.session import new_run_dir
-from ordermill.sources.tables import daily_batch, latest_folder_date, order_docs, serving_report
+from ordermill.sources.landed import stage_documents
+from ordermill.sources.tables import daily_batch, latest_folder_date, order_docs, read_table, serving_report
 
 
 def _setup(spark: SparkSession, tables_dir: str, name: str, run_date: str | None = None):
@@ -126,6 +127,25 @@ def replay_day_idempotent(spark: SparkSession, tables_dir: str, run_date: str |
 def merge_mode_daily_run(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """The serving table after a merge-mode run of one day on the lake earlier days left."""
     docs, d, run = _setup(spark, tables_dir, "merge-day", run_date)
+    return _merge_day(spark, tables_dir, docs, d, run)
+
+
+def json_folder_daily_run(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The serving table after a merge-mode run of one daily folder of raw JSON files.
+
+    Every file is parsed once, and all tables are made from the stored result.  Files that give no document are
+    listed with the reason in the run's `quarantine` folder.
+    """
+    run = new_run_dir(spark, "json-day")
+    folder = F.regexp_extract("file_key", r"^inbox/orders/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    files = read_table(spark, tables_dir, "landed_files").withColumn("folder_date", folder).where("folder_date != ''")
+    d = run_date or latest_folder_date(files)
+    docs, set_aside = stage_documents(files.where(F.col("folder_date") <= F.lit(d)), f"{run}/parsed")
+    set_aside.write.parquet(f"{run}/quarantine")
+    return _merge_day(spark, tables_dir, docs, d, run)
+
+
+def _merge_day(spark: SparkSession, tables_dir: str, docs: DataFrame, d: str | None, run: str) -> DataFrame:
     lake = f"{run}/lake"
     earlier = docs.where(F.col("folder_date") < F.lit(d))
     if not earlier.isEmpty():

@@ -92,6 +92,20 @@ def landed_document_rows(files: DataFrame) -> DataFrame:
     return docs.select(*keep, *[F.col("doc").getField(k).alias(k) for k in DOCUMENT_KEYS])
 
 
+def stage_documents(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(document rows, files set aside with the reason), from one parse of every file that is stored in `folder`."""
+    keep = [c for c in files.columns if c != "body"]
+    parsed = (with_document_texts(spread(files))
+              .select(*keep, F.when(F.col("_t") == "", "empty").otherwise("malformed").alias("reason"),
+                      F.posexplode_outer("texts").alias("doc_index", "text"))
+              .withColumn("doc", F.from_json("text", DOCUMENT_SCHEMA, _STRICT))
+              .select(*keep, "reason", "doc_index", *[F.col("doc").getField(k).alias(k) for k in DOCUMENT_KEYS]))
+    parsed.write.parquet(folder)
+    stored = files.sparkSession.read.schema(parsed.schema).parquet(folder)
+    return (stored.where("doc_index is not null").drop("reason", "doc_index"),
+            stored.where("doc_index is null").select("file_key", "bucket", "reason", "size_bytes"))
+
+
 def quarantined_files(files: DataFrame) -> DataFrame:
     """Files giving no document, with the reason: 'empty' for a blank body, else 'malformed'."""
     parsed = with_document_texts(spread(files))
