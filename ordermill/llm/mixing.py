@@ -32,7 +32,7 @@ TEMPERATURE = 0.7
 #: Sources with a schedule of their own; all smaller ones share one queue.
 MAX_SOURCES = 500
 #: Documents numbered together in one task.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 PHASES = "name string, phases array<struct<first: long, until: long, slot: long, period: long, places: array<int>>>"
 
