@@ -37,6 +37,12 @@ def _one_object(text: Column) -> Column:
             & (F.coalesce(F.size(parsed), F.lit(0)) == 1))
 
 
+def _document(text: str) -> Column:
+    """The parsed document; a bare number in a tag is quoted first, since parsing would change how it is written."""
+    quoted = F.regexp_replace(text, r'("[NS]"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    return F.from_json(quoted, DOCUMENT_SCHEMA, _STRICT)
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Parsing is CPU-bound: a table scanned as fewer partitions than the cluster
     has cores (one large row group) is spread over the cores first.  A large
@@ -82,7 +88,7 @@ def landed_documents(files: DataFrame) -> DataFrame:
             .select(*keep, F.posexplode_outer("texts").alias("doc_index", "text"))
             .where(F.col("text").isNotNull())
             .withColumn("doc_index", F.col("doc_index").cast("int"))
-            .withColumn("doc", F.from_json("text", DOCUMENT_SCHEMA, _STRICT)))
+            .withColumn("doc", _document("text")))
 
 
 def landed_document_rows(files: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def stage_documents(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     parsed = (with_document_texts(spread(files))
               .select(*keep, F.when(F.col("_t") == "", "empty").otherwise("malformed").alias("reason"),
                       F.posexplode_outer("texts").alias("doc_index", "text"))
-              .withColumn("doc", F.from_json("text", DOCUMENT_SCHEMA, _STRICT))
+              .withColumn("doc", _document("text"))
               .select(*keep, "reason", "doc_index", *[F.col("doc").getField(k).alias(k) for k in DOCUMENT_KEYS]))
     parsed.write.parquet(folder)
     stored = files.sparkSession.read.schema(parsed.schema).parquet(folder)
