@@ -4,8 +4,11 @@ Scripts, forms, navigation, adverts, comments and the like are left out by
 their tag, role or class.  For every other node of the page the number of
 characters per tag is computed, lowered where the characters belong to links.
 A node's score is the sum of its children's densities; the node with the
-highest score holds the article.  Within it, parts whose density is below the
-lowest one on the way up to the body, and that are mostly links, are dropped.
+highest score holds the article.  Other parts of the page that are at least as
+dense as the thinnest node on the way from there up to the body belong to it
+too.  `article` and `main` marks only correct the borders of what density has
+found: a marked part is taken as a whole, with its marked neighbours.  Parts
+that are thinner than that, and mostly links, are dropped.
 
 Defined results: null and empty pages have no text; broken markup is read as
 far as it makes sense, with paragraphs closed by the next block; repeated rows
@@ -17,7 +20,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -150,6 +153,31 @@ def _blocks(top: Node, least: float) -> list[str]:
     return [text for text in (SPACE.sub(" ", t).strip() for t in out) if text]
 
 
+def _up(node: Node | None) -> Iterator[Node]:
+    """The node and all that hold it."""
+    while node:
+        yield node
+        node = node.parent
+
+
+def _with_marks(best: Node, nodes: list[Node]) -> set[Node]:
+    """The densest node, or the marked parts that it stands for."""
+    marked = {n for n in nodes if n.tag in ("article", "main") and 2 * n.link_chars < n.chars}
+    around = [n for n in _up(best) if n in marked]
+    if around:
+        return {n for n in marked if n.parent is around[-1].parent}
+    below, within, covered = {best}, set(), set()
+    for node in nodes:
+        if node.parent in below:
+            below.add(node)
+            if node.parent in covered or node in marked:
+                covered.add(node)
+                if node.parent not in covered:
+                    within.add(node)
+    plain = sum(n.chars - n.link_chars for n in within)
+    return within if 2 * plain > best.chars - best.link_chars else {best}
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, a line for each block."""
     if not html:
@@ -159,16 +187,22 @@ def main_text(html: str | None) -> str:
     parser.close()
     nodes = [n for n in parser.nodes if not n.dropped]
     measure(parser.nodes)
-    marked = [n for n in nodes if n.tag in ("article", "main") and n.chars]
-    inside = marked and max(marked, key=lambda n: n.chars)
-    best = inside or max(nodes, key=lambda n: n.score)
+    best = max(nodes, key=lambda n: n.score)
     # A paragraph or an inline element is part of an article, never all of it.
     while best.parent and (best.tag not in BLOCKS or best.tag in CLOSED_BY_BLOCK):
         best = best.parent
-    least, node = best.density, best
-    while node:
-        least, node = min(least, node.density), node.parent
-    return "\n".join(_blocks(best, least))
+    least = min(n.density for n in _up(best))
+    chosen = _with_marks(best, nodes)
+    above = {n for c in chosen for n in _up(c)}
+    tops, inside = [], set()
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+        elif node in chosen or (node not in above and node.tag in BLOCKS and node.density >= least
+                                and 0 < node.chars >= 2 * node.link_chars):
+            inside.add(node)
+            tops.append(node)
+    return "\n".join(line for top in tops for line in _blocks(top, least))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", html: str = "html", keep: Sequence[str] = ()) -> DataFrame:

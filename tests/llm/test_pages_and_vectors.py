@@ -56,6 +56,18 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got[99].text == "" and all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_density_finds_every_part_of_an_article():
+    words = "many plain words of an article that goes on for a while, with commas and all."
+    parts = [f"{n} {words * 3}" for n in range(4)]
+    first, second = (f"<p>{parts[i]}</p><p>{parts[i + 1]}</p>" for i in (0, 2))
+    links = "<div>" + "<a href=/a>Some other page</a> " * 9 + "</div>"
+    for tag in ("article", "section", "div"):
+        assert main_text.main_text(f"<body>{links}<{tag}>{first}</{tag}><{tag}>{second}</{tag}></body>") == "\n".join(parts)
+    # A short marked part does not hide the long text beside it.
+    assert main_text.main_text(f"<body>{links}<article><p>Short.</p></article><div>{first}{second}</div></body>") == "\n".join(parts)
+    assert main_text.main_text(f"<body><div>(c) 2020</div>{links}<article><p>{parts[0]}</p></article></body>") == parts[0]
+
+
 @pytest.mark.parametrize("size", [8192, 16])
 def test_vector_links(spark, monkeypatch, size):
     monkeypatch.setattr(embeddings, "CELL_ROWS", size)
