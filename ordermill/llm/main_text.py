@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 
 from ordermill.llm.batches import map_texts
 
+#: Elements that stay whatever their class, id or style.
+WHOLE = frozenset(["html", "body", "article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article blockquote body center dd details dialog div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html "
@@ -37,31 +39,38 @@ DROPPED = frozenset(
 #: Elements that end when another block begins, and those that end when one of their own kind begins.
 CLOSED_BY_BLOCK, CLOSED_BY_SAME = frozenset(["p", "h1", "h2", "h3", "h4", "h5", "h6"]), frozenset("li dt dd tr td th option".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
-#: Words that name a part other than the article, as a whole part of a class or id.
-PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|respond|disqus|cookies?|consent|footer|gdpr|"
-    r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|"
-    r"subscribe|toolbar|widget)(?=$|[\s_-])", re.IGNORECASE)
+#: Words that name a part other than the article, as a whole class or id, or between hyphens in one.
+WORDS = (r"(?:ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|cookies?|consent|footer|gdpr|header|masthead|menu|modal|nav|navbar|"
+         r"navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)")
+PARTS = re.compile(rf"(?:^|\s){WORDS}(?=$|\s)", re.IGNORECASE)
+JOINED = re.compile(rf"(?:^|[\s_-]){WORDS}(?=$|[\s_-])", re.IGNORECASE)
+#: Names of readers' comments, which can be longer than the article; `has-comments` or `comments-open` name something else.
+COMMENTS = re.compile(
+    r"(?:^|\s|(?<!\bhas)(?<!\bno)(?<!\bwith)[_-])(?:comments?|respond|disqus)(?=$|[\s_]|-(?!open|closed|enabled|disabled))", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "parts", "chars", "tags", "link_chars", "link_tags", "density", "score")
+    __slots__ = ("tag", "parent", "dropped", "named", "parts", "own", "chars", "tags", "link_chars", "link_tags", "density", "score")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, named: re.Pattern | None = None):
+        self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.own = -1
         self.density = self.score = 0.0
 
 
 def _is_extra(tag: str, attributes: dict[str, str | None]) -> bool:
     if tag in DROPPED or "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in ROLES:
         return True
-    if tag in ("html", "body", "article", "main"):
-        return False
-    return bool(PARTS.search(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")) or bool(
-        re.search(r"display\s*:\s*none", attributes.get("style") or "", re.IGNORECASE))
+    return tag not in WHOLE and bool(re.search(r"display\s*:\s*none", attributes.get("style") or "", re.IGNORECASE))
+
+
+def _named(attributes: dict[str, str | None]) -> re.Pattern | None:
+    """Which of the patterns the class or id fits."""
+    name = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    return next((p for p in (COMMENTS, PARTS, JOINED) if p.search(name)), None) if name != " " else None
 
 
 class PageParser(HTMLParser):
@@ -89,7 +98,8 @@ class PageParser(HTMLParser):
         if tag in CLOSED_BY_SAME:
             same = {"dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}.get(tag, {tag})
             self._close(frozenset(same), frozenset(["ul", "ol", "dl", "table", "select"]))
-        node = Node(tag, self.now, self.now.dropped or _is_extra(tag, dict(attributes)))
+        found = dict(attributes)
+        node = Node(tag, self.now, self.now.dropped or _is_extra(tag, found), _named(found))
         self.now.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -109,16 +119,53 @@ class PageParser(HTMLParser):
         self.now.parts.append(data)
 
 
-def measure(nodes: list[Node]) -> None:
-    """Count characters and tags from the leaves up, then rate every node; `nodes` is in document order."""
+def count(nodes: list[Node]) -> None:
+    """Count characters and tags from the leaves up; `nodes` is in document order."""
     for node in reversed(nodes):
         if not node.dropped:
-            own = sum(len(SPACE.sub(" ", p).strip()) for p in node.parts if isinstance(p, str))
+            if node.own < 0:
+                node.own = sum(len(SPACE.sub(" ", p).strip()) for p in node.parts if isinstance(p, str))
             inside = [p for p in node.parts if isinstance(p, Node) and not p.dropped]
-            node.chars = own + sum(p.chars for p in inside)
+            node.chars = node.own + sum(p.chars for p in inside)
             node.tags = sum(p.tags + 1 for p in inside)
             node.link_chars = node.chars if node.tag == "a" else sum(p.link_chars for p in inside)
             node.link_tags = sum(p.link_tags + (p.tag == "a") for p in inside)
+
+
+def drop_named(nodes: list[Node]) -> None:
+    """Drop the parts whose class or id names them, first comments, then the others.
+
+    A name can also describe what lies around the article, such as a page with a sidebar.  So a part stays if it holds
+    an article or main element, or most of the text outside links.  Comments stay only if there is no other text, and
+    parts with a plain name such as `ad` only if no article or main element lies outside all named parts.
+    """
+    count(nodes)
+    holders, free, outside = set(), {None}, False
+    for node in nodes:
+        if node.parent in free and (not node.named or node.tag in WHOLE):
+            free.add(node)
+        if node.tag in ("article", "main") and not node.dropped and node.chars and node.named is not COMMENTS:
+            outside = outside or node in free
+            while node and node not in holders:
+                holders.add(node)
+                node = node.parent
+    for names in (COMMENTS, PARTS, JOINED):
+        plain, changed = nodes[0].chars - nodes[0].link_chars, False
+        for node in nodes:
+            if node.dropped:
+                continue
+            if node.parent and node.parent.dropped:
+                node.dropped = True
+            elif node.named is names and node.tag not in WHOLE and node not in holders:
+                own = node.chars - node.link_chars
+                if not own or (own < plain if names is COMMENTS else 2 * own < plain or (names is PARTS and outside)):
+                    node.dropped = changed = True
+        if changed:
+            count(nodes)
+
+
+def measure(nodes: list[Node]) -> None:
+    """Rate every node by its counts."""
     body = nodes[0]
     share = body.link_chars / max(body.chars, 1)
     for node in reversed(nodes):
@@ -185,8 +232,9 @@ def main_text(html: str | None) -> str:
     parser = PageParser()
     parser.feed(html)
     parser.close()
+    drop_named(parser.nodes)
     nodes = [n for n in parser.nodes if not n.dropped]
-    measure(parser.nodes)
+    measure(nodes)
     best = max(nodes, key=lambda n: n.score)
     # A paragraph or an inline element is part of an article, never all of it.
     while best.parent and (best.tag not in BLOCKS or best.tag in CLOSED_BY_BLOCK):

@@ -68,6 +68,16 @@ def test_density_finds_every_part_of_an_article():
     assert main_text.main_text(f"<body><div>(c) 2020</div>{links}<article><p>{parts[0]}</p></article></body>") == parts[0]
 
 
+def test_names_of_page_wrappers_do_not_drop_the_article():
+    words = "many plain words of an article that goes on for a while, with commas and all."
+    text = f"<p>{words * 2}</p><p>{words}</p>"
+    side = "<div class=sidebar><p>Read this too.</p></div><div class=comment-list><article class=comment><p>I say so.</p></article></div>"
+    for name in ("class='content has-sidebar'", "id=page class=header-fixed", "class='no-comments share-on'", "class=nav", "class=comments-open"):
+        for tag in ("article", "main", "div"):
+            page = f"<body><div {name}><{tag}>{text}</{tag}>{side}</div></body>"
+            assert main_text.main_text(page) == f"{words * 2}\n{words}", page
+
+
 @pytest.mark.parametrize("size", [8192, 16])
 def test_vector_links(spark, monkeypatch, size):
     monkeypatch.setattr(embeddings, "CELL_ROWS", size)
