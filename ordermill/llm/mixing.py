@@ -1,15 +1,17 @@
 """Put the documents of several sources into one stream that keeps to target weights.
 
-The text of each source is cut into blocks of equal size.  Block k of a source
-with weight w is released at slot k / w and due by slot (k + 1) / w; every slot
-goes to the released block that is due first.  So at any point of the stream a
-source is less than one block away from its share.
-
-Weights are rounded to whole slots of a period, whose schedule then repeats:
-only one period is worked out here, from the sources' sizes, and the place of a
-block follows by arithmetic on the executors.  When a source runs out, the
-others go on with their weights scaled up, so every document is in the stream
-exactly once.
+The text of each source is cut into blocks of equal size.  In the ideal stream
+every source with weight w has had w * v blocks at time v, or all it has; when
+a source runs out, the others go on with their weights scaled up, so every
+document is in the stream exactly once.
+
+The real stream gives whole blocks to sources.  The sources are the leaves of a
+binary tree whose branches weigh about the same.  Of the first m blocks of a
+branch, its first half gets its ideal part rounded to a whole number, and its
+second half the rest.  The rounding always starts from the exact weights, so
+it doesn't add up along the stream: at any point a source is about one block
+away from its share at most.  The place of any block follows by arithmetic on
+the executors, from the sizes of the sources alone.
 
 Defined results: rows without a source form a source of their own; null and
 empty texts take one character of room; repeated rows each get a place; an
@@ -19,108 +21,127 @@ whatever their names.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 65_536
 #: Without given weights, a source's weight is its size to this power, which favours small sources.
 TEMPERATURE = 0.7
-#: Sources with a schedule of their own; all smaller ones share one queue.
-MAX_SOURCES = 500
 #: Documents numbered together in one task.
 BUCKET_ROWS = 10_000
 
-PHASES = "name string, phases array<struct<first: long, until: long, slot: long, period: long, places: array<int>>>"
-
 
-def period_schedule(shares: list[int]) -> list[int]:
-    """Which source each slot of a period goes to, by earliest deadline among released blocks.
-
-    Source i has shares[i] blocks in the period, and the shares add up to its length.
-    """
-    period = sum(shares)
-    coming = [(0, i, 0) for i in range(len(shares)) if shares[i]]
-    heapq.heapify(coming)
-    due: list[tuple[int, int, int]] = []
-    slots = []
-    for slot in range(period):
-        while coming and coming[0][0] <= slot:
-            _, i, k = heapq.heappop(coming)
-            heapq.heappush(due, (-(-(k + 1) * period // shares[i]), i, k))
-        _, i, k = heapq.heappop(due)
-        slots.append(i)
-        if k + 1 < shares[i]:
-            heapq.heappush(coming, ((k + 1) * period // shares[i], i, k + 1))
-    return slots
-
-
-def whole_shares(weights: np.ndarray, period: int) -> np.ndarray:
-    """Slots of a period for each weight, at least one, adding up to the period exactly."""
-    exact = weights / weights.sum() * (period - len(weights))
-    shares = np.floor(exact).astype(np.int64)
-    shares[np.argsort(shares - exact, kind="stable")[:period - len(weights) - shares.sum()]] += 1
-    return shares + 1
-
-
-def phases(blocks: list[int], weights: list[float]) -> list[list[tuple[int, int, int, int, list[int]]]]:
-    """For each source its phases: first block, block after the last, first slot, period, and its slots in a period."""
-    out: list[list] = [[] for _ in blocks]
-    left, done, base = np.array(blocks, np.int64), np.zeros(len(blocks), np.int64), 0
-    while (alive := np.flatnonzero(left > 0)).size:
-        period = max(1024, 8 * len(alive)) if len(alive) > 1 else 1
-        shares = whole_shares(np.array(weights, float)[alive], period)
-        slots = np.array(period_schedule(shares.tolist()))
-        places = [np.flatnonzero(slots == j) for j in range(len(alive))]
-        rounds, rest = np.divmod(left[alive] - 1, shares)
-        end = int(min(r * period + p[k] + 1 for r, k, p in zip(rounds, rest, places, strict=True)))
-        for j, i in enumerate(alive):
-            used = end // period * int(shares[j]) + int(np.searchsorted(places[j], end % period))
-            if used:
-                out[i].append((int(done[i]), int(done[i]) + used, base, period, places[j].tolist()))
-            done[i] += used
-            left[i] -= used
-        base += end
-    return out
+class Schedule:
+    """The slot of every block in the stream, for sources given by their numbers of blocks and their weights."""
+
+    def __init__(self, blocks: Sequence[int], weights: Sequence[float]):
+        self.blocks, self.weights = np.array(blocks, np.int64), np.array(weights, float)
+        order = np.argsort(-self.weights, kind="stable")
+        self.rank = np.argsort(order)
+        self.blocks, self.weights = self.blocks[order], self.weights[order]
+        self.ends = self.blocks / self.weights
+        self.sums = np.concatenate([[0.0], np.cumsum(self.weights)])
+        #: For the sources from a to b: where the second half begins, and the ideal blocks of all and of each half at
+        #: the times when a source runs out.
+        self.branches: dict[tuple[int, int], tuple[int, np.ndarray, np.ndarray, np.ndarray]] = {}
+        waiting = [(0, len(order))]
+        while waiting:
+            a, b = waiting.pop()
+            if b - a > 1:
+                half = (self.sums[a] + self.sums[b]) / 2
+                middle = int(np.searchsorted(self.sums, half))
+                middle -= middle > a + 1 and half - self.sums[middle - 1] < self.sums[middle] - half
+                middle = min(max(middle, a + 1), b - 1)
+                times = np.unique(self.ends[a:b])
+                first, second = self._ideal(a, middle, times), self._ideal(middle, b, times)
+                self.branches[a, b] = middle, first + second, first, second
+                waiting += [(a, middle), (middle, b)]
+
+    def _ideal(self, a: int, b: int, times: np.ndarray) -> np.ndarray:
+        """Blocks that the sources from a to b have had in the ideal stream at 0 and at the given times."""
+        order = np.argsort(self.ends[a:b])
+        over = np.searchsorted(self.ends[a:b][order], times, side="right")
+        done = np.concatenate([[0], np.cumsum(self.blocks[a:b][order])])[over]
+        # From the end, so that nothing is left of the weights once all sources have run out.
+        alive = np.concatenate([np.cumsum(self.weights[a:b][order][::-1])[::-1], [0.0]])[over]
+        return np.concatenate([[0.0], done + alive * times])
+
+    def slots(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """The slot of each given block of the given source."""
+        return self._slots(0, len(self.rank), self.rank[source], block.astype(np.int64))
+
+    def _slots(self, a: int, b: int, source: np.ndarray, block: np.ndarray) -> np.ndarray:
+        if b - a < 2 or not len(source):
+            return block
+        middle, both, first, second = self.branches[a, b]
+        out, is_first = np.empty_like(block), source < middle
+        total = int(both[-1])
+        for mine, ideal, low, high in ((is_first, first, a, middle), (~is_first, second, middle, b)):
+            wanted = self._slots(low, high, source[mine], block[mine]) + 1
+
+            def had(n, ideal=ideal):
+                of_first = np.floor(np.interp(n, both, first) + 0.5).astype(np.int64)
+                return of_first if ideal is first else n - of_first
+
+            # The first n at which this half has had the block, searched near its ideal place.
+            near = np.interp(wanted - 0.5, ideal, both).astype(np.int64)
+            before, by = np.maximum(near - 2, 0), np.minimum(near + 2, total)
+            before, by = np.where(had(before) < wanted, before, 0), np.where(had(by) >= wanted, by, total)
+            while (by - before > 1).any():
+                between = (before + by) // 2
+                enough = had(between) >= wanted
+                before, by = np.where(enough, before, between), np.where(enough, between, by)
+            out[mine] = by - 1
+        return out
+
+
+def target_weights(sizes: Mapping[str | None, int], weights: Mapping[str | None, float] | None) -> list[float]:
+    """The weight of each source; those without a given one share a thousandth of the least."""
+    if not weights:
+        return [size ** TEMPERATURE for size in sizes.values()]
+    given = [max(float(weights.get(name, 0)), 0.0) for name in sizes]
+    least = min((w for w in given if w > 0), default=1.0) / 1000 / max(given.count(0.0), 1)
+    return [w or least for w in given]
 
 
 def _placed(rows: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
-    """`rows` has source, size and tie, a stable value that orders a source's rows; adds queue, block, slot and at."""
-    spark = rows.sparkSession
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    total = sizes.agg(F.sum("size"), F.sum("n")).first()
-    own = sizes.orderBy(F.desc("size"), "source").limit(MAX_SOURCES).collect()
-    queues = [(r.source, r.size) for r in own]
-    shared = (total[0] or 0) - sum(size for _, size in queues)
-    names = [None if name is None else f"={name}" for name, _ in queues]
-    wanted = [float(weights.get(name, 0)) if weights else size ** TEMPERATURE for name, size in queues]
-    if shared:
-        names, wanted = [*names, "others"], [*wanted, shared ** TEMPERATURE if not weights else 0.0]
-    blocks = [-(-size // BLOCK_CHARS) for size in [*(s for _, s in queues), *([shared] if shared else [])]]
-    least = min((w for w in wanted if w > 0), default=1.0) / 1000
-    plan = phases(blocks, [max(w, least) for w in wanted])
-    # At most MAX_SOURCES + 1 rows, each with its slots of a few periods.
-    schedule = F.broadcast(spark.createDataFrame([(n if n is not None else "none", p) for n, p in zip(names, plan, strict=True)], PHASES))
-    known = F.broadcast(spark.createDataFrame([(n[1:],) for n in names if n and n != "others"], "source string")
-                        .select("source", F.concat(F.lit("="), "source").alias("queue")))
-    buckets = (total[1] or 0) // BUCKET_ROWS + 1
-    dealt = (rows.join(known, "source", "left")
-             .withColumn("queue", F.when(F.col("source").isNull(), "none").otherwise(F.coalesce("queue", F.lit("others"))))
+    """`rows` has source, size and tie, a stable value that orders a source's rows; adds block, slot and at."""
+    found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    found.sort(key=lambda r: (r.source is not None, r.source or ""))
+    sizes = {r.source: r.size for r in found}
+    number = {name: i for i, name in enumerate(sizes)}
+    plan = rows.sparkSession.sparkContext.broadcast(
+        (number, Schedule([-(-size // BLOCK_CHARS) for size in sizes.values()], target_weights(sizes, weights))))
+
+    def with_slots(batches):
+        number, schedule = plan.value
+        for batch in batches:
+            start, size = (batch.column(c).to_numpy() for c in ("before", "sum"))
+            first = start // BLOCK_CHARS
+            counts = (start + size - 1) // BLOCK_CHARS - first + 1
+            ends = np.cumsum(counts)
+            source = np.repeat([number[name] for name in batch.column("source").to_pylist()], counts)
+            block = np.arange(counts.sum()) + np.repeat(first - ends + counts, counts)
+            slots = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), schedule.slots(source, block))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("queue", "bucket", "before")), slots],
+                                             names=["queue", "bucket", "before", "slots"])
+
+    buckets = sum(r.n for r in found) // BUCKET_ROWS + 1
+    dealt = (rows.withColumn("queue", F.coalesce(F.concat(F.lit("="), "source"), F.lit("none")))
              .withColumn("bucket", F.pmod("tie", F.lit(buckets))))
-    sums = dealt.groupBy("queue", "bucket").agg(F.sum("size").alias("sum"))
-    before = sums.select("queue", "bucket", (F.sum("sum").over(Window.partitionBy("queue").orderBy("bucket")) - F.col("sum")).alias("before"))
+    sums = dealt.groupBy("queue", "bucket").agg(F.sum("size").alias("sum"), F.first("source").alias("source"))
+    before = (sums.withColumn("before", F.sum("sum").over(Window.partitionBy("queue").orderBy("bucket")) - F.col("sum"))
+              .select("queue", "bucket", "before", "sum", "source")
+              .mapInArrow(with_slots, "queue string, bucket long, before long, slots array<long>"))
     running = F.sum("size").over(Window.partitionBy("queue", "bucket").orderBy("tie", "size").rowsBetween(Window.unboundedPreceding, -1))
-    numbered = (dealt.withColumn("running", F.coalesce(running, F.lit(0))).join(before, ["queue", "bucket"])
-                .withColumn("start", F.col("before") + F.col("running"))
-                .withColumn("block", F.expr(f"start div {BLOCK_CHARS}")).withColumn("at", F.col("start") % BLOCK_CHARS))
-    return (numbered.join(schedule, F.col("queue") == F.col("name"))
-            .withColumn("phase", F.expr("filter(phases, p -> block >= p.first and block < p.until)[0]"))
-            .withColumn("turn", F.expr("block - phase.first"))
-            .withColumn("slot", F.expr("phase.slot + turn div size(phase.places) * phase.period "
-                                       "+ phase.places[int(turn % size(phase.places))]")))
+    return (dealt.withColumn("running", F.coalesce(running, F.lit(0))).join(before, ["queue", "bucket"])
+            .withColumn("start", F.col("before") + F.col("running"))
+            .withColumn("block", F.expr(f"start div {BLOCK_CHARS}")).withColumn("at", F.col("start") % BLOCK_CHARS)
+            .withColumn("slot", F.expr(f"slots[int(block - before div {BLOCK_CHARS})]")))
 
 
 def _rows(docs: DataFrame, key: str, text: str, source: str, *more) -> DataFrame:
