@@ -1,12 +1,14 @@
 """Find credentials in texts: three fixed patterns, and strings that look random.
 
 Assignments to a name such as `password`, access keys and long hexadecimal
-strings are found by pattern.  Beside them, every unbroken string of 20 or
-more key characters is read through a sliding window: the window's Shannon
+strings are found by pattern.  Beside them, every value of 20 or more key
+characters is read through a sliding window, and so is every part of it that
+long between signs, each by the rules of its own characters: a key is found
+alike alone and behind a name.  The window's Shannon
 entropy is kept up to date by adding the character that enters and removing
 the one that leaves, and stretches whose entropy reaches the threshold of
-their character class are reported, unless an allow-list pattern covers the
-whole string or a fixed pattern has reported it already.
+their character class are reported, unless an allow-list pattern covers the whole
+string, it consists of words, or a fixed pattern has reported it already.
 
 Positions are code points, the end exclusive.  Defined results: a null or
 empty text has no spans; repeated rows and rows with null ids are each
@@ -38,8 +40,15 @@ WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 #: Least entropy of a window, in bits, by the narrowest class that holds the string's characters.
 MIN_BITS = {"hex": 3.0, "alphanumeric": 3.6, "base64": 3.8}
-#: Strings that look random but are public by nature: UUIDs, and words joined by signs.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z]*([-_/+=][A-Za-z]*)*[0-9]{0,4}")
+#: A value ends at an equals sign, unless that pads its end.
+VALUE = re.compile(r"[A-Za-z0-9+/_-]{%d,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?" % WINDOW)
+PART = re.compile(r"[A-Za-z0-9]{%d,}" % WINDOW)
+#: Strings that look random but are public by nature: UUIDs.
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",)
+#: Letters and signs with a short number at the end, the pieces of such a string, and those pieces that can be words.
+LETTERS = re.compile(r"[A-Za-z+/_=-]*[0-9]{0,4}")
+PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+WORD = re.compile(r"(?=.*[aeiouy])(?!.*[^aeiouy]{5}).{3,}|.{10,}", re.IGNORECASE)
 REPLACEMENT = "[secret removed]"
 
 #: Any text with a span matches this; the others need no closer look.
@@ -79,6 +88,34 @@ def random_stretches(s: str, min_bits: float) -> list[tuple[int, int]]:
     return found
 
 
+def is_words(s: str) -> bool:
+    """Whether a string of letters and signs looks like words: most letters are in pieces that can be words, and few are capitals."""
+    if not LETTERS.fullmatch(s):
+        return False
+    pieces = PIECE.findall(s)
+    letters, capitals = sum(map(len, pieces)), sum("A" <= c <= "Z" for c in s)
+    return (capitals == letters or 5 * capitals <= 2 * letters) and 2 * sum(len(p) for p in pieces if WORD.fullmatch(p)) >= letters
+
+
+def random_parts(s: str, allowed: re.Pattern) -> list[tuple[int, int]]:
+    """The joined stretches of an unbroken string that look random in a value or in a part of one."""
+    found = []
+    for value in VALUE.finditer(s):
+        if allowed.fullmatch(value[0]):
+            continue
+        for start, part in {(value.start(), value[0]), *((value.start() + m.start(), m[0]) for m in PART.finditer(value[0]))}:
+            kind = char_class(part)
+            if kind and not allowed.fullmatch(part) and not is_words(part):
+                found += [(start + a, start + b) for a, b in random_stretches(part, MIN_BITS[kind])]
+    joined: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if joined and a <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(b, joined[-1][1])
+        else:
+            joined.append((a, b))
+    return joined
+
+
 def find_spans(text: str, allowed: re.Pattern) -> list[Span]:
     """(start, end, kind) of all spans by start, then kind."""
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
@@ -86,9 +123,8 @@ def find_spans(text: str, allowed: re.Pattern) -> list[Span]:
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     known = list(spans)
     for m in CANDIDATE.finditer(text):
-        kind = char_class(m[0])
-        if kind and not allowed.fullmatch(m[0]):
-            for a, b in random_stretches(m[0], MIN_BITS[kind]):
+        if not allowed.fullmatch(m[0]):
+            for a, b in random_parts(m[0], allowed):
                 a, b = a + m.start(), b + m.start()
                 if all(b <= start or a >= end for start, end, _ in known):
                     spans.append((a, b, "entropy"))
