@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import (
-    embeddings, language, main_text, mixing, near_duplicates, packing, quality, secrets, toxicity, url_rules,
+    best_fit, embeddings, infilling, language, lexical_search, main_text, mixing, near_duplicates, packing, quality, secrets,
+    toxicity, url_rules,
 )
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -93,3 +94,21 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = table(spark, tables_dir, "labels").where(~held_out)
     model = toxicity.learn_toxicity(docs.where(~held_out), labels, _languages(docs, held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def infilling_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with checksums of its sample and of the text restored from it."""
+    samples = infilling.fill_in_middle(table(spark, tables_dir, "documents")).withColumn("output_sha256", F.sha2("output", 256))
+    keep = ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256"]
+    return infilling.restore(samples, keep).select(*keep, F.sha2("text", 256).alias("restored_sha256"))
+
+
+def best_fit_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in as few training sequences as possible, with a checksum of each piece's token ids."""
+    pieces = best_fit.pack_whole(table(spark, tables_dir, "documents"), tokenizer_path())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
