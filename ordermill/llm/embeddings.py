@@ -4,11 +4,12 @@ On unit vectors the cosine is a distance, so this is a range join in a metric
 space.  A few vectors serve as pivots, and every vector belongs to the cell of
 its nearest pivot.  A vector is also copied to another cell if the cell's border
 is within reach, since only then can a partner lie there.  Each cell is joined
-on its own, in blocks of bounded size, by matrix products.
+on its own, in blocks of bounded size, by matrix products.  Cells and their
+number both grow with the square root of the number of vectors.
 
 How much the cells save depends on the data: vectors in clear clusters are
 hardly copied, while vectors spread evenly over many dimensions are near every
-border, and the join then compares all blocks with each other.  Equal vectors
+border, and the join then compares nearly all pairs, each in one cell.  Equal vectors
 are joined once and counted, so a vector with very many copies costs no more.
 
 Defined results: vectors that are null, all zeros or hold a null or non-finite
@@ -31,7 +32,8 @@ from ordermill.operators.components import connected_components
 from ordermill.session import new_run_dir
 
 MIN_COSINE = 0.9
-CELL_ROWS, MAX_PIVOTS = 65_536, 512
+#: A cell holds this many times as many vectors as there are cells, on average.
+ROWS_PER_CELL = 256
 BLOCK_ROWS, TILE_ROWS = 16_384, 256
 #: Single precision is off by less than this; closer calls are made in double precision.
 DOUBT = 1e-4
@@ -57,19 +59,20 @@ def cells_of(units: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.nd
 
 
 def link_counts(units: np.ndarray, own: np.ndarray, side: np.ndarray, copies: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted number of links and a row of the same component for each row.
+    """Weighted number of links and a row of the same component for each row; the cell's own rows come first.
 
     Pairs count if one of them is the cell's own and, where there are two sides, if they are on different ones.
     """
     single = units.astype(np.float32)
     links, parent = np.zeros(len(units), np.int64), np.arange(len(units))
     both = side.any() and not side.all()
-    for at in range(0, len(units), TILE_ROWS):
-        cosine = single[at:at + TILE_ROWS] @ single[at:].T
+    mine = int(own.sum())
+    for at in range(0, mine, TILE_ROWS):
+        cosine = single[at:min(at + TILE_ROWS, mine)] @ single[at:].T
         i, j = np.nonzero(cosine >= least - DOUBT)
         close = np.abs(cosine[i, j] - least) < DOUBT
         i, j = i + at, j + at
-        counts = (i < j) & (own[i] | own[j]) & ((side[i] != side[j]) | (not both))
+        counts = (i < j) & ((side[i] != side[j]) | (not both))
         check = np.flatnonzero(close & counts)
         counts[check] = np.einsum("nd,nd->n", units[i[check]], units[j[check]]) >= least
         i, j = i[counts], j[counts]
@@ -96,7 +99,7 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     stored = spark.read.schema(classes.schema).parquet(path)
     id_type = vectors.schema[key].dataType.simpleString()
 
-    wanted = min(MAX_PIVOTS, stored.count() // CELL_ROWS + 1)
+    wanted = math.isqrt(stored.count() // ROWS_PER_CELL) + 1
     drawn = [r.vector for r in stored.orderBy(F.xxhash64("first")).limit(wanted).select("vector").collect()]
     pivots = _unit(pa.array([v for v in drawn if len(v) == len(drawn[0])])) if drawn else np.zeros((0, 0))
     reach = math.sqrt(max(0.0, 2 - 2 * min_cosine))
@@ -117,7 +120,7 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         for group, table in whole_groups(batches, 3):
             edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
             for a, b in zip(edges[:-1], edges[1:], strict=True):
-                part = table.slice(a, b - a)
+                part = table.slice(a, b - a).sort_by([("own", "descending")])
                 links, root = link_counts(_unit(part["vector"]), *(part[c].to_numpy() for c in ("own", "side", "copies")), min_cosine)
                 some = np.flatnonzero(links)
                 ids = part["id"].combine_chunks()

@@ -1,7 +1,7 @@
 """Tell the language of a text by which language's sample text helps most to compress it.
 
 A few dozen kilobytes of labelled text for each language serve as a raw
-zstandard dictionary.  Lines that another language explains better, such as
+zstandard dictionary: lines from all over the sampled documents.  Lines that another language explains better, such as
 quotations, are left out of it.  A whole text is compressed with each
 dictionary, by its letters only and a piece at a time; the smallest sum names
 the language.  The score is the share of the best
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from ordermill.llm.batches import map_texts
 
 UNKNOWN = "und"
-#: A dictionary holds the beginnings of so many documents, so many characters of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 96, 1200
-DICTIONARY_BYTES = 40_000
+#: A dictionary draws on so many documents, and takes lines of about so many characters together from each.
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 96, 600
+LINE_CHARS = 200
 LEVEL = 3
 PIECE_BYTES = 2000
 BYTES_PER_E = 4.0
@@ -79,18 +79,25 @@ def dictionaries(samples: dict[str, list[str]]) -> dict[str, bytes]:
             lines = [line for text in texts[1 - half::2] for line in text.split("\n")]
             kept[name] += [line for line, best in zip(lines, judge(pa.array(lines, pa.string()))[0], strict=True) if best == name]
     texts = letters(pa.array(["\n".join(kept[name] or samples[name]) for name in samples], pa.string()))
-    return {name: text.as_py().encode()[:DICTIONARY_BYTES] for name, text in zip(samples, texts, strict=True)}
+    return {name: text.as_py().encode() for name, text in zip(samples, texts, strict=True)}
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, bytes]:
-    """A dictionary for each language of `labelled`, from its SAMPLE_DOCUMENTS documents with the lowest key hash."""
+    """A dictionary for each language of `labelled`, from its SAMPLE_DOCUMENTS documents with the lowest key hash.
+
+    Of each document's whole text, the lines with the lowest hash are taken.
+    """
     rows = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
         F.col(lang).cast("string").alias("lang"), F.xxhash64(key).alias("hash"), F.col(key).alias("id"))
     order = Window.partitionBy("lang").orderBy("hash", "id")
     # At most SAMPLE_DOCUMENTS rows for each language.
     chosen = F.broadcast(rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCUMENTS).drop("n"))
-    texts = (labelled.select(F.col(key).alias("id"), F.substring(text, 1, SAMPLE_CHARS).alias("text"))
-             .join(chosen, "id").select("lang", "hash", "text").collect())
+    lines = (labelled.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")).join(chosen, "id")
+             .select("lang", "hash", F.explode(F.regexp_extract_all("text", F.lit(f"[^\\n]{{1,{LINE_CHARS}}}"), F.lit(0))).alias("line"))
+             .distinct())
+    before = F.sum(F.length("line")).over(Window.partitionBy("lang", "hash").orderBy(F.xxhash64("line"), "line")) - F.length("line")
+    texts = (lines.withColumn("before", before).where(F.col("before") < SAMPLE_CHARS).groupBy("lang", "hash")
+             .agg(F.array_join(F.array_sort(F.collect_list("line")), "\n").alias("text")).collect())
     found: dict[str, list[str]] = {}
     for row in sorted((r for r in texts if r.text), key=lambda r: (r.lang, r.hash, r.text)):
         found.setdefault(row.lang, []).append(row.text)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -34,8 +34,10 @@ BLOCKS = frozenset(
     "address article blockquote body center dd details dialog div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html "
     "li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 DROPPED = frozenset(
-    "aside button canvas dialog footer form head header iframe input label menu nav noscript object option script select style "
+    "aside button canvas dialog footer head header iframe input label menu nav noscript object option script select style "
     "svg template textarea title video audio".split())
+#: All that a head can hold; it ends when anything else begins.
+IN_HEAD = frozenset("head title base basefont bgsound link meta noscript script style template".split())
 #: Elements that end when another block begins, and those that end when one of their own kind begins.
 CLOSED_BY_BLOCK, CLOSED_BY_SAME = frozenset(["p", "h1", "h2", "h3", "h4", "h5", "h6"]), frozenset("li dt dd tr td th option".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
@@ -67,10 +69,11 @@ def _is_extra(tag: str, attributes: dict[str, str | None]) -> bool:
     return tag not in WHOLE and bool(re.search(r"display\s*:\s*none", attributes.get("style") or "", re.IGNORECASE))
 
 
-def _named(attributes: dict[str, str | None]) -> re.Pattern | None:
-    """Which of the patterns the class or id fits."""
+def _named(tag: str, attributes: dict[str, str | None]) -> re.Pattern | None:
+    """Which of the patterns the class or id fits; a form, which can hold the whole page, counts as a named part."""
     name = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    return next((p for p in (COMMENTS, PARTS, JOINED) if p.search(name)), None) if name != " " else None
+    found = next((p for p in (COMMENTS, PARTS, JOINED) if p.search(name)), None) if name != " " else None
+    return PARTS if tag == "form" and found is not COMMENTS else found
 
 
 class PageParser(HTMLParser):
@@ -80,40 +83,52 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.now = Node("html", None)
         self.nodes = [self.root]
+        self.open = [self.root]
+        #: Where the open elements of each tag lie in `open`.
+        self.depths: dict[str, list[int]] = {}
 
-    def _close(self, tags: frozenset[str], within: frozenset[str]) -> None:
-        node = self.now
-        while node.parent and node.tag not in within:
-            if node.tag in tags:
-                self.now = node.parent
-                return
-            node = node.parent
+    def _depth(self, tags: Iterable[str]) -> int:
+        """Of the innermost open element with one of the tags, 0 if there is none."""
+        return max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
+
+    def _end(self, depth: int) -> None:
+        """Close the element at that depth and all within it."""
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
+        self.now = self.open[-1]
+
+    def _close(self, tags: Iterable[str], within: Iterable[str]) -> None:
+        depth = self._depth(tags)
+        if depth > self._depth(within):
+            self._end(depth)
 
     def handle_starttag(self, tag, attributes):
+        if tag not in IN_HEAD and self.depths.get("head"):
+            self._end(self.depths["head"][0])
         if tag == "br" or tag == "wbr":
             self.now.parts.append(" " if tag == "br" else "")
             return
-        if tag in BLOCKS or tag in DROPPED:
-            self._close(CLOSED_BY_BLOCK, frozenset(["td", "th", "table", "button", "article", "main", "section"]))
+        if tag in BLOCKS or tag in DROPPED or tag == "form":
+            self._close(CLOSED_BY_BLOCK, ("td", "th", "table", "button", "article", "main", "section"))
         if tag in CLOSED_BY_SAME:
             same = {"dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}.get(tag, {tag})
-            self._close(frozenset(same), frozenset(["ul", "ol", "dl", "table", "select"]))
+            self._close(same, ("ul", "ol", "dl", "table", "select"))
         found = dict(attributes)
-        node = Node(tag, self.now, self.now.dropped or _is_extra(tag, found), _named(found))
+        titled = tag == "header" and self._depth(("article", "main"))  # the article's own, not the page's
+        node = Node(tag, self.now, self.now.dropped or _is_extra("div" if titled else tag, found), _named(tag, found))
         self.now.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
+            self.open.append(node)
             self.now = node
 
     def handle_startendtag(self, tag, attributes):
         self.handle_starttag(tag, attributes)  # a closing slash has no meaning in HTML
 
     def handle_endtag(self, tag):
-        node = self.now
-        while node and node.tag != tag:
-            node = node.parent
-        if node and node.parent:
-            self.now = node.parent
+        if self.depths.get(tag):
+            self._end(self.depths[tag][-1])
 
     def handle_data(self, data):
         self.now.parts.append(data)

@@ -5,13 +5,14 @@ every source with weight w has had w * v blocks at time v, or all it has; when
 a source runs out, the others go on with their weights scaled up, so every
 document is in the stream exactly once.
 
-The real stream gives whole blocks to sources.  The sources are the leaves of a
-binary tree whose branches weigh about the same.  Of the first m blocks of a
-branch, its first half gets its ideal part rounded to a whole number, and its
-second half the rest.  The rounding always starts from the exact weights, so
-it doesn't add up along the stream: at any point a source is about one block
-away from its share at most.  The place of any block follows by arithmetic on
-the executors, from the sizes of the sources alone.
+The real stream gives whole slots to blocks.  Block k of a source is released
+when the source's ideal part reaches k blocks, and due when it reaches k + 1.
+Each slot goes to the released block that is due first.  Since the ideal stream
+itself gives every block its room between the two, no block is ever late, and a
+source is always less than one block away from its share.
+
+The schedule depends on the sources' sizes alone.  It has a million blocks at
+most: a block holds 65,536 characters, or a millionth of a larger corpus.
 
 Defined results: rows without a source form a source of their own; null and
 empty texts take one character of room; repeated rows each get a place; an
@@ -22,13 +23,14 @@ whatever their names.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 65_536
+BLOCK_CHARS, MOST_BLOCKS = 65_536, 1_000_000
 #: Without given weights, a source's weight is its size to this power, which favours small sources.
 TEMPERATURE = 0.7
 #: Documents numbered together in one task.
@@ -39,64 +41,41 @@ class Schedule:
     """The slot of every block in the stream, for sources given by their numbers of blocks and their weights."""
 
     def __init__(self, blocks: Sequence[int], weights: Sequence[float]):
-        self.blocks, self.weights = np.array(blocks, np.int64), np.array(weights, float)
-        order = np.argsort(-self.weights, kind="stable")
-        self.rank = np.argsort(order)
-        self.blocks, self.weights = self.blocks[order], self.weights[order]
-        self.ends = self.blocks / self.weights
-        self.sums = np.concatenate([[0.0], np.cumsum(self.weights)])
-        #: For the sources from a to b: where the second half begins, and the ideal blocks of all and of each half at
-        #: the times when a source runs out.
-        self.branches: dict[tuple[int, int], tuple[int, np.ndarray, np.ndarray, np.ndarray]] = {}
-        waiting = [(0, len(order))]
-        while waiting:
-            a, b = waiting.pop()
-            if b - a > 1:
-                half = (self.sums[a] + self.sums[b]) / 2
-                middle = int(np.searchsorted(self.sums, half))
-                middle -= middle > a + 1 and half - self.sums[middle - 1] < self.sums[middle] - half
-                middle = min(max(middle, a + 1), b - 1)
-                times = np.unique(self.ends[a:b])
-                first, second = self._ideal(a, middle, times), self._ideal(middle, b, times)
-                self.branches[a, b] = middle, first + second, first, second
-                waiting += [(a, middle), (middle, b)]
-
-    def _ideal(self, a: int, b: int, times: np.ndarray) -> np.ndarray:
-        """Blocks that the sources from a to b have had in the ideal stream at 0 and at the given times."""
-        order = np.argsort(self.ends[a:b])
-        over = np.searchsorted(self.ends[a:b][order], times, side="right")
-        done = np.concatenate([[0], np.cumsum(self.blocks[a:b][order])])[over]
+        blocks, weights = np.array(blocks, np.int64), np.array(weights, float)
+        self.first = np.cumsum(blocks) - blocks
+        source = np.repeat(np.arange(len(blocks)), blocks)
+        nth = np.arange(len(source)) - self.first[source]
+        ends = blocks / weights
+        order = np.argsort(ends)
         # From the end, so that nothing is left of the weights once all sources have run out.
-        alive = np.concatenate([np.cumsum(self.weights[a:b][order][::-1])[::-1], [0.0]])[over]
-        return np.concatenate([[0.0], done + alive * times])
+        alive = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0.0)
+        times = np.append(0.0, ends[order])
+        ideal = np.append(0.0, np.cumsum(blocks[order]) + alive * ends[order])
+
+        def slots_at(k):
+            """How many slots have passed when each block's source has had k blocks; whole numbers without rounding errors."""
+            found = np.interp(k / weights[source], times, ideal)
+            return np.where(abs(found - found.round()) < 1e-6, found.round(), found)
+
+        self.slot = earliest_deadline_first(np.floor(slots_at(nth)).astype(np.int64), np.ceil(slots_at(nth + 1)).astype(np.int64))
 
     def slots(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
         """The slot of each given block of the given source."""
-        return self._slots(0, len(self.rank), self.rank[source], block.astype(np.int64))
-
-    def _slots(self, a: int, b: int, source: np.ndarray, block: np.ndarray) -> np.ndarray:
-        if b - a < 2 or not len(source):
-            return block
-        middle, both, first, second = self.branches[a, b]
-        out, is_first = np.empty_like(block), source < middle
-        total = int(both[-1])
-        for mine, ideal, low, high in ((is_first, first, a, middle), (~is_first, second, middle, b)):
-            wanted = self._slots(low, high, source[mine], block[mine]) + 1
-
-            def had(n, ideal=ideal):
-                of_first = np.floor(np.interp(n, both, first) + 0.5).astype(np.int64)
-                return of_first if ideal is first else n - of_first
-
-            # The first n at which this half has had the block, searched near its ideal place.
-            near = np.interp(wanted - 0.5, ideal, both).astype(np.int64)
-            before, by = np.maximum(near - 2, 0), np.minimum(near + 2, total)
-            before, by = np.where(had(before) < wanted, before, 0), np.where(had(by) >= wanted, by, total)
-            while (by - before > 1).any():
-                between = (before + by) // 2
-                enough = had(between) >= wanted
-                before, by = np.where(enough, before, between), np.where(enough, between, by)
-            out[mine] = by - 1
-        return out
+        return self.slot[self.first[source] + block]
+
+
+def earliest_deadline_first(release: np.ndarray, deadline: np.ndarray) -> np.ndarray:
+    """A slot for each block: of those released by then, the one due first, and of these the first given."""
+    order = np.argsort(release, kind="stable")
+    coming, due = list(zip(release[order].tolist(), order.tolist(), strict=True)), deadline.tolist()
+    waiting: list[tuple[int, int]] = []
+    slots, at = np.empty(len(due), np.int64), 0
+    for slot in range(len(due)):
+        while at < len(coming) and (coming[at][0] <= slot or not waiting):
+            heappush(waiting, (due[coming[at][1]], coming[at][1]))
+            at += 1
+        slots[heappop(waiting)[1]] = slot
+    return slots
 
 
 def target_weights(sizes: Mapping[str | None, int], weights: Mapping[str | None, float] | None) -> list[float]:
@@ -114,15 +93,16 @@ def _placed(rows: DataFrame, weights: Mapping[str | None, float] | None) -> Data
     found.sort(key=lambda r: (r.source is not None, r.source or ""))
     sizes = {r.source: r.size for r in found}
     number = {name: i for i, name in enumerate(sizes)}
+    block_chars = max(BLOCK_CHARS, -(-sum(sizes.values()) // MOST_BLOCKS))
     plan = rows.sparkSession.sparkContext.broadcast(
-        (number, Schedule([-(-size // BLOCK_CHARS) for size in sizes.values()], target_weights(sizes, weights))))
+        (number, Schedule([-(-size // block_chars) for size in sizes.values()], target_weights(sizes, weights))))
 
     def with_slots(batches):
         number, schedule = plan.value
         for batch in batches:
             start, size = (batch.column(c).to_numpy() for c in ("before", "sum"))
-            first = start // BLOCK_CHARS
-            counts = (start + size - 1) // BLOCK_CHARS - first + 1
+            first = start // block_chars
+            counts = (start + size - 1) // block_chars - first + 1
             ends = np.cumsum(counts)
             source = np.repeat([number[name] for name in batch.column("source").to_pylist()], counts)
             block = np.arange(counts.sum()) + np.repeat(first - ends + counts, counts)
@@ -140,12 +120,14 @@ def _placed(rows: DataFrame, weights: Mapping[str | None, float] | None) -> Data
     running = F.sum("size").over(Window.partitionBy("queue", "bucket").orderBy("tie", "size").rowsBetween(Window.unboundedPreceding, -1))
     return (dealt.withColumn("running", F.coalesce(running, F.lit(0))).join(before, ["queue", "bucket"])
             .withColumn("start", F.col("before") + F.col("running"))
-            .withColumn("block", F.expr(f"start div {BLOCK_CHARS}")).withColumn("at", F.col("start") % BLOCK_CHARS)
-            .withColumn("slot", F.expr(f"slots[int(block - before div {BLOCK_CHARS})]")))
+            .withColumn("block", F.expr(f"start div {block_chars}")).withColumn("at", F.col("start") % block_chars)
+            .withColumn("slot", F.expr(f"slots[int(block - before div {block_chars})]")))
 
 
 def _rows(docs: DataFrame, key: str, text: str, source: str, *more) -> DataFrame:
-    return docs.select(*more, F.col(source).cast("string").alias("source"), F.xxhash64(key, source).alias("tie"),
+    # Rows without a key are told apart by their texts, so that no task has to number all of them.
+    tie = F.when(F.col(key).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key, source))
+    return docs.select(*more, F.col(source).cast("string").alias("source"), tie.alias("tie"),
                        F.greatest(F.coalesce(F.length(text), F.lit(0)), F.lit(1)).cast("long").alias("size"))
 
 

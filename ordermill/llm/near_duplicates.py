@@ -232,13 +232,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near duplicates of a smaller id, with all their columns; rows equal in every column count once.
+    """The documents without near duplicates of a smaller id, with all their columns.
 
-    Where ids repeat, each text under an id is judged by itself.
+    Where ids repeat, each text under an id is judged by itself, and one row of each id and text stays.
     """
-    member = docs[key]
-    if docs.where(member.isNotNull()).groupBy(member).count().where("count > 1").take(1):
+    member, repeated = docs[key], bool(docs.groupBy(docs[key]).count().where("count > 1").take(1))
+    if repeated:
         member = F.struct(member.alias("id"), F.xxhash64(docs[text]).alias("text"))
     found = near_duplicates(docs.where(docs[key].isNotNull()).select(member.alias("member"), docs[text].alias("text")), "member", "text")
     gone = found.where("not kept").select("member").distinct()
-    return docs.join(gone, member == gone["member"], "left_anti").select(docs.columns).distinct()
+    left = docs.join(gone, member == gone["member"], "left_anti").select(docs.columns)
+    return left.dropDuplicates([key, text]) if repeated else left

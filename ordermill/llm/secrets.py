@@ -8,7 +8,9 @@ alike alone and behind a name.  The window's Shannon
 entropy is kept up to date by adding the character that enters and removing
 the one that leaves, and stretches whose entropy reaches the threshold of
 their character class are reported, unless an allow-list pattern covers the whole
-string, it consists of words, or a fixed pattern has reported it already.
+string, it consists of words, or a fixed pattern has reported it already.  Of a path
+or another string that signs divide mostly into words and numbers, only the parts
+that are random in themselves are reported.
 
 Positions are code points, the end exclusive.  Defined results: a null or
 empty text has no spans; repeated rows and rows with null ids are each
@@ -21,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -49,6 +52,8 @@ ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",)
 LETTERS = re.compile(r"[A-Za-z+/_=-]*[0-9]{0,4}")
 PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 WORD = re.compile(r"(?=.*[aeiouy])(?!.*[^aeiouy]{5}).{3,}|.{10,}", re.IGNORECASE)
+#: A part of a path or a name between signs: a word, a number, or a word with a short number.
+SIGNS, PLAIN_PART = re.compile(r"[+/_=-]+"), re.compile(r"(?:[A-Za-z]?[a-z]*|[A-Z]*)[0-9]{0,4}|[0-9]+")
 REPLACEMENT = "[secret removed]"
 
 #: Any text with a span matches this; the others need no closer look.
@@ -97,6 +102,12 @@ def is_words(s: str) -> bool:
     return (capitals == letters or 5 * capitals <= 2 * letters) and 2 * sum(len(p) for p in pieces if WORD.fullmatch(p)) >= letters
 
 
+def is_path(s: str) -> bool:
+    """Whether signs divide a string into parts of which most are words and numbers."""
+    parts = SIGNS.split(s)
+    return len(parts) > 1 and 2 * sum(len(p) for p in parts if PLAIN_PART.fullmatch(p)) >= sum(map(len, parts))
+
+
 def random_parts(s: str, allowed: re.Pattern) -> list[tuple[int, int]]:
     """The joined stretches of an unbroken string that look random in a value or in a part of one."""
     found = []
@@ -105,7 +116,7 @@ def random_parts(s: str, allowed: re.Pattern) -> list[tuple[int, int]]:
             continue
         for start, part in {(value.start(), value[0]), *((value.start() + m.start(), m[0]) for m in PART.finditer(value[0]))}:
             kind = char_class(part)
-            if kind and not allowed.fullmatch(part) and not is_words(part):
+            if kind and not allowed.fullmatch(part) and not is_words(part) and not is_path(part):
                 found += [(start + a, start + b) for a, b in random_stretches(part, MIN_BITS[kind])]
     joined: list[tuple[int, int]] = []
     for a, b in sorted(found):
@@ -121,12 +132,19 @@ def find_spans(text: str, allowed: re.Pattern) -> list[Span]:
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    known = list(spans)
+    known: list[tuple[int, int]] = []  # joined where they overlap, so that they end in the order they begin in
+    for a, b, _ in sorted(spans):
+        if known and a < known[-1][1]:
+            known[-1] = known[-1][0], max(b, known[-1][1])
+        else:
+            known.append((a, b))
+    ends = [b for _, b in known]
     for m in CANDIDATE.finditer(text):
         if not allowed.fullmatch(m[0]):
             for a, b in random_parts(m[0], allowed):
                 a, b = a + m.start(), b + m.start()
-                if all(b <= start or a >= end for start, end, _ in known):
+                near = bisect_right(ends, a)
+                if near == len(known) or b <= known[near][0]:
                     spans.append((a, b, "entropy"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 

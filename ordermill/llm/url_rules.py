@@ -1,7 +1,7 @@
 """Allow or block URLs by rules on host and path, as a range join that reads both sides in order.
 
 A host is written with its labels reversed (`www.example.net` as
-`net,example,www,`), so that a rule's host covers one interval of keys: itself
+`net.example.www.`), so that a rule's host covers one interval of keys: itself
 and its subdomains.  URLs are dealt out by key range, each range in one task;
 a rule goes to every range that its interval touches.  A task then reads its
 URLs and rules in key order and keeps a stack of the rules whose interval is
@@ -43,7 +43,7 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def host_key(host: Column) -> Column:
-    return F.when(host == "", "").otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(",")))
+    return F.when(host == "", "").otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(".")))
 
 
 def sweep(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -29,7 +30,7 @@ def plain_verdict(url):
 def test_url_rules(spark, monkeypatch, rows):
     monkeypatch.setattr(url_rules, "RANGE_ROWS", rows)
     rng = random.Random(3)
-    hosts = ["example.net", "A.example.NET", "b.a.example.net", "myexample.net", "net", "example.com", "x.org", "org", "Éa.org", "h", ""]
+    hosts = ["example.net", "A.example.NET", "b.a.example.net", "myexample.net", "net", "example.com", "x.org", "org", "Éa.org", "h", "", "example,foo.net", "net,x", "com,example"]
     urls = [f"https://{rng.choice(hosts)}{rng.choice(['', '/', '/en/x', '/en/', '/de/1', '/fr/?a=/b', '/zz#/en/', '?q=1', '#f'])}" for _ in range(300)]
     urls += [None, "", "no scheme/en/", "a://b://c/d"] + ["http://example.net/en/"] * 100
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, range string")
@@ -56,6 +57,28 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got[99].text == "" and all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_pages_inside_a_form_or_without_an_end_of_the_head():
+    words = "many plain words of an article that goes on for a while, with commas and all."
+    article, menu = f"<h1>Title</h1><p>{words * 2}</p><p>{words}</p>", "<nav><a href=/a>Home</a></nav>"
+    text = f"Title\n{words * 2}\n{words}"
+    search = "<form><label>Search</label><input name=q><p>Enter some words</p></form>"
+    for tag in ("article", "div"):
+        for page in (f"<body><form method=post>{menu}<{tag}>{article}</{tag}></form></body>",
+                     f"<html><head><title>Some page</title><meta charset=utf-8><body>{menu}<{tag}>{article}</{tag}>",
+                     f"<title>Some page</title><{tag}>{article}</{tag}>",
+                     f"<head><title>Some page</title><{tag}>{article}</{tag}>{search}"):
+            assert main_text.main_text(page) == text, page
+    titled = f"<body><header>Site</header><article><header><h1>Title</h1></header><p>{words * 2}</p><p>{words}</p></article></body>"
+    assert main_text.main_text(titled) == text
+
+
+def test_time_grows_with_the_depth_of_a_page():
+    began = time.process_time()
+    assert main_text.main_text("<div>" * 20_000 + "deep") == "deep"
+    assert main_text.main_text("<td><p>" + "<section><button>" * 10_000 + "</b>" * 10_000) == ""
+    assert time.process_time() - began < 4
+
+
 def test_density_finds_every_part_of_an_article():
     words = "many plain words of an article that goes on for a while, with commas and all."
     parts = [f"{n} {words * 3}" for n in range(4)]
@@ -78,9 +101,18 @@ def test_names_of_page_wrappers_do_not_drop_the_article():
             assert main_text.main_text(page) == f"{words * 2}\n{words}", page
 
 
-@pytest.mark.parametrize("size", [8192, 16])
-def test_vector_links(spark, monkeypatch, size):
-    monkeypatch.setattr(embeddings, "CELL_ROWS", size)
+def test_clustered_vectors_stay_in_their_cells():
+    rng = np.random.default_rng(7)
+    centres = np.linalg.qr(rng.normal(size=(16, 16)))[0][:6]
+    units = np.repeat(centres, 50, axis=0) + rng.normal(size=(300, 16)) * 0.01
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    row, cell = embeddings.cells_of(units, units[::50], np.sqrt(0.2))
+    assert (np.bincount(cell) == 50).all() and sorted(row) == list(range(300))
+
+
+@pytest.mark.parametrize(("share", "size"), [(256, 8192), (16, 8192), (1, 16)])
+def test_vector_links(spark, monkeypatch, share, size):
+    monkeypatch.setattr(embeddings, "ROWS_PER_CELL", share)
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", size)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 8))
