@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents.  All stages
 but the last return the columns of `documents`.
+
+Documents without text, or with few words, fail the quality rules and go there.
+Of rows that repeat an id and its text one stays; rows without an id are kept,
+as they cannot be told from others by it.  Extra columns stay to the last but
+one stage, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
