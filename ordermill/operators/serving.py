@@ -1,36 +1,41 @@
 """The serving table: twelve text columns of at most 256 bytes, loaded by upsert.
 
-The table is plain Parquet, hash-partitioned on ``customer_id`` into a fixed
-number of buckets (``bucket = pmod(xxhash64(customer_id), n)``).  All rows of
-one report key share a customer id and so a bucket.  An upsert:
-
-1. conforms the batch to the twelve columns and fails, before anything is
-   written, if a value is wider than 256 bytes in UTF-8;
-2. writes the batch to a uniquely named stage;
-3. writes the touched buckets anew beside the table (their stored rows minus
-   rows whose key equals a staged key, plus every staged row);
-4. publishes them with a dynamic partition overwrite that replaces only those
-   buckets (every touched bucket holds a staged row, so none goes stale);
-5. drops the stage and the rebuilt buckets.
-
-A load that stops before step 4 has changed nothing.  One that stops within it
-leaves the complete rebuilt buckets, and the next load publishes them again
-before it begins, so no row is lost.  Only buckets holding staged keys are read
-and rewritten, so a load costs in proportion to the batch, not the table.  One
-writer at a time per table.
+The table is plain Parquet, hash-partitioned on ``customer_id`` into buckets
+(``bucket = pmod(xxhash64(customer_id), n)``).  All rows of one report key share
+a customer id and so a bucket.  Their number follows the table's size when it is
+created and is kept with it; `create_serving_table` over the stored rows deals
+them out anew.
+
+Data files are never changed.  A version is a small file that names the folder
+of every bucket, and readers take the newest version, so they see a load whole
+or not at all, and what they have begun to read stays.  An upsert:
+
+1. writes the batch, in the table's twelve columns, to a uniquely named stage and
+   fails if a value is wider than 256 bytes in UTF-8;
+2. writes the touched buckets to a new folder (their stored rows minus rows whose
+   key equals a staged key, plus every staged row);
+3. publishes a version in which the new folder replaces those buckets.
+
+A load that stops before step 3 has changed nothing and can be repeated.  Only
+buckets holding staged keys are read and rewritten.  Earlier versions stay
+readable and can be restored; purging the folders that only old versions name is
+left to retention.  One writer at a time per table.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import REPORT_KEY, SERVING_COLUMNS, SERVING_SCHEMA, SERVING_WIDTH_BYTES
-from ordermill.session import hadoop_fs, new_run_dir, path_exists, remove_own_dir, rename
+from ordermill.session import hadoop_fs, list_folders, new_run_dir, read_text, remove_own_dir, write_text
 
-DEFAULT_BUCKETS = 16
+#: The least number of buckets, and the rows for which a new table gets one more.
+DEFAULT_BUCKETS, BUCKET_ROWS = 16, 1_000_000
 
 
 class ServingWidthError(ValueError):
@@ -69,24 +74,67 @@ def bucket_of(customer_id: Column, n: int) -> Column:
     return F.pmod(F.xxhash64(customer_id), F.lit(n)).cast("int")
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    """The table's files with their bucket; the schema is given, since a table without rows has no files."""
-    columns = spark.createDataFrame([], SERVING_SCHEMA).schema
-    return spark.read.schema(columns.add("bucket", "integer")).parquet(path)
+@dataclass(frozen=True)
+class Version:
+    """One state of the table: its number of buckets, and the folder of each bucket that has rows."""
 
+    number: int
+    buckets: int
+    folders: dict[int, str]
 
-def read_serving(spark: SparkSession, path: str) -> DataFrame:
-    """The serving table's twelve columns; empty when it does not exist yet."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], SERVING_SCHEMA)
-    return _stored(spark, path).select(*SERVING_COLUMNS)
 
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of all published versions, ascending."""
+    fs, folder = hadoop_fs(spark, f"{path}/versions")
+    return sorted(int(f.getPath().getName()) for f in fs.listStatus(folder) if f.getPath().getName().isdigit()) if fs.exists(folder) else []
 
-def create_serving_table(spark: SparkSession, rows: DataFrame, path: str,
-                         buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write a serving table from rows already in serving layout."""
-    (conform_serving_schema(rows).withColumn("bucket", bucket_of(F.col("customer_id"), buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+def read_version(spark: SparkSession, path: str, number: int | None = None) -> Version | None:
+    """A published version, by default the newest; None if the table does not exist."""
+    known = versions(spark, path)
+    if not known:
+        return None
+    number = known[-1] if number is None else number
+    found = json.loads(read_text(spark, f"{path}/versions/{number}"))
+    return Version(number, found["buckets"], {int(b): folder for b, folder in found["folders"].items()})
+
+
+def publish(spark: SparkSession, path: str, buckets: int, folders: dict[int, str]) -> None:
+    """Make a new version of the table, in one step."""
+    number = max(versions(spark, path), default=0) + 1
+    write_text(spark, f"{path}/versions/{number}", json.dumps({"buckets": buckets, "folders": folders}, indent=0))
+
+
+def restore_version(spark: SparkSession, path: str, number: int) -> None:
+    """Publish an earlier version again, undoing all loads since; nothing happens if it is the newest state already."""
+    old, now = read_version(spark, path, number), read_version(spark, path)
+    if (old.buckets, old.folders) != (now.buckets, now.folders):
+        publish(spark, path, old.buckets, old.folders)
+
+
+def _rows(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    reader = spark.read.schema(SERVING_SCHEMA)
+    return reader.parquet(*(f"{path}/data/{f}" for f in sorted(folders))) if folders else spark.createDataFrame([], SERVING_SCHEMA)
+
+
+def read_serving(spark: SparkSession, path: str, number: int | None = None) -> DataFrame:
+    """The serving table's twelve columns, by default in the newest version; empty when it does not exist yet."""
+    version = read_version(spark, path, number)
+    return _rows(spark, path, list(version.folders.values()) if version else [])
+
+
+def _write_buckets(spark: SparkSession, rows: DataFrame, path: str, buckets: int) -> dict[int, str]:
+    """Write rows to a new folder of the table; returns the folder of each bucket that got any."""
+    load = uuid.uuid4().hex[:12]
+    (rows.withColumn("bucket", bucket_of(F.col("customer_id"), buckets)).hint("rebalance", "bucket")
+     .write.partitionBy("bucket").parquet(f"{path}/data/{load}"))
+    return {int(name.split("=")[1]): f"{load}/{name}" for name in list_folders(spark, f"{path}/data/{load}") if name.startswith("bucket=")}
+
+
+def create_serving_table(spark: SparkSession, rows: DataFrame, path: str, buckets: int | None = None) -> None:
+    """Publish rows already in serving layout as the whole table, in `buckets` or as many as their number asks for."""
+    buckets = buckets or max(DEFAULT_BUCKETS, rows.count() // BUCKET_ROWS)
+    publish(spark, path, buckets, _write_buckets(spark, conform_serving_schema(rows), path, buckets))
 
 
 def _key_cond(target: DataFrame, stage: DataFrame, null_safe: bool) -> Column:
@@ -97,56 +145,32 @@ def _key_cond(target: DataFrame, stage: DataFrame, null_safe: bool) -> Column:
     return cond
 
 
-def _publish(spark: SparkSession, rebuilt: str, path: str) -> None:
-    """Replace the buckets that the folder `rebuilt` has rows of."""
-    (_stored(spark, rebuilt).hint("rebalance", "bucket")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def finish_stopped_load(spark: SparkSession, path: str) -> None:
-    """Publish the buckets that an earlier load rebuilt completely but may not have published."""
-    fs, folder = hadoop_fs(spark, f"{path}-rebuilt")
-    if not fs.exists(folder):
-        return
-    for found in fs.listStatus(folder):
-        rebuilt = found.getPath().toString()
-        if not rebuilt.endswith("-published") and path_exists(spark, f"{rebuilt}/_SUCCESS"):
-            _publish(spark, rebuilt, path)
-            rename(spark, rebuilt, f"{rebuilt}-published")
-
-
-def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_safe: bool = False,
-                         buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_safe: bool = False) -> None:
     """Replace the serving rows whose key is staged, then insert every staged row.
 
     `null_safe=False` keeps SQL equality: a stored row with a null key part
     is never deleted.  Duplicates in the batch are all inserted; the key is
     not unique and nothing is deduplicated.
     """
-    conformed = conform_serving_schema(batch)
-    check_widths(conformed)
-    finish_stopped_load(spark, path)
-    run = new_run_dir(spark, "serving-stage")
-    stage_path = f"{run}/stage"
-    conformed.withColumn("bucket", bucket_of(F.col("customer_id"), buckets)) \
-        .write.mode("overwrite").parquet(stage_path)
-    stage = _stored(spark, stage_path)
-    touched = stage.select("bucket").distinct()
-    if path_exists(spark, path):
-        stored = _stored(spark, path).join(touched, "bucket", "left_semi")
-        keys = stage.select(*REPORT_KEY, "bucket").distinct()
-        kept = stored.join(keys, _key_cond(stored, keys, null_safe) & (stored["bucket"] == keys["bucket"]),
-                           "left_anti")
-        new_buckets = kept.select(*SERVING_COLUMNS, "bucket").unionByName(
-            stage.select(*SERVING_COLUMNS, "bucket"))
-    else:
-        new_buckets = stage.select(*SERVING_COLUMNS, "bucket")
-    rebuilt = f"{path}-rebuilt/{uuid.uuid4().hex[:12]}"
-    new_buckets.write.parquet(rebuilt)
-    _publish(spark, rebuilt, path)
-    remove_own_dir(spark, rebuilt)
-    remove_own_dir(spark, run)
+    table, run = read_version(spark, path), new_run_dir(spark, "serving-stage")
+    buckets = table.buckets if table else 1
+    (conform_serving_schema(batch).withColumn("bucket", bucket_of(F.col("customer_id"), buckets))
+     .write.partitionBy("bucket").parquet(run))
+    touched = [int(name.split("=")[1]) for name in list_folders(spark, run) if name.startswith("bucket=")]
+    stage = spark.read.schema(SERVING_SCHEMA).parquet(*(f"{run}/bucket={b}" for b in touched)) if touched else None
+    try:
+        if stage is None:
+            return
+        check_widths(stage)
+        if table is None:
+            create_serving_table(spark, stage, path)
+            return
+        stored = _rows(spark, path, [table.folders[b] for b in touched if b in table.folders])
+        keys = stage.select(*REPORT_KEY).distinct()
+        kept = stored.join(keys, _key_cond(stored, keys, null_safe), "left_anti")
+        publish(spark, path, buckets, table.folders | _write_buckets(spark, kept.unionByName(stage), path, buckets))
+    finally:
+        remove_own_dir(spark, run)
 
 
 def cluster_by_keys(rows: DataFrame, partitions: int) -> DataFrame:

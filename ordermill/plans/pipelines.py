@@ -43,16 +43,15 @@ def lake_tables(spark: SparkSession, lake: str) -> Tables:
     return Tables(**{t: lk.read_lake_table(spark, lake, t) for t in ENTITY_TABLES})
 
 
-def _upsert(spark, rows, serving_path, null_safe, buckets, run_date) -> RunResult:
+def _upsert(spark, rows, serving_path, null_safe, run_date) -> RunResult:
     try:
-        serving.upsert_delete_insert(spark, rows, serving_path, null_safe=null_safe, buckets=buckets)
+        serving.upsert_delete_insert(spark, rows, serving_path, null_safe=null_safe)
     except serving.ServingWidthError as e:
         return RunResult(run_date, "serving_rejected", str(e))
     return RunResult(run_date, "done")
 
 
-def load_stored_report(spark: SparkSession, lake: str, serving_path: str, run_date: str,
-                       buckets: int = serving.DEFAULT_BUCKETS) -> RunResult:
+def load_stored_report(spark: SparkSession, lake: str, serving_path: str, run_date: str) -> RunResult:
     """Load a day's report rows, as the lake holds them, into the serving table (nulls equal in the key).
 
     Nothing depends on the run that stored them, so a failed or stopped load is simply repeated.
@@ -60,11 +59,11 @@ def load_stored_report(spark: SparkSession, lake: str, serving_path: str, run_da
     stored = lk.scan_table_by_date(spark, lake, "report", run_date)
     if stored.isEmpty():
         return RunResult(run_date, "empty")
-    return _upsert(spark, stored, serving_path, True, buckets, run_date)
+    return _upsert(spark, stored, serving_path, True, run_date)
 
 
 def run_append_day(spark: SparkSession, batch: DataFrame, lake: str, serving_path: str, run_date: str,
-                   buckets: int = serving.DEFAULT_BUCKETS, skip_existing: bool = False) -> RunResult:
+                   skip_existing: bool = False) -> RunResult:
     """Append-mode run of one day's documents.
 
     With `skip_existing`, tables that already hold the day are not written
@@ -75,7 +74,7 @@ def run_append_day(spark: SparkSession, batch: DataFrame, lake: str, serving_pat
     if batch.isEmpty():
         return RunResult(run_date, "empty")
     if skip_existing and lk.partition_exists(spark, lake, "report", run_date):
-        loaded = load_stored_report(spark, lake, serving_path, run_date, buckets)
+        loaded = load_stored_report(spark, lake, serving_path, run_date)
         return loaded if loaded.status == "serving_rejected" else RunResult(run_date, "skipped", "partition already written")
     tables = normalize.normalize_batch(batch, run_date)
     for name, df in tables.as_dict().items():
@@ -89,14 +88,13 @@ def run_append_day(spark: SparkSession, batch: DataFrame, lake: str, serving_pat
         .write.mode("overwrite").parquet(f"{run}/report")
     staged = spark.read.schema(lake_schema("report")).parquet(f"{run}/report")
     lk.append_partitioned(staged, lake, "report")
-    result = _upsert(spark, staged, serving_path, True, buckets, run_date)
+    result = _upsert(spark, staged, serving_path, True, run_date)
     remove_own_dir(spark, run)
     return result
 
 
 def run_merge_day(spark: SparkSession, batch: DataFrame, lake: str, serving_path: str | None,
-                  run_date: str, buckets: int = serving.DEFAULT_BUCKETS,
-                  database: str | None = None) -> RunResult:
+                  run_date: str, database: str | None = None) -> RunResult:
     """Merge-mode run of one day's documents against the stored lake.
 
     Merges add nothing twice and the serving table is loaded from the stored
@@ -110,7 +108,7 @@ def run_merge_day(spark: SparkSession, batch: DataFrame, lake: str, serving_path
     lk.merge_report(spark, day_report, lake, null_safe=True, single_date=True)
     result = RunResult(run_date, "done")
     if serving_path is not None:
-        loaded = load_stored_report(spark, lake, serving_path, run_date, buckets)
+        loaded = load_stored_report(spark, lake, serving_path, run_date)
         result = result if loaded.status == "empty" else loaded
     if database:
         register_lake_tables(spark, lake, database)
@@ -144,32 +142,35 @@ def backfill_merge(spark: SparkSession, docs: DataFrame, lake: str, date_col: Co
     lk.append_partitioned(spark.read.schema(lake_schema("report")).parquet(new_report_path), lake, "report")
 
 
-def upsert_days_at_once(spark: SparkSession, rows: DataFrame, serving_path: str,
-                        buckets: int = serving.DEFAULT_BUCKETS) -> RunResult:
-    """Newly merged report rows of several days upserted in one commit.
+def upsert_days_at_once(spark: SparkSession, rows: DataFrame, serving_path: str) -> RunResult:
+    """Report rows of several days upserted in one commit, with the result of one upsert per day in date order.
 
-    Equal to one upsert per day in date order: an insert-only report merge
-    gives each report key to exactly one date, so no two days touch the same
-    key.  A day holding a value too wide for the serving table is left out
-    whole, as its own upsert would have failed.
+    Of each report key, the rows of its last day count, since every upsert replaces what earlier ones left.  A day
+    holding a value too wide for the serving table is left out whole, as its own upsert would have failed.
     """
+    return _upsert(spark, last_loadable_rows(rows, "date"), serving_path, True, "several days")
+
+
+def last_loadable_rows(rows: DataFrame, batch: str) -> DataFrame:
+    """The report rows that a key has in its last batch (nulls equal), without batches that hold a value too wide to load."""
     too_wide = F.lit(False)
     for c in rows.columns:
-        if c != "date":
+        if c.lower() in serving.SERVING_COLUMNS:
             too_wide = too_wide | (F.octet_length(c) > serving.SERVING_WIDTH_BYTES)
-    rejected = rows.where(too_wide).select("date").distinct()
-    loadable = rows.join(rejected, "date", "left_anti")
-    return _upsert(spark, loadable, serving_path, True, buckets, "several days")
+    rejected = rows.where(too_wide).select(batch).distinct()
+    keyed = rows.join(rejected, batch, "left_anti").withColumn("_key", F.struct(*REPORT_KEY))
+    # One row for each key and task reaches the shuffle, however many lines and batches a key has.
+    last = keyed.groupBy("_key").agg(F.max(batch).alias(batch))
+    return keyed.join(last, ["_key", batch], "left_semi").drop("_key")
 
 
-def upsert_by_day(spark: SparkSession, rows: DataFrame, serving_path: str,
-                  buckets: int = serving.DEFAULT_BUCKETS) -> list[RunResult]:
+def upsert_by_day(spark: SparkSession, rows: DataFrame, serving_path: str) -> list[RunResult]:
     """One serving upsert per date of `rows`, in ascending date order (nulls equal in keys)."""
     dates = sorted(r["date"] for r in rows.select("date").distinct().collect())
     results = []
     for d in dates:
         day = rows.where(F.col("date") == F.lit(d))
-        results.append(_upsert(spark, day, serving_path, True, buckets, d))
+        results.append(_upsert(spark, day, serving_path, True, d))
     return results
 
 

@@ -20,12 +20,12 @@ staged serving commit instead of one per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import lake as lk
 from ordermill.operators import normalize, report, serving
-from ordermill.schemas import REPORT_KEY, SERVING_COLUMNS, SERVING_WIDTH_BYTES
+from ordermill.plans.pipelines import last_loadable_rows
 from ordermill.session import new_run_dir
 from ordermill.sources import events as ev
 from ordermill.sources import landed
@@ -67,16 +67,7 @@ def triggered_runs(spark: SparkSession, events: DataFrame, files: DataFrame, lak
         lk.append_partitioned(dated(df), lake, name)
     lk.append_partitioned(dated(day_reports), lake, "report")
 
-    rows = day_reports.select(*[F.col("phoneNumber" if c == "phonenumber" else c).alias(c)
-                                for c in SERVING_COLUMNS], F.col("date").alias("batch"))
-    too_wide = F.lit(False)
-    for c in SERVING_COLUMNS:
-        too_wide = too_wide | (F.octet_length(c) > SERVING_WIDTH_BYTES)
-    rejected = rows.where(too_wide).select("batch").distinct()
-    loaded = rows.join(rejected, "batch", "left_anti")
-    last = F.max("batch").over(Window.partitionBy(*REPORT_KEY))
-    final_rows = loaded.withColumn("_last", last).where(F.col("batch") == F.col("_last"))
-    serving.upsert_delete_insert(spark, final_rows.select(*SERVING_COLUMNS), serving_path, null_safe=True)
+    serving.upsert_delete_insert(spark, last_loadable_rows(day_reports, "date"), serving_path, null_safe=True)
 
 
 def file_triggered_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,6 +61,33 @@ def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible folders directly under `path`."""
+    fs, p = hadoop_fs(spark, path)
+    names = [(st.getPath().getName(), st.isDirectory()) for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(name for name, is_folder in names if is_folder and not name.startswith(("_", ".")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, p = hadoop_fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers find whole or not at all."""
+    unfinished = f"{path}.{uuid.uuid4().hex[:12]}"
+    fs, p = hadoop_fs(spark, unfinished)
+    stream = fs.create(p)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    rename(spark, unfinished, path)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = hadoop_fs(spark, src)
     _, d = hadoop_fs(spark, dst)

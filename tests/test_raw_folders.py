@@ -69,25 +69,3 @@ def test_forecast_is_no_worse_than_the_mean(spark, sf01):
     means = demand.where(F.col("date") < start).groupBy("product_ref").agg((F.sum("demand") / F.datediff(start, F.lit(first).cast("date"))).alias("mean"))
     own, plain = rows.join(means, "product_ref").agg(F.sum((F.col("forecast") - F.col("actual")) ** 2), F.sum((F.col("mean") - F.col("actual")) ** 2)).first()
     assert own <= 1.05 * plain
-
-
-def test_a_load_that_stops_while_publishing_loses_no_row(spark, monkeypatch):
-    columns = serving.SERVING_COLUMNS
-    rows = spark.range(60).select(*[F.concat(F.lit(c), F.col("id").cast("string")).alias(c) for c in columns])
-    path = f"{new_run_dir(spark, 'stopped')}/serving"
-    serving.create_serving_table(spark, rows, path, buckets=4)
-    batch = rows.where("customer_id like '%5'").withColumn("description", F.lit("new"))
-    expected = spark_rows(rows.withColumn("description", F.when(F.col("customer_id").endswith("5"), "new").otherwise(F.col("description"))))
-    publish = serving._publish
-
-    def stop_midway(spark, rebuilt, path):
-        # Replace the first bucket by nothing but one row, as a stop between two folders could leave it.
-        spark.createDataFrame([("x",) * len(columns)], columns).write.mode("overwrite").parquet(f"{path}/bucket=0")
-        raise InterruptedError
-
-    monkeypatch.setattr(serving, "_publish", stop_midway)
-    with pytest.raises(InterruptedError):
-        serving.upsert_delete_insert(spark, batch.where(serving.bucket_of(F.col("customer_id"), 4) == 0), path, buckets=4)
-    monkeypatch.setattr(serving, "_publish", publish)
-    serving.upsert_delete_insert(spark, batch, path, buckets=4)
-    assert spark_rows(serving.read_serving(spark, path)) == expected
