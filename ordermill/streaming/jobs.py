@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.tags import norm_status, order_instant, value
-from ordermill.operators import normalize, report
+from ordermill.operators import normalize, report, serving
 from ordermill.operators.lake import table_path
 from ordermill.plans.pipelines import upsert_days_at_once
 from ordermill.schemas import lake_schema
 from ordermill.session import new_run_dir, path_exists
 from ordermill.sources import events as ev
+from ordermill.sources.tables import serving_report
+from ordermill.streaming.raw_files import ingest_stream, read_ingested
 from ordermill.streaming.sources import table_stream
 from ordermill.streaming.stateful import first_per_key
 
@@ -171,3 +173,15 @@ def arrival_stream_ingest(spark: SparkSession, tables_dir: str, docs_path: str |
         return spark.createDataFrame([], lake_schema("report"))
     return (spark.read.schema(lake_schema("report").add("batch_id", "long"))
             .parquet(table_path(lake, "report")).drop("batch_id"))
+
+
+def json_stream_ingest(spark: SparkSession, tables_dir: str, files: DataFrame | None = None, run: str | None = None) -> DataFrame:
+    """Append mode on every raw file of the landed-file stream; returns the lake's report rows with their file's key.
+
+    `files` takes the place of the table of landed files, such as `raw_files.json_file_stream` over a folder.
+    """
+    run = run or new_run_dir(spark, "stream-json")
+    if not path_exists(spark, f"{run}/serving"):
+        serving.create_serving_table(spark, serving_report(spark, tables_dir), f"{run}/serving")
+    ingest_stream(files if files is not None else table_stream(spark, f"{tables_dir.rstrip('/')}/landed_files.parquet"), run)
+    return read_ingested(spark, run, "report")
