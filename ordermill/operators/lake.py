@@ -84,11 +84,11 @@ def rows_to_merge(spark: SparkSession, source: DataFrame, lake: str, table: str,
     if path_exists(spark, table_path(lake, table)):
         if null_safe:
             fresh = source.withColumn("_key", F.struct(*keys))
-            stored = read_lake_table(spark, lake, table).select(F.struct(*keys).alias("_key")).distinct()
+            stored = read_lake_table(spark, lake, table).select(F.struct(*keys).alias("_key"))
             fresh = fresh.join(stored, "_key", "left_anti")
             partition = [F.col("_key")]
         else:
-            stored = read_lake_table(spark, lake, table).select(*keys).distinct()
+            stored = read_lake_table(spark, lake, table).select(*keys)
             fresh = source.join(stored, key_match(source, stored, keys, False), "left_anti")
     if not single_date:
         # Several dates merged at once behave as consecutive daily merges: per

@@ -17,7 +17,7 @@ runtime size of a side is below the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.schemas import REPORT_COLUMNS, Tables
@@ -103,6 +103,39 @@ def order_report_by_date(tables: Tables, lookup: str = SAME_DAY) -> DataFrame:
     return joined.select(*REPORT_COLUMNS)
 
 
+def versions_as_of(table: DataFrame, prefix: str) -> DataFrame:
+    """One row per id and span of dates: the row last stored by each date of the span, from `_from` up to before `_until`.
+
+    Of several rows with an id and date the greatest counts, comparing their columns in order, nulls lowest.  An id
+    has one row per date at most here, so neither the window nor the join that follows meets a large group.
+    """
+    columns = [c for c in table.columns if c != "date"]
+    latest = table.where("id is not null").groupBy("id", "date").agg(F.max(F.struct(*columns)).alias("_row"))
+    until = F.lead("date").over(Window.partitionBy("id").orderBy("date"))
+    return latest.select(*[F.col("_row")[c].alias(f"{prefix}_{c}") for c in columns], F.col("date").alias(f"{prefix}_from"),
+                         until.alias(f"{prefix}_until"))
+
+
+def order_report_as_of(tables: Tables) -> DataFrame:
+    """Every day's report, in which each order finds the one version of its details that was last stored by its day.
+
+    Lines are found in all rows stored by then.  Later days never change a day's rows.
+    """
+    def join(rows: DataFrame, table: DataFrame, prefix: str, key: str) -> DataFrame:
+        found = versions_as_of(table, prefix)
+        valid = (F.col(f"{prefix}_from") <= F.col("date")) & (F.col(f"{prefix}_until").isNull() | (F.col("date") < F.col(f"{prefix}_until")))
+        return rows.join(found, (F.col(key) == F.col(f"{prefix}_id")) & valid, "left")
+
+    lines = tables.order_items.select(F.col("id").alias("l_id"), "item_id", "quantity", F.col("date").alias("l_date"))
+    rows = join(tables.order_head, tables.orders, "o", "order_id")
+    rows = rows.join(lines, (F.col("l_id") == F.col("o_items_id")) & (F.col("l_date") <= F.col("date")), "left")
+    rows = join(join(rows, tables.items, "i", "item_id"), tables.shopper, "s", "shopper_id")
+    rows = join(rows, tables.billing_address, "a", "s_billingAddress_id")
+    found = {"order_mount": "o_order_mount", "description": "o_description", "tax_amount": "o_tax_amount", "timestamp": "o_timestamp",
+             "item_name": "i_name", "email": "s_email", "phoneNumber": "a_phoneNumber"}
+    return rows.select(*[F.col(found.get(c, c)).alias(c) for c in REPORT_COLUMNS])
+
+
 def order_report_distinct(tables: Tables, run_date: str) -> DataFrame:
     """The report of one day from the batch alone, distinct over all thirteen columns.
 

@@ -125,7 +125,7 @@ def read_serving(spark: SparkSession, path: str, number: int | None = None) -> D
 
 def _write_buckets(spark: SparkSession, rows: DataFrame, path: str, buckets: int) -> dict[int, str]:
     """Write rows to a new folder of the table; returns the folder of each bucket that got any."""
-    load = uuid.uuid4().hex[:12]
+    load = f"load={uuid.uuid4().hex[:12]}"
     (rows.withColumn("bucket", bucket_of(F.col("customer_id"), buckets)).hint("rebalance", "bucket")
      .write.partitionBy("bucket").parquet(f"{path}/data/{load}"))
     return {int(name.split("=")[1]): f"{load}/{name}" for name in list_folders(spark, f"{path}/data/{load}") if name.startswith("bucket=")}

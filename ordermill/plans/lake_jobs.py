@@ -35,7 +35,7 @@ def _seed_serving(spark: SparkSession, tables_dir: str, run: str) -> str:
     return path
 
 
-def _stored_counts(spark: SparkSession, lake: str, tables: list[str]) -> DataFrame:
+def stored_counts(spark: SparkSession, lake: str, tables: list[str]) -> DataFrame:
     parts = [lk.read_lake_table(spark, lake, t).groupBy("date").agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(t).alias("table_name"), "date", "n_rows") for t in tables]
     out = parts[0]
@@ -49,7 +49,7 @@ def merge_entity_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, _, run = _setup(spark, tables_dir, "merge-entities")
     lake = f"{run}/lake"
     pl.backfill_merge(spark, docs, lake, with_report=False)
-    return _stored_counts(spark, lake, list(lk.MERGE_KEYS))
+    return stored_counts(spark, lake, list(lk.MERGE_KEYS))
 
 
 def merge_report_insert_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +68,40 @@ def order_report_to_date(spark: SparkSession, tables_dir: str, run_date: str | N
     return report.order_report(pl.lake_tables(spark, lake), d, report.TO_DATE)
 
 
+def order_report_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge-mode report of all dates in which each order finds the details last stored by its date."""
+    docs, _, run = _setup(spark, tables_dir, "report-as-of")
+    pl.backfill_merge(spark, docs, f"{run}/lake", with_report=False)
+    return report.order_report_as_of(pl.lake_tables(spark, f"{run}/lake"))
+
+
+def serving_version_restore(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The serving table after append-mode loads of every folder date and going back to before the load of `run_date`."""
+    docs, d, run = _setup(spark, tables_dir, "restore", run_date)
+    path, before = _seed_serving(spark, tables_dir, run), {}
+    reports = report.order_report_by_date(normalize.report_inputs(docs, F.col("folder_date"))).distinct()
+    reports.hint("rebalance", "date").write.partitionBy("date").parquet(f"{run}/reports")
+    reports = spark.read.schema(reports.schema).parquet(f"{run}/reports")
+    for day in sorted(r[0] for r in docs.select("folder_date").distinct().collect()):
+        before[day] = serving.versions(spark, path)[-1]
+        pl.upsert_by_day(spark, reports.where(F.col("date") == day), path)
+    if d:
+        serving.restore_version(spark, path, before[d])
+    return serving.read_serving(spark, path)
+
+
+def append_lake_to_merge(spark: SparkSession, lake: str, merged: str) -> None:
+    """Make a merge-mode lake of an append-mode lake's stored tables; the old lake stays as it is.
+
+    Append mode stores what merge mode would have read, so insert-only merges of its rows keep what merge mode would
+    have kept, and replayed copies fall together.  The report is built anew from the merged tables.  Moving a lake
+    again changes nothing.
+    """
+    rows = {table: lk.read_lake_table(spark, lake, table).distinct() for table in lk.MERGE_KEYS}
+    lk.merge_entities(spark, rows, merged, single_date=False)
+    lk.merge_report(spark, report.order_report_by_date(pl.lake_tables(spark, merged)), merged, single_date=False)
+
+
 def serving_upsert_load(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Load one day's report (duplicates kept) into the serving table by delete-then-insert.
 

@@ -124,6 +124,31 @@ WITH src AS (SELECT * FROM order_docs WHERE folder_date <= {_D}),
 {_merged("")}
 {_report("m_", head_filter=f"h.date = {_D}", side="{t}.date <= " + _D)}"""
 
+_DETAILS = {
+    "orders": "reference, order_mount, description, tax_amount, items_id, \"timestamp\"",
+    "items": "image, price, name, sku, url",
+    "shopper": "firstName, lastName, phone, billingAddress_id, birthDate, email, \"timestamp\"",
+    "billing_address": "number, zipCode, phoneNumber, city, street, state, \"timestamp\"",
+}
+_VERSIONS = ",\n".join(
+    f"v_{t} AS (SELECT DISTINCT ON (id, date) * FROM m_{t} ORDER BY id, date, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in columns.split(", ")) + ")" for t, columns in _DETAILS.items())
+
+# Merge-mode report of all dates, with the details last stored by each order's date.
+ORDER_REPORT_AS_OF = f"""
+WITH src AS (SELECT * FROM order_docs),
+{_tables("src")},
+{_merged("")},
+{_VERSIONS}
+SELECT h.customer_id, h.order_id, h.merchant_id, h.status, o.order_mount, o.description, o.tax_amount,
+       o."timestamp", l.quantity, i.name AS item_name, s.email, a.phoneNumber, h.date
+FROM m_order_head h
+ASOF LEFT JOIN v_orders o ON o.id = h.order_id AND h.date >= o.date
+LEFT JOIN m_order_items l ON l.id = o.items_id AND l.date <= h.date
+ASOF LEFT JOIN v_items i ON i.id = l.item_id AND h.date >= i.date
+ASOF LEFT JOIN v_shopper s ON s.id = h.shopper_id AND h.date >= s.date
+ASOF LEFT JOIN v_billing_address a ON a.id = s.billingAddress_id AND h.date >= a.date"""
+
 # One day's report from its batch alone, duplicates kept.
 ORDER_REPORT = f"""
 WITH src AS (SELECT * FROM order_docs WHERE folder_date = {_D}),
@@ -292,6 +317,7 @@ STATEMENTS = {
     "merge_entity_tables": MERGE_ENTITY_TABLES,
     "merge_report_insert_only": MERGE_REPORT_INSERT_ONLY,
     "order_report_to_date": ORDER_REPORT_TO_DATE,
+    "order_report_as_of": ORDER_REPORT_AS_OF,
     "order_report": ORDER_REPORT,
     "report_distinct_fusion_audit": REPORT_DISTINCT_FUSION_AUDIT,
     "serving_upsert_load": SERVING_UPSERT_LOAD,

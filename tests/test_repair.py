@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import lake as lk
 from ordermill.operators.repair import expected_tables, repair_lake
-from ordermill.schemas import lake_schema
+from ordermill.plans import lake_jobs
+from ordermill.plans import pipelines as pl
+from ordermill.schemas import LAKE_TABLES, lake_schema
 from ordermill.session import new_run_dir
 from tests.helpers import spark_rows
 
@@ -44,3 +46,16 @@ def test_wrong_partitions_are_rewritten_once(spark, odd):
     after = files(lake)
     assert {f for f in before if f in after} == {f for f in before if f"date={days[0]}" in f or f"date={days[2]}" in f or f"date={days[5]}" in f}
     assert not repair_lake(spark, docs, lake, want).where("rewritten").count() and files(lake) == after
+
+
+def test_a_lake_with_replays_moves_to_merge_mode(spark, odd):
+    docs = spark.read.parquet(f"{odd}/order_docs.parquet")
+    days = [r[0] for r in docs.select("folder_date").distinct().orderBy("folder_date").limit(6).collect()]
+    docs, run = docs.where(F.col("folder_date") <= days[5]).cache(), new_run_dir(spark, "to-merge-test")
+    pl.append_all_days(spark, docs, f"{run}/old")
+    pl.append_all_days(spark, docs.where(F.col("folder_date") == days[2]), f"{run}/old")
+    pl.backfill_merge(spark, docs, f"{run}/want")
+    for _ in range(2):
+        lake_jobs.append_lake_to_merge(spark, f"{run}/old", f"{run}/new")
+    for table in LAKE_TABLES:
+        assert spark_rows(lk.read_lake_table(spark, f"{run}/new", table)) == spark_rows(lk.read_lake_table(spark, f"{run}/want", table)), table
