@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import normalize, report, serving
-from ordermill.session import new_run_dir
 from ordermill.sources.landed import landed_document_rows
 from ordermill.streaming import jobs, raw_files
 from tests.helpers import spark_rows

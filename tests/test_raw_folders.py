@@ -1,16 +1,14 @@
-"""Runs from raw JSON folders, attributes the schema does not know, demand forecasts, and serving loads that stop midway."""
+"""Runs from raw JSON folders, attributes the schema does not know, and demand forecasts."""
 
 from __future__ import annotations
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import serving
 from ordermill.plans import drift, forecast, lake_jobs
 from ordermill.session import new_run_dir
-from tests.helpers import spark_rows
 
 
 def document(order: str, quantity: object = "2", status: str = "PAID", **more) -> dict:
