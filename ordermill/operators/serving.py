@@ -28,7 +28,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.schemas import REPORT_KEY, SERVING_COLUMNS, SERVING_SCHEMA, SERVING_WIDTH_BYTES
@@ -153,29 +153,92 @@ def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_
     not unique and nothing is deduplicated.
     """
     table, run = read_version(spark, path), new_run_dir(spark, "serving-stage")
-    buckets = table.buckets if table else 1
-    (conform_serving_schema(batch).withColumn("bucket", bucket_of(F.col("customer_id"), buckets))
-     .write.partitionBy("bucket").parquet(run))
-    touched = [int(name.split("=")[1]) for name in list_folders(spark, run) if name.startswith("bucket=")]
-    stage = spark.read.schema(SERVING_SCHEMA).parquet(*(f"{run}/bucket={b}" for b in touched)) if touched else None
     try:
+        stage, touched = _stage(spark, batch, table, run)
         if stage is None:
             return
-        check_widths(stage)
         if table is None:
             create_serving_table(spark, stage, path)
             return
         stored = _rows(spark, path, [table.folders[b] for b in touched if b in table.folders])
         keys = stage.select(*REPORT_KEY).distinct()
         kept = stored.join(keys, _key_cond(stored, keys, null_safe), "left_anti")
-        publish(spark, path, buckets, table.folders | _write_buckets(spark, kept.unionByName(stage), path, buckets))
+        publish(spark, path, table.buckets, table.folders | _write_buckets(spark, kept.unionByName(stage), path, table.buckets))
     finally:
         remove_own_dir(spark, run)
 
 
-def cluster_by_keys(rows: DataFrame, partitions: int) -> DataFrame:
-    """Rows distributed by customer and sorted by customer, order and merchant within each part."""
-    return (rows.repartition(partitions, "customer_id")
-            .sortWithinPartitions(F.col("customer_id").asc_nulls_first(),
-                                  F.col("order_id").asc_nulls_first(),
-                                  F.col("merchant_id").asc_nulls_first()))
+def _stage(spark: SparkSession, batch: DataFrame, table: Version | None, run: str) -> tuple[DataFrame | None, list[int]]:
+    """The batch as written to the folder `run`, and the buckets of the table that its rows fall in; None if it has no rows."""
+    (conform_serving_schema(batch).withColumn("bucket", bucket_of(F.col("customer_id"), table.buckets if table else 1))
+     .write.partitionBy("bucket").parquet(run))
+    touched = [int(name.split("=")[1]) for name in list_folders(spark, run) if name.startswith("bucket=")]
+    if not touched:
+        return None, []
+    stage = spark.read.schema(SERVING_SCHEMA).parquet(*(f"{run}/bucket={b}" for b in touched))
+    check_widths(stage)
+    return stage, touched
+
+
+def replace_orders(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Replace all serving rows of the staged orders, whatever their customer, merchant or status, in one commit.
+
+    Rows without an order id are never deleted.  An order's older rows may lie under other customers, so the order ids
+    of the whole table are read, but only buckets that hold some of these orders are rewritten.
+    """
+    table, run = read_version(spark, path), new_run_dir(spark, "serving-stage")
+    try:
+        stage, touched = _stage(spark, batch, table, run)
+        if stage is None:
+            return
+        if table is None:
+            create_serving_table(spark, stage, path)
+            return
+        orders = stage.select("order_id").distinct()
+        held = read_serving(spark, path, table.number).join(orders, "order_id", "left_semi")
+        held = held.select(bucket_of(F.col("customer_id"), table.buckets).alias("bucket")).distinct()
+        touched = {*touched, *(row.bucket for row in held.collect())}
+        kept = _rows(spark, path, [table.folders[b] for b in touched if b in table.folders]).join(orders, "order_id", "left_anti")
+        others = {b: folder for b, folder in table.folders.items() if b not in touched}
+        publish(spark, path, table.buckets, others | _write_buckets(spark, kept.unionByName(stage), path, table.buckets))
+    finally:
+        remove_own_dir(spark, run)
+
+
+def counted_changes(signed: DataFrame, by: list[str]) -> DataFrame:
+    """The rows whose number changed, for each value of `by`: `change` (insert or delete) and `n_copies`, from rows with a `sign`."""
+    return (signed.groupBy(*by, *SERVING_COLUMNS).agg(F.sum("sign").alias("_n")).where("_n != 0")
+            .select(*by, F.when(F.col("_n") > 0, "insert").otherwise("delete").alias("change"), *SERVING_COLUMNS, F.abs("_n").alias("n_copies")))
+
+
+def version_changes(spark: SparkSession, path: str, old: int, new: int) -> DataFrame:
+    """The rows by which two versions of the table differ; only buckets rewritten between them are read."""
+    before, after = (set(read_version(spark, path, number).folders.values()) for number in (old, new))
+    gone, came = _rows(spark, path, list(before - after)), _rows(spark, path, list(after - before))
+    return counted_changes(came.withColumn("sign", F.lit(1)).unionByName(gone.withColumn("sign", F.lit(-1))), [])
+
+
+def upsert_changes(stored: DataFrame, batches: DataFrame, batch: str) -> DataFrame:
+    """What one upsert for each value of `batch`, in ascending order, changes in a table that holds the rows `stored`.
+
+    Nulls are equal in keys.  No load is run: the rows of a key stay from their own batch until the key's next one, so
+    they count once when they come and once when they go.  A row that is deleted and inserted again cancels out.
+    """
+    # Stored rows are a batch before all others.
+    rows = batches.select(F.col(batch), *SERVING_COLUMNS).unionByName(stored.select(F.lit("").alias(batch), *SERVING_COLUMNS))
+    rows = rows.withColumn("_key", F.struct(*REPORT_KEY))
+    # A key has one row for each of its batches here, however many rows it has in them.
+    following = F.lead(batch).over(Window.partitionBy("_key").orderBy(batch))
+    spans = rows.select("_key", batch).distinct().withColumn("_next", following)
+    steps = F.explode(F.array(F.struct(F.col(batch).alias("at"), F.lit(1).alias("sign")), F.struct(F.col("_next").alias("at"), F.lit(-1).alias("sign"))))
+    signed = rows.join(spans, ["_key", batch]).select(*SERVING_COLUMNS, steps.alias("_step"))
+    return counted_changes(signed.where("_step.at != ''").select(F.col("_step.at").alias(batch), *SERVING_COLUMNS, "_step.sign"), [batch])
+
+
+def cluster_by_keys(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows distributed by customer and sorted by customer, order and merchant within each part.
+
+    Without a number of `partitions`, adaptive execution joins parts until they have its advisory size.
+    """
+    dealt = rows.repartition(partitions, "customer_id") if partitions else rows.repartition("customer_id")
+    return dealt.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in ("customer_id", "order_id", "merchant_id")])

@@ -237,7 +237,7 @@ def compact_lake_partition(spark: SparkSession, tables_dir: str, run_date: str |
     return lk.scan_table_by_date(spark, lake, "order_items", d)
 
 
-def cluster_serving_files(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
+def cluster_serving_files(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """The serving table rewritten clustered by customer and sorted within files; rows unchanged."""
     run = new_run_dir(spark, "cluster-serving")
     path = f"{run}/serving_clustered"

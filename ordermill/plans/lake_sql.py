@@ -313,7 +313,44 @@ EXTRACT_ITEMS = _extract("items", "*")
 EXTRACT_SHOPPER = _extract("shopper", "*")
 EXTRACT_BILLING_ADDRESS = _extract("billing_address", "*")
 
+# The serving table with the report of every order's latest document in place of the order's older rows.
+CURRENT_REPORT_LOAD = f"""
+WITH src AS (
+  SELECT * REPLACE ("order".M.id.S AS folder_date) FROM order_docs WHERE "order".M.id.S IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY "order".M.id.S ORDER BY landed_at DESC, file_key DESC) = 1),
+{_tables("src")},
+rows AS (SELECT DISTINCT * FROM ({_report("")})),
+stage AS ({_as_serving("rows")}),
+loaded AS (SELECT * FROM stage WHERE order_id NOT IN (SELECT order_id FROM stage WHERE {_WIDE}))
+SELECT {_SERVING} FROM loaded
+UNION ALL
+SELECT {_SERVING} FROM serving_report WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM loaded)"""
+
+# The serving table as it stands after the load of each folder date, and where it differs from the one before.
+SERVING_CHANGE_FEED = f"""
+WITH src AS (SELECT * FROM order_docs),
+{_tables("src")},
+reports AS (SELECT DISTINCT * FROM ({_report("")})),
+stage AS ({_as_serving("reports")}),
+batches AS (
+  SELECT * FROM stage WHERE date NOT IN (SELECT date FROM stage WHERE {_WIDE})
+  UNION ALL
+  SELECT {_SERVING}, '' AS date FROM serving_report),
+loads AS (
+  SELECT date AS load, row_number() OVER (ORDER BY date) AS n
+  FROM (SELECT '' AS date UNION SELECT folder_date FROM order_docs)),
+states AS (
+  SELECT n, batches.* FROM loads JOIN batches ON date <= load
+  QUALIFY date = max(date) OVER (PARTITION BY n, customer_id, order_id, merchant_id, status)),
+steps AS (SELECT n, 1 AS sign, {_SERVING} FROM states UNION ALL SELECT n + 1, -1, {_SERVING} FROM states),
+changes AS (SELECT n, {_SERVING}, sum(sign) AS total FROM steps GROUP BY ALL HAVING sum(sign) <> 0)
+SELECT load AS folder_date, CASE WHEN total > 0 THEN 'insert' ELSE 'delete' END AS change, {_SERVING},
+       abs(total)::BIGINT AS n_copies
+FROM changes JOIN loads USING (n) WHERE load <> ''"""
+
 STATEMENTS = {
+    "current_report_load": CURRENT_REPORT_LOAD,
+    "serving_change_feed": SERVING_CHANGE_FEED,
     "merge_entity_tables": MERGE_ENTITY_TABLES,
     "merge_report_insert_only": MERGE_REPORT_INSERT_ONLY,
     "order_report_to_date": ORDER_REPORT_TO_DATE,

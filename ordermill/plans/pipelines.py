@@ -151,14 +151,18 @@ def upsert_days_at_once(spark: SparkSession, rows: DataFrame, serving_path: str)
     return _upsert(spark, last_loadable_rows(rows, "date"), serving_path, True, "several days")
 
 
-def last_loadable_rows(rows: DataFrame, batch: str) -> DataFrame:
-    """The report rows that a key has in its last batch (nulls equal), without batches that hold a value too wide to load."""
+def loadable_batches(rows: DataFrame, batch: str) -> DataFrame:
+    """The report rows of batches in which no value is too wide for the serving table."""
     too_wide = F.lit(False)
     for c in rows.columns:
         if c.lower() in serving.SERVING_COLUMNS:
             too_wide = too_wide | (F.octet_length(c) > serving.SERVING_WIDTH_BYTES)
-    rejected = rows.where(too_wide).select(batch).distinct()
-    keyed = rows.join(rejected, batch, "left_anti").withColumn("_key", F.struct(*REPORT_KEY))
+    return rows.join(rows.where(too_wide).select(batch).distinct(), batch, "left_anti")
+
+
+def last_loadable_rows(rows: DataFrame, batch: str) -> DataFrame:
+    """The report rows that a key has in its last batch (nulls equal), without batches that hold a value too wide to load."""
+    keyed = loadable_batches(rows, batch).withColumn("_key", F.struct(*REPORT_KEY))
     # One row for each key and task reaches the shuffle, however many lines and batches a key has.
     last = keyed.groupBy("_key").agg(F.max(batch).alias(batch))
     return keyed.join(last, ["_key", batch], "left_semi").drop("_key")

@@ -73,3 +73,35 @@ def test_several_days_at_once_equal_one_load_per_day(spark):
     pl.upsert_by_day(spark, days, f"{run}/by_day")
     found = spark_rows(serving.read_serving(spark, f"{run}/together"))
     assert found == spark_rows(serving.read_serving(spark, f"{run}/by_day")) and sum(found.values()) == 4
+
+
+def test_feed_of_changes_equals_the_differences_between_versions(spark):
+    # Copies, a key that comes back unchanged or with fewer copies, null key parts and stored rows that nothing replaces.
+    schema = "date string, customer_id string, order_id string, merchant_id string, status string, description string"
+    batches = [("2022-01-01", "a", "1", "m", "s", "x"), ("2022-01-01", "a", "1", "m", "s", "y"), ("2022-01-02", "a", "1", "m", "s", "x"),
+               ("2022-01-03", "a", "1", "m", "s", "x"), ("2022-01-03", None, "2", None, "s", "y"), ("2022-01-04", None, "2", None, "s", "z")]
+    stored = [("", "a", "1", "m", "s", "x"), ("", "a", "1", "m", "s", "x"), ("", None, "2", None, "s", "y"), ("", "b", None, "m", "s", "y")]
+    empty = {c: F.lit(None).cast("string") for c in SERVING_COLUMNS if c not in schema}
+    days, stored = (spark.createDataFrame(rows, schema).withColumns(empty) for rows in (batches, stored))
+    path = f"{new_run_dir(spark, 'feed')}/serving"
+    serving.create_serving_table(spark, stored, path, buckets=3)
+    pl.upsert_by_day(spark, days, path)
+    feed = serving.upsert_changes(stored.select(*SERVING_COLUMNS), days, "date")
+    for version in (1, 2, 3, 4):
+        day = feed.where(F.col("date") == f"2022-01-0{version}").drop("date")
+        assert spark_rows(day) == spark_rows(serving.version_changes(spark, path, version, version + 1))
+    assert feed.where("date = '2022-01-01'").count() == 2
+    assert serving.version_changes(spark, path, 3, 3).isEmpty()
+
+
+def test_an_order_is_replaced_under_every_customer(spark, rows):
+    path = f"{new_run_dir(spark, 'orders')}/serving"
+    stored = rows.withColumn("order_id", F.when(~F.col("customer_id").endswith("7"), F.substring("customer_id", -1, 1)))
+    serving.create_serving_table(spark, stored, path, buckets=7)
+    batch = stored.where("order_id = '5'").limit(1).withColumn("customer_id", F.lit("someone else"))
+    for _ in range(2):
+        serving.replace_orders(spark, batch, path)
+        expected = stored.where("order_id is null or order_id != '5'").unionByName(batch)
+        assert spark_rows(serving.read_serving(spark, path)) == spark_rows(expected)
+    serving.replace_orders(spark, batch.limit(0), path)
+    assert serving.read_serving(spark, path).where("order_id is null").count() == 6
