@@ -15,11 +15,13 @@ new date enter, and rows of one date sharing a key all enter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import MERGE_KEYS, REPORT_KEY, lake_schema
-from ordermill.session import path_exists
+from ordermill.session import path_exists, run_together
 
 
 def table_path(lake: str, table: str) -> str:
@@ -61,6 +63,11 @@ def append_partitioned(df: DataFrame, lake: str, table: str) -> None:
     write_partitioned(df, lake, table)
 
 
+def append_tables(tables: dict[str, DataFrame], lake: str) -> None:
+    """Append rows to several tables."""
+    run_together([partial(append_partitioned, df, lake, name) for name, df in tables.items()])
+
+
 def key_match(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> Column:
     cond = None
     for k in keys:
@@ -69,39 +76,30 @@ def key_match(left: DataFrame, right: DataFrame, keys: list[str], null_safe: boo
     return cond
 
 
+def first_date_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows an insert-only merge of all dates in order would store: per key (nulls equal), those of its first date.
+
+    The first dates are grouped from the keys alone and joined back, so a key that holds a large share of the rows is
+    counted before the shuffle, and its rows can be split over tasks.
+    """
+    first = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min("date").alias("_first"))
+    same = F.col("date") == F.col("_first")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return df.join(first, same, "left_semi")
+
+
 def rows_to_merge(spark: SparkSession, source: DataFrame, lake: str, table: str, keys: list[str],
                   null_safe: bool = True, single_date: bool = False) -> DataFrame:
     """Source rows an insert-only merge would add to the stored table.
 
-    Against a stored table, null-safe keys are compared as one struct column:
-    struct equality treats null fields as equal, and the anti-join and the
-    first-date window then share one hash partitioning, so the source is
-    shuffled once.  Without a stored table only the window is needed, and it
-    partitions on the key columns directly (window partitions already put
-    nulls together), which hashes and sorts faster than a struct.
+    Several dates merged at once behave as consecutive daily merges: per key only the rows of its first date count.
     """
-    fresh, partition = source, [F.col(k) for k in keys]
+    fresh = source if single_date else first_date_rows(source, keys)
     if path_exists(spark, table_path(lake, table)):
-        if null_safe:
-            fresh = source.withColumn("_key", F.struct(*keys))
-            stored = read_lake_table(spark, lake, table).select(F.struct(*keys).alias("_key"))
-            fresh = fresh.join(stored, "_key", "left_anti")
-            partition = [F.col("_key")]
-        else:
-            stored = read_lake_table(spark, lake, table).select(*keys)
-            fresh = source.join(stored, key_match(source, stored, keys, False), "left_anti")
-    if not single_date:
-        # Several dates merged at once behave as consecutive daily merges: per
-        # key keep the rows of its first date.
-        first = F.min("date").over(Window.partitionBy(*partition))
-        fresh = fresh.withColumn("_first", first).where(F.col("date") == F.col("_first")).drop("_first")
-    return fresh.drop("_key") if "_key" in fresh.columns else fresh
-
-
-def first_date_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows an insert-only merge of all dates in order would store: per key (nulls equal), those of its first date."""
-    first = F.min("date").over(Window.partitionBy(*keys))
-    return df.withColumn("_first", first).where(F.col("date") == F.col("_first")).drop("_first")
+        stored = read_lake_table(spark, lake, table).select(*keys)
+        fresh = fresh.join(stored, key_match(fresh, stored, keys, null_safe), "left_anti")
+    return fresh
 
 
 def merge_insert_only(spark: SparkSession, source: DataFrame, lake: str, table: str,
@@ -118,8 +116,8 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, lake: str, table:
 def merge_entities(spark: SparkSession, tables: dict[str, DataFrame], lake: str,
                    null_safe: bool = True, single_date: bool = True) -> None:
     """Insert-only merge of all six entity tables, each on its merge key."""
-    for name, df in tables.items():
-        merge_insert_only(spark, df, lake, name, MERGE_KEYS[name], null_safe, single_date)
+    run_together([partial(merge_insert_only, spark, df, lake, name, MERGE_KEYS[name], null_safe, single_date)
+                  for name, df in tables.items()])
 
 
 def merge_report(spark: SparkSession, report: DataFrame, lake: str, null_safe: bool = True,

@@ -77,9 +77,8 @@ def run_append_day(spark: SparkSession, batch: DataFrame, lake: str, serving_pat
         loaded = load_stored_report(spark, lake, serving_path, run_date)
         return loaded if loaded.status == "serving_rejected" else RunResult(run_date, "skipped", "partition already written")
     tables = normalize.normalize_batch(batch, run_date)
-    for name, df in tables.as_dict().items():
-        if not (skip_existing and lk.partition_exists(spark, lake, name, run_date)):
-            lk.append_partitioned(df, lake, name)
+    lk.append_tables({name: df for name, df in tables.as_dict().items()
+                      if not (skip_existing and lk.partition_exists(spark, lake, name, run_date))}, lake)
     # The run's report is staged once: the lake append and the serving load
     # both read the stage, and the report partition, written last, marks a
     # complete day.
@@ -129,10 +128,9 @@ def backfill_merge(spark: SparkSession, docs: DataFrame, lake: str, date_col: Co
     lk.merge_entities(spark, tables.as_dict(), lake, null_safe=True, single_date=False)
     if not with_report:
         return
-    dates = docs.select(date_col.cast("string").alias("date")).distinct()
-    stored = lake_tables(spark, lake)
-    # Reports of the merged dates only, each from stored rows of its own date.
-    stored = Tables(**{n: df.join(dates, "date", "left_semi") for n, df in stored.as_dict().items()})
+    # Reports of the merged dates only, each from stored rows of its own date; the list lets scans leave out other dates.
+    dates = [row.date for row in docs.select(date_col.cast("string").alias("date")).distinct().collect()]
+    stored = Tables(**{n: df.where(F.col("date").isin(dates)) for n, df in lake_tables(spark, lake).as_dict().items()})
     day_reports = report.order_report_by_date(stored)
     if new_report_path is None:
         lk.merge_report(spark, day_reports, lake, null_safe=True, single_date=False)
@@ -180,11 +178,9 @@ def upsert_by_day(spark: SparkSession, rows: DataFrame, serving_path: str) -> li
 
 def append_all_days(spark: SparkSession, docs: DataFrame, lake: str) -> None:
     """Append mode for every folder date at once: six tables and the distinct report per date."""
-    tables = normalize.normalize_batch(docs, F.col("folder_date"))
-    for name, df in tables.as_dict().items():
-        lk.append_partitioned(df, lake, name)
+    tables = normalize.normalize_batch(docs, F.col("folder_date")).as_dict()
     narrow = normalize.report_inputs(docs, F.col("folder_date"))
-    lk.append_partitioned(report.order_report_by_date(narrow).distinct(), lake, "report")
+    lk.append_tables(tables | {"report": report.order_report_by_date(narrow).distinct()}, lake)
 
 
 def register_lake_tables(spark: SparkSession, lake: str, database: str) -> list[str]:

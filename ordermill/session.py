@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -101,3 +104,14 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, p = hadoop_fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def run_together(writes: list[Callable[[], None]]) -> None:
+    """Run writes that don't need each other at once, so that the last tasks of one leave no executors idle.
+
+    All are run to their end; then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(max(1, len(writes))) as threads:
+        started = [threads.submit(inheritable_thread_target(write)) for write in writes]
+    for write in started:
+        write.result()
