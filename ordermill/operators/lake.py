@@ -63,9 +63,9 @@ def append_partitioned(df: DataFrame, lake: str, table: str) -> None:
     write_partitioned(df, lake, table)
 
 
-def append_tables(tables: dict[str, DataFrame], lake: str) -> None:
+def append_tables(spark: SparkSession, tables: dict[str, DataFrame], lake: str) -> None:
     """Append rows to several tables."""
-    run_together([partial(append_partitioned, df, lake, name) for name, df in tables.items()])
+    run_together(spark, [partial(append_partitioned, df, lake, name) for name, df in tables.items()])
 
 
 def key_match(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> Column:
@@ -116,8 +116,8 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, lake: str, table:
 def merge_entities(spark: SparkSession, tables: dict[str, DataFrame], lake: str,
                    null_safe: bool = True, single_date: bool = True) -> None:
     """Insert-only merge of all six entity tables, each on its merge key."""
-    run_together([partial(merge_insert_only, spark, df, lake, name, MERGE_KEYS[name], null_safe, single_date)
-                  for name, df in tables.items()])
+    run_together(spark, [partial(merge_insert_only, spark, df, lake, name, MERGE_KEYS[name], null_safe, single_date)
+                         for name, df in tables.items()])
 
 
 def merge_report(spark: SparkSession, report: DataFrame, lake: str, null_safe: bool = True,

@@ -77,8 +77,8 @@ def run_append_day(spark: SparkSession, batch: DataFrame, lake: str, serving_pat
         loaded = load_stored_report(spark, lake, serving_path, run_date)
         return loaded if loaded.status == "serving_rejected" else RunResult(run_date, "skipped", "partition already written")
     tables = normalize.normalize_batch(batch, run_date)
-    lk.append_tables({name: df for name, df in tables.as_dict().items()
-                      if not (skip_existing and lk.partition_exists(spark, lake, name, run_date))}, lake)
+    lk.append_tables(spark, {name: df for name, df in tables.as_dict().items()
+                             if not (skip_existing and lk.partition_exists(spark, lake, name, run_date))}, lake)
     # The run's report is staged once: the lake append and the serving load
     # both read the stage, and the report partition, written last, marks a
     # complete day.
@@ -180,7 +180,7 @@ def append_all_days(spark: SparkSession, docs: DataFrame, lake: str) -> None:
     """Append mode for every folder date at once: six tables and the distinct report per date."""
     tables = normalize.normalize_batch(docs, F.col("folder_date")).as_dict()
     narrow = normalize.report_inputs(docs, F.col("folder_date"))
-    lk.append_tables(tables | {"report": report.order_report_by_date(narrow).distinct()}, lake)
+    lk.append_tables(spark, tables | {"report": report.order_report_by_date(narrow).distinct()}, lake)
 
 
 def register_lake_tables(spark: SparkSession, lake: str, database: str) -> list[str]:

@@ -63,7 +63,7 @@ def triggered_runs(spark: SparkSession, events: DataFrame, files: DataFrame, lak
     def dated(df: DataFrame) -> DataFrame:
         return df.join(dates, "date").withColumn("date", F.col("run_date")).drop("run_date")
 
-    lk.append_tables({name: dated(df) for name, df in (tables.as_dict() | {"report": day_reports}).items()}, lake)
+    lk.append_tables(spark, {name: dated(df) for name, df in (tables.as_dict() | {"report": day_reports}).items()}, lake)
     serving.upsert_delete_insert(spark, last_loadable_rows(day_reports, "date"), serving_path, null_safe=True)
 
 

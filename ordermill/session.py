@@ -106,12 +106,12 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def run_together(writes: list[Callable[[], None]]) -> None:
+def run_together(spark: SparkSession, writes: list[Callable[[], None]]) -> None:
     """Run writes that don't need each other at once, so that the last tasks of one leave no executors idle.
 
     All are run to their end; then the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(max(1, len(writes))) as threads:
-        started = [threads.submit(inheritable_thread_target(write)) for write in writes]
+        started = [threads.submit(inheritable_thread_target(spark)(write)) for write in writes]
     for write in started:
         write.result()

@@ -32,6 +32,17 @@ def scan_json_documents(spark: SparkSession, paths: list[str] | str, schema: T.S
     return df.withColumn("file_key", F.col("_metadata.file_path"))
 
 
+def parse_daily_folder(spark: SparkSession, root: str, run_date: str, parsed: str, multi_line: bool = True) -> DataFrame:
+    """As `scan_daily_folder`, but each file is parsed once, into Parquet in the new folder `parsed`.
+
+    A daily run reads its batch once for every table; this way it doesn't parse the JSON each time, and a malformed
+    file ends the run before anything is written to the lake.
+    """
+    batch = scan_daily_folder(spark, root, run_date, multi_line)
+    batch.write.parquet(parsed)
+    return spark.read.schema(batch.schema).parquet(parsed)
+
+
 def scan_daily_folder(spark: SparkSession, root: str, run_date: str, multi_line: bool = True) -> DataFrame:
     """All documents in ``<root>/<run_date>``, with ``folder_date``; empty when the folder is missing."""
     folder = f"{root.rstrip('/')}/{run_date}"

@@ -18,7 +18,7 @@ from ordermill.operators import lake as lk
 from ordermill.operators import normalize, report, serving
 from ordermill.plans import pipelines as pl
 from ordermill.schemas import DOCUMENT_SCHEMA
-from ordermill.sources.json_files import scan_daily_folder
+from ordermill.sources.json_files import parse_daily_folder, scan_daily_folder
 
 GOLDEN = {
     "merchantId": {"S": "M1"}, "customerId": {"S": "C1"}, "status": {"S": "OPEN"},
@@ -248,6 +248,23 @@ def test_daily_folder_of_json_files_round_trips(spark):
     assert set(rows(report.order_report(normalize.normalize_batch(batch, D1), D1))) == GOLDEN_REPORT
 
 
+def test_a_day_is_parsed_once_and_malformed_files_end_it_first(spark):
+    run = _lake()
+    folder = os.path.join(run, "raw", D1)
+    os.makedirs(folder)
+    with open(os.path.join(folder, "order-1.json"), "w") as f:
+        json.dump(GOLDEN, f, indent=2)
+    batch = parse_daily_folder(spark, f"{run}/raw", D1, f"{run}/parsed")
+    assert rows(batch) == rows(scan_daily_folder(spark, f"{run}/raw", D1))
+    assert all(path.endswith(".parquet") for path in batch.inputFiles())
+    assert parse_daily_folder(spark, f"{run}/raw", "1999-01-01", f"{run}/nothing").isEmpty()
+    # Made up for the test: a file that was cut off while it was written.
+    with open(os.path.join(folder, "order-2.json"), "w") as f:
+        f.write(json.dumps(GOLDEN)[:50])
+    with pytest.raises(Exception, match="(?i)malformed"):
+        parse_daily_folder(spark, f"{run}/raw", D1, f"{run}/again")
+
+
 def test_merge_backfill_equals_day_by_day(spark, sf001):
     docs_all = spark.read.parquet(os.path.join(sf001, "order_docs.parquet"))
     dates = sorted(r[0] for r in docs_all.select("folder_date").distinct().collect())[:6]
