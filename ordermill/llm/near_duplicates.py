@@ -163,32 +163,44 @@ def _similar_signatures(batches):
 
 
 class ShingleSets:
-    """The shingle sets of some texts; `similar` compares many pairs of them at once."""
+    """The shingle sets of some texts in groups; `similar` compares many texts with one text of each group at once.
 
-    def __init__(self, texts: pa.Array):
-        owner, self.hashes = Words(texts, LOWER).shingles()
+    Only shingles that several texts of a group have are kept, numbered by group, as no others can be in an intersection.
+    A text with too few of them is like no other, which is known without comparing it.
+    """
+
+    def __init__(self, texts: pa.Array, group: np.ndarray):
+        owner, hashes = Words(texts, LOWER).shingles()
         self.sizes = np.bincount(owner, minlength=len(texts))
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.all = np.sort(self.hashes + mix(owner.astype(np.uint64)))
+        _, number, count = np.unique(hashes + mix(group[owner].astype(np.uint64)), return_inverse=True, return_counts=True)
+        common = count[number] > 1
+        self.numbers, self.marked = number[common], np.zeros(len(count), bool)
+        self.common = np.bincount(owner[common], minlength=len(texts))
+        self.starts = np.cumsum(self.common) - self.common
+
+    def _numbers(self, rows: np.ndarray) -> np.ndarray:
+        n = self.common[rows]
+        return self.numbers[np.arange(n.sum()) + np.repeat(self.starts[rows] - np.cumsum(n) + n, n)]
 
     def similar(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-        small, large = np.minimum(self.sizes[rows], self.sizes[others]), np.maximum(self.sizes[rows], self.sizes[others])
-        out = (100 * small >= MIN_PERCENT * large) & (small > 0)
-        for part in np.array_split(np.flatnonzero(out), max(1, int(self.sizes[rows[out]].sum() // 1_000_000))):
+        """Whether each row's set is similar to its other's; rows of one group have the same other."""
+        most, least = np.minimum(self.common[rows], self.common[others]), np.maximum(self.sizes[rows], self.sizes[others])
+        out = (100 * most >= MIN_PERCENT * least) & (most > 0)
+        for part in np.array_split(np.flatnonzero(out), max(1, int(self.common[rows[out]].sum() // 1_000_000))):
             if len(part):
-                a, b, n = rows[part], others[part], self.sizes[rows[part]]
-                ends = np.cumsum(n)
-                at = np.arange(ends[-1]) + np.repeat(self.starts[a] - ends + n, n)
-                keys = self.hashes[at] + np.repeat(mix(b.astype(np.uint64)), n)
-                found = self.all[np.minimum(np.searchsorted(self.all, keys), len(self.all) - 1)] == keys
-                both = np.add.reduceat(found.astype(np.int64), ends - n)
-                out[part] = 100 * both >= MIN_PERCENT * (n + self.sizes[b] - both)
+                a, b = rows[part], others[part]
+                marks = self._numbers(np.unique(b))
+                self.marked[marks] = True
+                n = self.common[a]
+                both = np.add.reduceat(self.marked[self._numbers(a)], np.cumsum(n) - n, dtype=np.int64)
+                self.marked[marks] = False
+                out[part] = 100 * both >= MIN_PERCENT * (self.sizes[a] + self.sizes[b] - both)
         return out
 
 
 def _similar_sets(batches):
     for group, table in whole_groups(batches, 3):
-        yield _links(table.column("id"), walk(group, ShingleSets(table.column("text").combine_chunks()).similar))
+        yield _links(table.column("id"), walk(group, ShingleSets(table.column("text").combine_chunks(), group).similar))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -149,6 +149,16 @@ def test_near_duplicate_groups(docs, monkeypatch, block):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_many_texts_around_one_passage_take_no_time():
+    passage = " ".join(f"s{i}" for i in range(180))
+    texts = [f"{passage} " + " ".join(f"own{k}x{i}" for i in range(120)) for k in range(1200)]
+    texts += [f"{texts[0]} end", "b " + texts[1]]
+    group, began = np.zeros(len(texts), np.int64), time.process_time()
+    root = near_duplicates.walk(group, near_duplicates.ShingleSets(pa.array(texts), group).similar)
+    assert root.tolist() == [*range(1200), 0, 1]
+    assert time.process_time() - began < 8
+
+
 def test_one_of_each_group_stays_and_rows_without_id_too(spark):
     text = "one two three four five six seven eight nine"
     rows = table(spark, [text, text, text, text, "other words", None], [4, 4, 7, None, 9, 9])
