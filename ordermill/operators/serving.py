@@ -7,26 +7,28 @@ created and is kept with it; `create_serving_table` over the stored rows deals
 them out anew.
 
 Data files are never changed.  A version is a small file that names the folder
-of every bucket, and readers take the newest version, so they see a load whole
-or not at all, and what they have begun to read stays.  An upsert:
-
-1. writes the batch, in the table's twelve columns, to a uniquely named stage and
-   fails if a value is wider than 256 bytes in UTF-8;
-2. writes the touched buckets to a new folder (their stored rows minus rows whose
-   key equals a staged key, plus every staged row);
-3. publishes a version in which the new folder replaces those buckets.
-
-A load that stops before step 3 has changed nothing and can be repeated.  Only
-buckets holding staged keys are read and rewritten.  Earlier versions stay
-readable and can be restored; purging the folders that only old versions name is
-left to retention.  One writer at a time per table.
+of every bucket and the loads since these were written, and readers take the
+newest version, so they see a load whole or not at all, and what they have begun
+to read stays.  An upsert:
+
+1. writes the batch, in the table's twelve columns, to a new folder and fails if
+   a value is wider than 256 bytes in UTF-8;
+2. publishes a version with this load added.
+
+A load costs as much as its batch, whatever the table's size.  Readers leave out
+the rows whose key a later load holds.  When the loads have more rows than the
+buckets, or are many, they are worked into the buckets, so each row is rewritten
+a few times at most.  A load that stops before step 2 has changed nothing and can
+be repeated.  Earlier versions stay readable and can be restored; purging the
+folders that only old versions name is left to retention.  One writer at a time
+per table.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +38,8 @@ from ordermill.session import hadoop_fs, list_folders, new_run_dir, read_text, r
 
 #: The least number of buckets, and the rows for which a new table gets one more.
 DEFAULT_BUCKETS, BUCKET_ROWS = 16, 1_000_000
+#: The loads that readers put together at most.
+MOST_LOADS = 100
 
 
 class ServingWidthError(ValueError):
@@ -74,13 +78,24 @@ def bucket_of(customer_id: Column, n: int) -> Column:
     return F.pmod(F.xxhash64(customer_id), F.lit(n)).cast("int")
 
 
+@dataclass(frozen=True)
+class Load:
+    """An upsert that is not worked into the buckets yet: its folder, its number of rows, and whether nulls are equal in its keys."""
+
+    name: str
+    rows: int
+    null_safe: bool
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of the table: its number of buckets, and the folder of each bucket that has rows."""
+    """One state of the table: its number of buckets, the folder of each bucket that has rows, their rows, and the loads since."""
 
     number: int
     buckets: int
     folders: dict[int, str]
+    rows: int
+    loads: tuple[Load, ...] = ()
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
@@ -96,20 +111,25 @@ def read_version(spark: SparkSession, path: str, number: int | None = None) -> V
         return None
     number = known[-1] if number is None else number
     found = json.loads(read_text(spark, f"{path}/versions/{number}"))
-    return Version(number, found["buckets"], {int(b): folder for b, folder in found["folders"].items()})
+    folders = {int(b): folder for b, folder in found["folders"].items()}
+    return Version(number, found["buckets"], folders, found.get("rows", 0), tuple(Load(**load) for load in found.get("loads", [])))
+
 
+def _next_number(spark: SparkSession, path: str) -> int:
+    return max(versions(spark, path), default=0) + 1
 
-def publish(spark: SparkSession, path: str, buckets: int, folders: dict[int, str]) -> None:
-    """Make a new version of the table, in one step."""
-    number = max(versions(spark, path), default=0) + 1
-    write_text(spark, f"{path}/versions/{number}", json.dumps({"buckets": buckets, "folders": folders}, indent=0))
+
+def publish(spark: SparkSession, path: str, version: Version) -> None:
+    """Make a state the newest version of the table, in one step."""
+    number = _next_number(spark, path)
+    write_text(spark, f"{path}/versions/{number}", json.dumps(asdict(replace(version, number=number)), indent=0))
 
 
 def restore_version(spark: SparkSession, path: str, number: int) -> None:
     """Publish an earlier version again, undoing all loads since; nothing happens if it is the newest state already."""
     old, now = read_version(spark, path, number), read_version(spark, path)
-    if (old.buckets, old.folders) != (now.buckets, now.folders):
-        publish(spark, path, old.buckets, old.folders)
+    if replace(old, number=now.number) != now:
+        publish(spark, path, old)
 
 
 def _rows(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
@@ -120,29 +140,55 @@ def _rows(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
 def read_serving(spark: SparkSession, path: str, number: int | None = None) -> DataFrame:
     """The serving table's twelve columns, by default in the newest version; empty when it does not exist yet."""
     version = read_version(spark, path, number)
-    return _rows(spark, path, list(version.folders.values()) if version else [])
+    return _table(spark, path, version) if version else _rows(spark, path, [])
+
+
+def _table(spark: SparkSession, path: str, version: Version) -> DataFrame:
+    """The rows of the buckets and loads, without those whose key a later load holds."""
+    stored = _rows(spark, path, list(version.folders.values()))
+    if not version.loads:
+        return stored
+    columns = ", ".join(f"{c} string" for c in SERVING_COLUMNS)
+    loaded = (spark.read.schema(f"{columns}, load string, bucket int").option("basePath", f"{path}/data")
+              .parquet(*(f"{path}/data/load={load.name}" for load in version.loads)).drop("bucket"))
+    # Names of loads ascend; the buckets' rows are before all of them.
+    rows = stored.withColumn("load", F.lit("")).unionByName(loaded)
+    replaces = F.col("load").isin([load.name for load in version.loads if load.null_safe])
+    filled = F.lit(True)
+    for k in REPORT_KEY:
+        filled = filled & F.col(k).isNotNull()
+    last = loaded.where(replaces | filled).groupBy(*[F.col(k).alias(f"_{k}") for k in REPORT_KEY]).agg(F.max("load").alias("_last"))
+    replaced = F.col("load") < F.col("_last")
+    for k in REPORT_KEY:
+        replaced = replaced & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return rows.join(last, replaced, "left_anti").select(*SERVING_COLUMNS)
 
 
-def _write_buckets(spark: SparkSession, rows: DataFrame, path: str, buckets: int) -> dict[int, str]:
-    """Write rows to a new folder of the table; returns the folder of each bucket that got any."""
-    load = f"load={uuid.uuid4().hex[:12]}"
+def _write_buckets(spark: SparkSession, rows: DataFrame, path: str, buckets: int) -> tuple[str, dict[int, str]]:
+    """Write rows to a new folder of the table; returns its name and the folder of each bucket that got any."""
+    name = f"{_next_number(spark, path):010d}-{uuid.uuid4().hex[:12]}"
     (rows.withColumn("bucket", bucket_of(F.col("customer_id"), buckets)).hint("rebalance", "bucket")
-     .write.partitionBy("bucket").parquet(f"{path}/data/{load}"))
-    return {int(name.split("=")[1]): f"{load}/{name}" for name in list_folders(spark, f"{path}/data/{load}") if name.startswith("bucket=")}
+     .write.partitionBy("bucket").parquet(f"{path}/data/load={name}"))
+    found = [folder for folder in list_folders(spark, f"{path}/data/load={name}") if folder.startswith("bucket=")]
+    return name, {int(folder.split("=")[1]): f"load={name}/{folder}" for folder in found}
+
+
+def _in_buckets(spark: SparkSession, path: str, buckets: int, folders: dict[int, str]) -> Version:
+    """A state without loads, not published yet."""
+    return Version(0, buckets, folders, _rows(spark, path, list(folders.values())).count())
 
 
 def create_serving_table(spark: SparkSession, rows: DataFrame, path: str, buckets: int | None = None) -> None:
     """Publish rows already in serving layout as the whole table, in `buckets` or as many as their number asks for."""
     buckets = buckets or max(DEFAULT_BUCKETS, rows.count() // BUCKET_ROWS)
-    publish(spark, path, buckets, _write_buckets(spark, conform_serving_schema(rows), path, buckets))
+    publish(spark, path, _in_buckets(spark, path, buckets, _write_buckets(spark, conform_serving_schema(rows), path, buckets)[1]))
 
 
-def _key_cond(target: DataFrame, stage: DataFrame, null_safe: bool) -> Column:
-    cond = None
-    for k in REPORT_KEY:
-        c = target[k].eqNullSafe(stage[k]) if null_safe else (target[k] == stage[k])
-        cond = c if cond is None else cond & c
-    return cond
+def _without_loads(spark: SparkSession, path: str, version: Version) -> Version:
+    """The same rows with all loads worked into the buckets."""
+    if not version.loads:
+        return version
+    return _in_buckets(spark, path, version.buckets, _write_buckets(spark, _table(spark, path, version), path, version.buckets)[1])
 
 
 def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_safe: bool = False) -> None:
@@ -152,20 +198,23 @@ def upsert_delete_insert(spark: SparkSession, batch: DataFrame, path: str, null_
     is never deleted.  Duplicates in the batch are all inserted; the key is
     not unique and nothing is deduplicated.
     """
-    table, run = read_version(spark, path), new_run_dir(spark, "serving-stage")
+    table = read_version(spark, path)
+    buckets = table.buckets if table else DEFAULT_BUCKETS
+    name, folders = _write_buckets(spark, conform_serving_schema(batch), path, buckets)
     try:
-        stage, touched = _stage(spark, batch, table, run)
-        if stage is None:
+        staged = _rows(spark, path, list(folders.values()))
+        check_widths(staged)
+        if folders and table is None:
+            create_serving_table(spark, staged, path)
+        elif folders:
+            now = replace(table, loads=(*table.loads, Load(name, staged.count(), null_safe)))
+            full = sum(load.rows for load in now.loads) > now.rows or len(now.loads) > MOST_LOADS
+            publish(spark, path, _without_loads(spark, path, now) if full else now)
             return
-        if table is None:
-            create_serving_table(spark, stage, path)
-            return
-        stored = _rows(spark, path, [table.folders[b] for b in touched if b in table.folders])
-        keys = stage.select(*REPORT_KEY).distinct()
-        kept = stored.join(keys, _key_cond(stored, keys, null_safe), "left_anti")
-        publish(spark, path, table.buckets, table.folders | _write_buckets(spark, kept.unionByName(stage), path, table.buckets))
-    finally:
-        remove_own_dir(spark, run)
+    except BaseException:
+        remove_own_dir(spark, f"{path}/data/load={name}")
+        raise
+    remove_own_dir(spark, f"{path}/data/load={name}")
 
 
 def _stage(spark: SparkSession, batch: DataFrame, table: Version | None, run: str) -> tuple[DataFrame | None, list[int]]:
@@ -195,12 +244,14 @@ def replace_orders(spark: SparkSession, batch: DataFrame, path: str) -> None:
             create_serving_table(spark, stage, path)
             return
         orders = stage.select("order_id").distinct()
-        held = read_serving(spark, path, table.number).join(orders, "order_id", "left_semi")
+        table = _without_loads(spark, path, table)
+        held = _table(spark, path, table).join(orders, "order_id", "left_semi")
         held = held.select(bucket_of(F.col("customer_id"), table.buckets).alias("bucket")).distinct()
         touched = {*touched, *(row.bucket for row in held.collect())}
         kept = _rows(spark, path, [table.folders[b] for b in touched if b in table.folders]).join(orders, "order_id", "left_anti")
         others = {b: folder for b, folder in table.folders.items() if b not in touched}
-        publish(spark, path, table.buckets, others | _write_buckets(spark, kept.unionByName(stage), path, table.buckets))
+        _, written = _write_buckets(spark, kept.unionByName(stage), path, table.buckets)
+        publish(spark, path, _in_buckets(spark, path, table.buckets, others | written))
     finally:
         remove_own_dir(spark, run)
 
@@ -212,9 +263,8 @@ def counted_changes(signed: DataFrame, by: list[str]) -> DataFrame:
 
 
 def version_changes(spark: SparkSession, path: str, old: int, new: int) -> DataFrame:
-    """The rows by which two versions of the table differ; only buckets rewritten between them are read."""
-    before, after = (set(read_version(spark, path, number).folders.values()) for number in (old, new))
-    gone, came = _rows(spark, path, list(before - after)), _rows(spark, path, list(after - before))
+    """The rows by which two versions of the table differ."""
+    gone, came = (read_serving(spark, path, number) for number in (old, new))
     return counted_changes(came.withColumn("sign", F.lit(1)).unionByName(gone.withColumn("sign", F.lit(-1))), [])
 
 

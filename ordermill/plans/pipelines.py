@@ -136,7 +136,7 @@ def backfill_merge(spark: SparkSession, docs: DataFrame, lake: str, date_col: Co
         lk.merge_report(spark, day_reports, lake, null_safe=True, single_date=False)
         return
     lk.rows_to_merge(spark, day_reports, lake, "report", REPORT_KEY, null_safe=True,
-                     single_date=False).write.mode("overwrite").parquet(new_report_path)
+                     single_date=False).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(new_report_path)
     lk.append_partitioned(spark.read.schema(lake_schema("report")).parquet(new_report_path), lake, "report")
 
 

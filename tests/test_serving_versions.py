@@ -105,3 +105,19 @@ def test_an_order_is_replaced_under_every_customer(spark, rows):
         assert spark_rows(serving.read_serving(spark, path)) == spark_rows(expected)
     serving.replace_orders(spark, batch.limit(0), path)
     assert serving.read_serving(spark, path).where("order_id is null").count() == 6
+
+
+def test_a_load_writes_its_own_rows_only(spark, rows, monkeypatch):
+    path = f"{new_run_dir(spark, 'own-rows')}/serving"
+    serving.create_serving_table(spark, rows, path, buckets=2)
+    monkeypatch.setattr(serving, "MOST_LOADS", 4)
+    expected, written = rows, []
+    for day in range(6):
+        batch = rows.where(F.col("customer_id").endswith(str(day))).limit(2).withColumn("description", F.lit(f"day {day}"))
+        before = spark.read.parquet(f"{path}/data").count()
+        serving.upsert_delete_insert(spark, batch, path, null_safe=day % 2 == 0)
+        written.append(spark.read.parquet(f"{path}/data").count() - before)
+        expected = expected.join(batch, "order_id", "left_anti").select(*SERVING_COLUMNS).unionByName(batch)
+        assert spark_rows(serving.read_serving(spark, path)) == spark_rows(expected)
+    # The fifth load finds four others, and all are worked into the buckets.
+    assert written == [2, 2, 2, 2, 62, 2]
