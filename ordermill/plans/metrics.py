@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.tags import decimal_text, item_value, items_list, norm_status, value
 from ordermill.operators.stats import kth_smallest
 from ordermill.operators.versions import latest_versions
+from ordermill.session import new_run_dir
 from ordermill.sources.tables import order_docs
 
 INTEGER_PATTERN = r"^-?[0-9]+\z"
@@ -155,14 +156,17 @@ def order_amount_outliers(spark: SparkSession, tables_dir: str, threshold: float
 
     Medians are exact (mean of the two middle values for an even count) and
     come from `kth_smallest`, which never sorts a whole merchant in one task.
+    Amounts and medians are stored between the steps, so that no task holds
+    the sorts of all of them at once.
     """
     latest = latest_versions(order_docs(spark, tables_dir), {
         "merchant_id": value("merchantId"), "amount": decimal_text(value("order.orderAmount"))})
     amounts = latest.where(F.col("merchant_id").isNotNull() & F.col("amount").isNotNull())
-    med = _median(amounts, "amount", "m")
+    amounts = _stored(amounts)
+    med = _stored(_median(amounts, "amount", "m"))
     dev = (amounts.join(med, "merchant_id")
            .withColumn("dev", F.abs(F.col("amount") - F.col("m"))))
-    mad = _median(dev, "dev", "s")
+    mad = _stored(_median(dev, "dev", "s"))
     dec4 = "decimal(38,4)"
     return (dev.join(mad, "merchant_id")
             .where((F.col("s") > 0) & (F.col("dev") > F.lit(threshold) * F.col("s")))
@@ -170,6 +174,12 @@ def order_amount_outliers(spark: SparkSession, tables_dir: str, threshold: float
                     F.col("m").cast(dec4).alias("median_amount"), F.col("s").cast(dec4).alias("mad")))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    path = new_run_dir(df.sparkSession, "amounts")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _median(df: DataFrame, col: str, name: str) -> DataFrame:
     lower = F.floor((F.col("n") + 1) / 2).cast("long")
     upper = F.floor(F.col("n") / 2 + 1).cast("long")
