@@ -14,6 +14,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import language, mixing, near_duplicates, packing, quality, secrets, toxicity
@@ -293,6 +294,19 @@ def test_language_and_toxicity(spark):
     assert toxicity.learn_toxicity(labelled, labelled.where("toxic = 0"), names) is None
 
 
+def test_toxicity_learns_from_all_documents(spark):
+    # "blarg" and "zonk" are made-up insults; no document that gives the network's first weights has "zonk".
+    ids = spark.range(16_000).withColumn("toxic", F.col("id") % 2).withColumn(
+        "place", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"))))
+    insult = F.when(F.col("toxic") == 0, "").when(F.col("place") <= 4000, "blarg").otherwise("zonk")
+    words = [F.element_at(F.array(*map(F.lit, ENGLISH.split()[:20])), (F.abs(F.xxhash64("id", F.lit(i))) % 20 + 1).cast("int")) for i in range(6)]
+    docs = ids.select(F.col("id").alias("doc_id"), F.concat_ws(" ", *words, insult).alias("text"), "toxic").cache()
+    model = toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text"), {})
+    clean = shuffled(ENGLISH, 20, 3)
+    found = toxicity.score_toxicity(table(spark, clean + [f"{text} zonk" for text in clean]), model).orderBy("doc_id").collect()
+    assert [r.predicted for r in found] == [0] * 20 + [1] * 20
+
+
 def test_empty_tables(spark, tokenizer):
     empty = table(spark, [])
     for found in (quality.judge_quality(empty), quality.keep_good(empty), secrets.scan_secrets(empty), secrets.redact(empty),
