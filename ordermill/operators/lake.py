@@ -20,6 +20,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.spreading import spread
 from ordermill.schemas import MERGE_KEYS, REPORT_KEY, lake_schema
 from ordermill.session import path_exists, run_together
 
@@ -46,26 +47,27 @@ def partition_exists(spark: SparkSession, lake: str, table: str, run_date: str)
     return path_exists(spark, f"{table_path(lake, table)}/date={run_date}")
 
 
-def write_partitioned(df: DataFrame, lake: str, table: str) -> None:
+def write_partitioned(df: DataFrame, lake: str, table: str, spread_by_date: bool = False) -> None:
     """Append rows to a date-partitioned table (columns in the table's order).
 
     The rebalance hint lets adaptive execution size the output: small dates
     share a task and give one file, a very large date is split into several
-    tasks instead of one, so file count and size follow the data.
+    tasks instead of one, so file count and size follow the data.  Rows that
+    are spread by date already are written where they are.
     """
-    cols = [f.name for f in lake_schema(table).fields]
-    (df.select(*cols).hint("rebalance", "date")
+    rows = df.select(*[f.name for f in lake_schema(table).fields])
+    ((rows if spread_by_date else rows.hint("rebalance", "date"))
      .write.mode("append").partitionBy("date").parquet(table_path(lake, table)))
 
 
-def append_partitioned(df: DataFrame, lake: str, table: str) -> None:
+def append_partitioned(df: DataFrame, lake: str, table: str, spread_by_date: bool = False) -> None:
     """Append rows to a date-partitioned table."""
-    write_partitioned(df, lake, table)
+    write_partitioned(df, lake, table, spread_by_date)
 
 
-def append_tables(spark: SparkSession, tables: dict[str, DataFrame], lake: str) -> None:
+def append_tables(spark: SparkSession, tables: dict[str, DataFrame], lake: str, spread_by_date: bool = False) -> None:
     """Append rows to several tables."""
-    run_together(spark, [partial(append_partitioned, df, lake, name) for name, df in tables.items()])
+    run_together(spark, [partial(append_partitioned, df, lake, name, spread_by_date) for name, df in tables.items()])
 
 
 def key_match(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> Column:
@@ -76,26 +78,31 @@ def key_match(left: DataFrame, right: DataFrame, keys: list[str], null_safe: boo
     return cond
 
 
-def first_date_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+def first_date_rows(df: DataFrame, keys: list[str], distinct: bool = False) -> DataFrame:
     """Rows an insert-only merge of all dates in order would store: per key (nulls equal), those of its first date.
 
     The first dates are grouped from the keys alone and joined back, so a key that holds a large share of the rows is
-    counted before the shuffle, and its rows can be split over tasks.
+    counted before the shuffle, and its rows of different dates go to different tasks.  The result is spread by date.  With
+    `distinct`, each row is kept once.
     """
+    if distinct and {*keys, "date"} == {*df.columns}:
+        return spread(df.groupBy(*keys).agg(F.min("date").alias("date")), "date", keys).drop("_part")
     first = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min("date").alias("_first"))
-    same = F.col("date") == F.col("_first")
+    same = (F.col("date") == F.col("_first")) & (F.col("_part") == F.col("_first_part"))
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    return df.join(first, same, "left_semi")
+    rows = spread(df, "date", keys)
+    return (rows.distinct() if distinct else rows).join(spread(first, "_first", [f"_{k}" for k in keys], "_first_part"), same, "left_semi").drop("_part")
 
 
 def rows_to_merge(spark: SparkSession, source: DataFrame, lake: str, table: str, keys: list[str],
-                  null_safe: bool = True, single_date: bool = False) -> DataFrame:
+                  null_safe: bool = True, single_date: bool = False, distinct: bool = False) -> DataFrame:
     """Source rows an insert-only merge would add to the stored table.
 
-    Several dates merged at once behave as consecutive daily merges: per key only the rows of its first date count.
+    Several dates merged at once behave as consecutive daily merges: per key only the rows of its first date count,
+    with `distinct` each once.
     """
-    fresh = source if single_date else first_date_rows(source, keys)
+    fresh = source if single_date else first_date_rows(source, keys, distinct)
     if path_exists(spark, table_path(lake, table)):
         stored = read_lake_table(spark, lake, table).select(*keys)
         fresh = fresh.join(stored, key_match(fresh, stored, keys, null_safe), "left_anti")
@@ -103,24 +110,26 @@ def rows_to_merge(spark: SparkSession, source: DataFrame, lake: str, table: str,
 
 
 def merge_insert_only(spark: SparkSession, source: DataFrame, lake: str, table: str,
-                      keys: list[str], null_safe: bool = True, single_date: bool = False) -> None:
+                      keys: list[str], null_safe: bool = True, single_date: bool = False, distinct: bool = False,
+                      spread_by_date: bool = False) -> None:
     """Insert-only merge of `source` into a stored table on `keys`; a missing table counts as empty.
 
     The stored files are listed when the plan is made, so the anti-join
     never sees the rows this append adds.
     """
-    write_partitioned(rows_to_merge(spark, source, lake, table, keys, null_safe, single_date),
-                      lake, table)
+    spread_by_date = (spread_by_date or not single_date) and not path_exists(spark, table_path(lake, table))
+    write_partitioned(rows_to_merge(spark, source, lake, table, keys, null_safe, single_date, distinct),
+                      lake, table, spread_by_date)
 
 
 def merge_entities(spark: SparkSession, tables: dict[str, DataFrame], lake: str,
                    null_safe: bool = True, single_date: bool = True) -> None:
-    """Insert-only merge of all six entity tables, each on its merge key."""
-    run_together(spark, [partial(merge_insert_only, spark, df, lake, name, MERGE_KEYS[name], null_safe, single_date)
+    """Insert-only merge of all six entity tables, each on its merge key; of several dates each row counts once."""
+    run_together(spark, [partial(merge_insert_only, spark, df, lake, name, MERGE_KEYS[name], null_safe, single_date, not single_date)
                          for name, df in tables.items()])
 
 
 def merge_report(spark: SparkSession, report: DataFrame, lake: str, null_safe: bool = True,
-                 single_date: bool = True) -> None:
+                 single_date: bool = True, spread_by_date: bool = False) -> None:
     """Insert all lines of an unseen (customer, order, merchant, status) key, none of a seen one."""
-    merge_insert_only(spark, report, lake, "report", REPORT_KEY, null_safe, single_date)
+    merge_insert_only(spark, report, lake, "report", REPORT_KEY, null_safe, single_date, spread_by_date=spread_by_date)

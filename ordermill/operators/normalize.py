@@ -11,6 +11,8 @@ of its first line (``orders.items_id``); that is kept as is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ordermill.functions.tags import item_value, items_list, value
 from ordermill.schemas import Tables
 
 DateLike = str | Column
+Distinct = Callable[[DataFrame], DataFrame]
 
 
 def date_column(run_date: DateLike) -> Column:
@@ -26,18 +29,18 @@ def date_column(run_date: DateLike) -> Column:
     return (F.lit(run_date) if isinstance(run_date, str) else run_date).cast("string")
 
 
-def _dated(batch: DataFrame, run_date: DateLike, cols: list[Column]) -> DataFrame:
-    return batch.select(*cols, date_column(run_date).alias("date")).distinct()
+def _dated(batch: DataFrame, run_date: DateLike, cols: list[Column], distinct: Distinct) -> DataFrame:
+    return distinct(batch.select(*cols, date_column(run_date).alias("date")))
 
 
-def _lines(batch: DataFrame, run_date: DateLike, fields: dict[str, str]) -> DataFrame:
+def _lines(batch: DataFrame, run_date: DateLike, fields: dict[str, str], distinct: Distinct = DataFrame.distinct) -> DataFrame:
     """Distinct lines; `fields` names each column's field."""
     exploded = batch.select(date_column(run_date).alias("date"),
                             F.explode(items_list(*fields.values())).alias("line"))
-    return exploded.select(*[item_value(F.col("line"), f).alias(c) for c, f in fields.items()], "date").distinct()
+    return distinct(exploded.select(*[item_value(F.col("line"), f).alias(c) for c, f in fields.items()], "date"))
 
 
-def extract_order_head(batch: DataFrame, run_date: DateLike) -> DataFrame:
+def extract_order_head(batch: DataFrame, run_date: DateLike, distinct: Distinct = DataFrame.distinct) -> DataFrame:
     """customer, merchant, order, shopper and status of each document."""
     return _dated(batch, run_date, [
         value("customerId").alias("customer_id"),
@@ -45,7 +48,7 @@ def extract_order_head(batch: DataFrame, run_date: DateLike) -> DataFrame:
         value("order.id").alias("order_id"),
         value("shopper.id").alias("shopper_id"),
         value("status").alias("status"),
-    ])
+    ], distinct)
 
 
 def first_item_id() -> Column:
@@ -53,7 +56,7 @@ def first_item_id() -> Column:
     return item_value(F.get(items_list(), 0), "id")
 
 
-def extract_orders(batch: DataFrame, run_date: DateLike) -> DataFrame:
+def extract_orders(batch: DataFrame, run_date: DateLike, distinct: Distinct = DataFrame.distinct) -> DataFrame:
     """Order attributes (amounts stay text) and the first line's basket id."""
     return _dated(batch, run_date, [
         value("order.id").alias("id"),
@@ -63,21 +66,21 @@ def extract_orders(batch: DataFrame, run_date: DateLike) -> DataFrame:
         value("order.taxAmount").alias("tax_amount"),
         first_item_id().alias("items_id"),
         value("order.timestamp").alias("timestamp"),
-    ])
+    ], distinct)
 
 
-def extract_order_items(batch: DataFrame, run_date: DateLike) -> DataFrame:
+def extract_order_items(batch: DataFrame, run_date: DateLike, distinct: Distinct = DataFrame.distinct) -> DataFrame:
     """One row per distinct (basket id, product reference, quantity)."""
-    return _lines(batch, run_date, {"id": "id", "item_id": "reference", "quantity": "quantity"})
+    return _lines(batch, run_date, {"id": "id", "item_id": "reference", "quantity": "quantity"}, distinct)
 
 
-def extract_items(batch: DataFrame, run_date: DateLike) -> DataFrame:
+def extract_items(batch: DataFrame, run_date: DateLike, distinct: Distinct = DataFrame.distinct) -> DataFrame:
     """One row per distinct set of product attributes seen on lines."""
     return _lines(batch, run_date, {"id": "reference", "image": "image", "price": "price", "name": "name", "sku": "sku",
-                                    "url": "url"})
+                                    "url": "url"}, distinct)
 
 
-def extract_shopper(batch: DataFrame, run_date: DateLike) -> DataFrame:
+def extract_shopper(batch: DataFrame, run_date: DateLike, distinct: Distinct = DataFrame.distinct) -> DataFrame:
     """Shopper attributes with the billing-address id; one row per version."""
     return _dated(batch, run_date, [
         value("shopper.id").alias("id"),
@@ -88,25 +91,28 @@ def extract_shopper(batch: DataFrame, run_date: DateLike) -> DataFrame:
         value("shopper.birthDate").alias("birthDate"),
         value("shopper.email").alias("email"),
         value("shopper.timestamp").alias("timestamp"),
-    ])
+    ], distinct)
 
 
-def extract_billing_address(batch: DataFrame, run_date: DateLike) -> DataFrame:
+def extract_billing_address(batch: DataFrame, run_date: DateLike, distinct: Distinct = DataFrame.distinct) -> DataFrame:
     """The billing address nested in each shopper."""
     return _dated(batch, run_date, [
         value(f"shopper.billingAddress.{n}").alias(n) for n in
-        ["id", "number", "zipCode", "phoneNumber", "city", "street", "state", "timestamp"]])
+        ["id", "number", "zipCode", "phoneNumber", "city", "street", "state", "timestamp"]], distinct)
+
 
+def normalize_batch(batch: DataFrame, run_date: DateLike, distinct: Distinct = DataFrame.distinct) -> Tables:
+    """All six entity tables of one batch, or of several when `run_date` is a column.
 
-def normalize_batch(batch: DataFrame, run_date: DateLike) -> Tables:
-    """All six entity tables of one batch, or of several when `run_date` is a column."""
+    `distinct` takes out repeated rows, or leaves that to a later step.
+    """
     return Tables(
-        order_head=extract_order_head(batch, run_date),
-        orders=extract_orders(batch, run_date),
-        order_items=extract_order_items(batch, run_date),
-        items=extract_items(batch, run_date),
-        shopper=extract_shopper(batch, run_date),
-        billing_address=extract_billing_address(batch, run_date),
+        order_head=extract_order_head(batch, run_date, distinct),
+        orders=extract_orders(batch, run_date, distinct),
+        order_items=extract_order_items(batch, run_date, distinct),
+        items=extract_items(batch, run_date, distinct),
+        shopper=extract_shopper(batch, run_date, distinct),
+        billing_address=extract_billing_address(batch, run_date, distinct),
     )
 
 
@@ -127,8 +133,15 @@ def report_inputs(batch: DataFrame, run_date: DateLike) -> Tables:
     Only for the distinct report: narrowing changes how often a report row
     occurs, never which rows occur, and shrinks every shuffle of the join
     chain (products keep reference and name instead of six attributes).
+    Of several batches, rows of the first three tables may come repeatedly:
+    `distinct_report_by_date` takes out repeats where it shuffles them anyway.
     """
     full = normalize_batch(batch, run_date).as_dict()
+    if not isinstance(run_date, str):
+        repeated = normalize_batch(batch, run_date, distinct=lambda rows: rows).as_dict()
+        some = {name: repeated[name].select(*REPORT_INPUT_COLUMNS[name], "date") for name in ("order_head", "orders", "order_items")}
+        full["items"] = _lines(batch, run_date, {"id": "reference", "name": "name"})
+        return Tables(**some, **{name: _narrow(full[name], REPORT_INPUT_COLUMNS[name]) for name in ("items", "shopper", "billing_address")})
     # Lines are taken out of the list field by field, so unneeded fields have to be left out from the start.
     full["items"] = _lines(batch, run_date, {"id": "reference", "name": "name"})
     return Tables(**{name: _narrow(full[name], cols) for name, cols in REPORT_INPUT_COLUMNS.items()})

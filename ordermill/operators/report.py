@@ -17,9 +17,12 @@ runtime size of a side is below the broadcast threshold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.spreading import spread
 from ordermill.schemas import REPORT_COLUMNS, Tables
 
 SAME_DAY = "same_day"
@@ -67,42 +70,68 @@ def order_report(tables: Tables, run_date: str, lookup: str = SAME_DAY) -> DataF
 def order_report_by_date(tables: Tables, lookup: str = SAME_DAY) -> DataFrame:
     """Every day's report at once: each join also matches on ``date``.
 
-    Equal to the union of `order_report` over all dates of ``order_head``,
-    computed with one join chain instead of one per day.  With
-    ``lookup="to_date"`` a joined row matches when dated on or before the
+    Equal to the union of `order_report` over all dates of ``order_head``.
+    With ``lookup="to_date"`` a joined row matches when dated on or before the
     head row's date.
     """
-    head = tables.order_head.select(
-        "customer_id", "order_id", "merchant_id", "status", "shopper_id", "date")
-    orders = tables.orders.select(
-        F.col("id").alias("o_id"), F.col("date").alias("o_date"), "order_mount", "description",
-        "tax_amount", "items_id", "timestamp")
-    lines = tables.order_items.select(F.col("id").alias("l_id"), F.col("date").alias("l_date"),
-                                      "item_id", "quantity")
-    items = tables.items.select(F.col("id").alias("i_id"), F.col("date").alias("i_date"),
-                                F.col("name").alias("item_name"))
-    shopper = tables.shopper.select(F.col("id").alias("s_id"), F.col("date").alias("s_date"),
-                                    "billingAddress_id", "email")
-    address = tables.billing_address.select(F.col("id").alias("a_id"), F.col("date").alias("a_date"),
-                                            "phoneNumber")
-    d = F.col("date")
-
-    def on(side: str) -> Column:
-        if lookup == SAME_DAY:
-            return d == F.col(side)
-        if lookup == TO_DATE:
-            return F.col(side) <= d
+    if lookup == SAME_DAY:
+        return _same_day_report(tables).select(*REPORT_COLUMNS)
+    if lookup != TO_DATE:
         raise ValueError(f"lookup must be {SAME_DAY!r} or {TO_DATE!r}, not {lookup!r}")
-
+    head, orders, lines, items, shopper, address = _report_sides(tables)
+    d = F.col("date")
     joined = (head
-              .join(orders, (F.col("order_id") == F.col("o_id")) & on("o_date"), "left")
-              .join(lines, (F.col("l_id") == F.col("items_id")) & on("l_date"), "left")
-              .join(items, (F.col("i_id") == F.col("item_id")) & on("i_date"), "left")
-              .join(shopper, (F.col("s_id") == F.col("shopper_id")) & on("s_date"), "left")
-              .join(address, (F.col("a_id") == F.col("billingAddress_id")) & on("a_date"), "left"))
+              .join(orders, (F.col("order_id") == F.col("o_id")) & (F.col("o_date") <= d), "left")
+              .join(lines, (F.col("l_id") == F.col("items_id")) & (F.col("l_date") <= d), "left")
+              .join(items, (F.col("i_id") == F.col("item_id")) & (F.col("i_date") <= d), "left")
+              .join(shopper, (F.col("s_id") == F.col("shopper_id")) & (F.col("s_date") <= d), "left")
+              .join(address, (F.col("a_id") == F.col("billingAddress_id")) & (F.col("a_date") <= d), "left"))
     return joined.select(*REPORT_COLUMNS)
 
 
+def distinct_report_by_date(tables: Tables) -> DataFrame:
+    """The distinct rows of every day's report, spread by date."""
+    return _same_day_report(tables, DataFrame.distinct).distinct().drop("_part")
+
+
+def _report_sides(tables: Tables) -> tuple[DataFrame, ...]:
+    """What the report reads of the six tables, the dates and ids of all but the first renamed."""
+    def side(table: DataFrame, prefix: str, *columns: str | Column) -> DataFrame:
+        return table.select(F.col("id").alias(f"{prefix}_id"), F.col("date").alias(f"{prefix}_date"), *columns)
+
+    return (tables.order_head.select("customer_id", "order_id", "merchant_id", "status", "shopper_id", "date"),
+            side(tables.orders, "o", "order_mount", "description", "tax_amount", "items_id", "timestamp"),
+            side(tables.order_items, "l", "item_id", "quantity"),
+            side(tables.items, "i", F.col("name").alias("item_name")),
+            side(tables.shopper, "s", "billingAddress_id", "email"),
+            side(tables.billing_address, "a", "phoneNumber"))
+
+
+def _same_day_report(tables: Tables, once: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Every day's report, spread by date and `_part`; `once` may take out repeated rows before the last joins.
+
+    Shoppers get their address and lines their product before either meets the orders, so narrow rows are shuffled
+    rather than those of the report, which arise in the last joins and stay in their tasks.
+    """
+    head, orders, lines, items, shopper, address = _report_sides(tables)
+    contacts = shopper.join(address, (F.col("a_id") == F.col("billingAddress_id")) & (F.col("a_date") == F.col("s_date")), "left")
+    people = head.join(contacts.select("s_id", "s_date", "email", "phoneNumber"),
+                       (F.col("s_id") == F.col("shopper_id")) & (F.col("s_date") == F.col("date")), "left")
+    named = lines.join(items, (F.col("i_id") == F.col("item_id")) & (F.col("i_date") == F.col("l_date")), "left")
+    # Each order's basket once, so that an order's lines are as many as in its basket.
+    baskets = orders.select(F.col("o_id").alias("b_order"), F.col("items_id").alias("b_id"), F.col("o_date").alias("b_date"))
+    bought = (baskets.where("b_order is not null and b_id is not null").distinct()
+              .join(named, (F.col("l_id") == F.col("b_id")) & (F.col("l_date") == F.col("b_date")))
+              .select("b_order", "b_id", "b_date", "item_name", "quantity"))
+    return (once(spread(people.drop("shopper_id", "s_id", "s_date"), "date", ["order_id"]))
+            .join(once(spread(orders, "o_date", ["o_id"], "o_part")),
+                  (F.col("date") == F.col("o_date")) & (F.col("_part") == F.col("o_part")) & (F.col("order_id") == F.col("o_id")), "left")
+            .join(once(spread(bought, "b_date", ["b_order"], "b_part")),
+                  (F.col("date") == F.col("b_date")) & (F.col("_part") == F.col("b_part")) & (F.col("order_id") == F.col("b_order"))
+                  & (F.col("items_id") == F.col("b_id")), "left")
+            .select(*REPORT_COLUMNS, "_part"))
+
+
 def versions_as_of(table: DataFrame, prefix: str) -> DataFrame:
     """One row per id and span of dates: the row last stored by each date of the span, from `_from` up to before `_until`.
 

@@ -9,6 +9,7 @@ read back from storage.  `run_date` defaults to the newest folder date.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ordermill.operators import lake as lk
 from ordermill.operators import normalize, report, serving
 from ordermill.operators.maintenance import compact_partition, partition_file_stats
 from ordermill.plans import pipelines as pl
-from ordermill.schemas import LAKE_TABLES, SERVING_COLUMNS, lake_schema
+from ordermill.schemas import LAKE_TABLES, REPORT_KEY, SERVING_COLUMNS, lake_schema
 from ordermill.session import new_run_dir
 from ordermill.sources.landed import stage_documents
 from ordermill.sources.tables import daily_batch, latest_folder_date, order_docs, read_table, serving_report
@@ -79,8 +80,8 @@ def serving_version_restore(spark: SparkSession, tables_dir: str, run_date: str
     """The serving table after append-mode loads of every folder date and going back to before the load of `run_date`."""
     docs, d, run = _setup(spark, tables_dir, "restore", run_date)
     path, before = _seed_serving(spark, tables_dir, run), {}
-    reports = report.order_report_by_date(normalize.report_inputs(docs, F.col("folder_date"))).distinct()
-    reports.hint("rebalance", "date").write.partitionBy("date").parquet(f"{run}/reports")
+    reports = report.distinct_report_by_date(normalize.report_inputs(docs, F.col("folder_date")))
+    reports.write.partitionBy("date").parquet(f"{run}/reports")
     reports = spark.read.schema(reports.schema).parquet(f"{run}/reports")
     for day in sorted(r[0] for r in docs.select("folder_date").distinct().collect()):
         before[day] = serving.versions(spark, path)[-1]
@@ -97,9 +98,11 @@ def append_lake_to_merge(spark: SparkSession, lake: str, merged: str) -> None:
     have kept, and replayed copies fall together.  The report is built anew from the merged tables.  Moving a lake
     again changes nothing.
     """
-    rows = {table: lk.read_lake_table(spark, lake, table).distinct() for table in lk.MERGE_KEYS}
+    rows = {table: lk.read_lake_table(spark, lake, table) for table in lk.MERGE_KEYS}
     lk.merge_entities(spark, rows, merged, single_date=False)
-    lk.merge_report(spark, report.order_report_by_date(pl.lake_tables(spark, merged)), merged, single_date=False)
+    stored = pl.lake_tables(spark, merged)
+    stored = replace(stored, order_head=lk.first_date_rows(stored.order_head, REPORT_KEY))
+    lk.merge_report(spark, report.order_report_by_date(stored), merged, single_date=True, spread_by_date=True)
 
 
 def serving_upsert_load(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
@@ -131,7 +134,7 @@ def serving_bucket_touch_rate(spark: SparkSession, tables_dir: str, buckets: int
     """The share of the serving table's buckets that the load of each folder date rewrites, to choose their number."""
     dates = order_docs(spark, tables_dir).select("folder_date")
     docs = order_docs(spark, tables_dir)
-    staged = report.order_report_by_date(normalize.report_inputs(docs, F.col("folder_date")))
+    staged = report.distinct_report_by_date(normalize.report_inputs(docs, F.col("folder_date")))
     customers = staged.select(F.col("date").alias("folder_date"), "customer_id").distinct()
     touched = customers.groupBy("folder_date").agg(
         F.count("*").alias("n_customers"), F.count_distinct(serving.bucket_of(F.col("customer_id"), buckets)).alias("touched_buckets"))
@@ -250,7 +253,7 @@ def serving_width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report values of any folder date that would not fit the serving table's 256-byte columns."""
     docs = order_docs(spark, tables_dir)
     tables = normalize.report_inputs(docs, F.col("folder_date"))
-    distinct_rows = report.order_report_by_date(tables).distinct()
+    distinct_rows = report.distinct_report_by_date(tables)
     cand = distinct_rows.select(F.col("date").alias("folder_date"),
                                 *[F.col("phoneNumber" if c == "phonenumber" else c).alias(c)
                                   for c in SERVING_COLUMNS])
@@ -271,7 +274,7 @@ def serving_report_reconciliation(spark: SparkSession, tables_dir: str, first_da
     hi = last_date or latest_folder_date(docs)
     in_range = docs.where((F.col("folder_date") >= F.lit(lo)) & (F.col("folder_date") <= F.lit(hi)))
     tables = normalize.report_inputs(in_range, F.col("folder_date"))
-    lake_side = serving.conform_serving_schema(report.order_report_by_date(tables).distinct())
+    lake_side = serving.conform_serving_schema(report.distinct_report_by_date(tables))
     both = (serving_report(spark, tables_dir).select(*SERVING_COLUMNS, F.lit(1).alias("_s"), F.lit(0).alias("_l"))
             .unionByName(lake_side.select(*SERVING_COLUMNS, F.lit(0).alias("_s"), F.lit(1).alias("_l"))))
     return (both.groupBy(*SERVING_COLUMNS)

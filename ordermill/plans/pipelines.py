@@ -21,13 +21,14 @@ the whole lake.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import lake as lk
 from ordermill.operators import normalize, report, serving
+from ordermill.operators.spreading import distinct_by_date
 from ordermill.schemas import ENTITY_TABLES, LAKE_TABLES, REPORT_KEY, Tables, lake_schema
 from ordermill.session import new_run_dir, remove_own_dir
 
@@ -124,19 +125,21 @@ def backfill_merge(spark: SparkSession, docs: DataFrame, lake: str, date_col: Co
     there first (dated, readable as a report table) and appended from there.
     """
     date_col = date_col if date_col is not None else F.col("folder_date")
-    tables = normalize.normalize_batch(docs, date_col)
+    # The merges take out repeated rows, where they have shuffled them anyway.
+    tables = normalize.normalize_batch(docs, date_col, distinct=lambda rows: rows)
     lk.merge_entities(spark, tables.as_dict(), lake, null_safe=True, single_date=False)
     if not with_report:
         return
     # Reports of the merged dates only, each from stored rows of its own date; the list lets scans leave out other dates.
     dates = [row.date for row in docs.select(date_col.cast("string").alias("date")).distinct().collect()]
     stored = Tables(**{n: df.where(F.col("date").isin(dates)) for n, df in lake_tables(spark, lake).as_dict().items()})
-    day_reports = report.order_report_by_date(stored)
+    # A report row has its key from its head row, so the first dates of keys are found before the report is joined.
+    day_reports = report.order_report_by_date(replace(stored, order_head=lk.first_date_rows(stored.order_head, REPORT_KEY)))
     if new_report_path is None:
-        lk.merge_report(spark, day_reports, lake, null_safe=True, single_date=False)
+        lk.merge_report(spark, day_reports, lake, null_safe=True, single_date=True, spread_by_date=True)
         return
     lk.rows_to_merge(spark, day_reports, lake, "report", REPORT_KEY, null_safe=True,
-                     single_date=False).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(new_report_path)
+                     single_date=True).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(new_report_path)
     lk.append_partitioned(spark.read.schema(lake_schema("report")).parquet(new_report_path), lake, "report")
 
 
@@ -178,9 +181,9 @@ def upsert_by_day(spark: SparkSession, rows: DataFrame, serving_path: str) -> li
 
 def append_all_days(spark: SparkSession, docs: DataFrame, lake: str) -> None:
     """Append mode for every folder date at once: six tables and the distinct report per date."""
-    tables = normalize.normalize_batch(docs, F.col("folder_date")).as_dict()
+    tables = normalize.normalize_batch(docs, F.col("folder_date"), distinct_by_date).as_dict()
     narrow = normalize.report_inputs(docs, F.col("folder_date"))
-    lk.append_tables(spark, tables | {"report": report.order_report_by_date(narrow).distinct()}, lake)
+    lk.append_tables(spark, tables | {"report": report.distinct_report_by_date(narrow)}, lake, spread_by_date=True)
 
 
 def register_lake_tables(spark: SparkSession, lake: str, database: str) -> list[str]:

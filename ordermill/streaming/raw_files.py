@@ -57,7 +57,7 @@ def ingest_files(files: DataFrame, batch_id: int, lake: str, serving_path: str,
     docs, set_aside = stage_documents(files.withColumn("batch", F.concat(landed, "file_key")), f"{scratch}/documents")
     write_replacing(set_aside, quarantine, batch_id)
     outputs = normalize.normalize_batch(docs, F.col("batch")).as_dict()
-    found = report.order_report_by_date(normalize.report_inputs(docs, F.col("batch"))).distinct()
+    found = report.distinct_report_by_date(normalize.report_inputs(docs, F.col("batch")))
     found.write.parquet(f"{scratch}/report")
     outputs["report"] = found = spark.read.schema(lake_schema("report")).parquet(f"{scratch}/report")
     for name, df in outputs.items():
