@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.tags import norm_status, order_instant, value
 from ordermill.operators import normalize, report, serving
 from ordermill.operators.lake import table_path
+from ordermill.operators.spreading import distinct_by_date
 from ordermill.plans.pipelines import upsert_days_at_once
 from ordermill.schemas import lake_schema
 from ordermill.session import new_run_dir, path_exists
@@ -156,11 +157,11 @@ def arrival_stream_ingest(spark: SparkSession, tables_dir: str, docs_path: str |
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        tables = normalize.normalize_batch(batch, F.col("folder_date"))
+        tables = normalize.normalize_batch(batch, F.col("folder_date"), distinct_by_date)
         narrow = normalize.report_inputs(batch, F.col("folder_date"))
-        outputs = dict(tables.as_dict(), report=report.order_report_by_date(narrow).distinct())
+        outputs = dict(tables.as_dict(), report=report.distinct_report_by_date(narrow))
         for name, df in outputs.items():
-            (df.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "date")
+            (df.withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("date", "batch_id").parquet(table_path(lake, name)))
         rows = (spark.read.schema(lake_schema("report").add("batch_id", "long"))
