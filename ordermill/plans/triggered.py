@@ -57,8 +57,10 @@ def triggered_runs(spark: SparkSession, events: DataFrame, files: DataFrame, lak
     docs = spark.read.parquet(f"{scratch}/documents")
     run_docs = runs.join(docs, ["bucket", "file_key"])
     tables = normalize.normalize_batch(run_docs, F.col("batch"))
+    # The lake and the serving table both take the reports.
+    report.distinct_report_by_date(normalize.report_inputs(run_docs, F.col("batch"))).write.mode("overwrite").parquet(f"{scratch}/reports")
+    day_reports = spark.read.schema(lk.lake_schema("report")).parquet(f"{scratch}/reports")
     dates = runs.select(F.col("batch").alias("date"), "run_date").distinct()
-    day_reports = report.order_report_by_date(normalize.report_inputs(run_docs, F.col("batch"))).distinct()
 
     def dated(df: DataFrame) -> DataFrame:
         return df.join(dates, "date").withColumn("date", F.col("run_date")).drop("run_date")
