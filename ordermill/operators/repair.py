@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import normalize, report
 from ordermill.operators.lake import read_lake_table, table_path
+from ordermill.operators.spreading import distinct_by_date
 from ordermill.schemas import lake_schema
 from ordermill.session import rename
 
@@ -38,10 +39,10 @@ def fingerprints(rows: DataFrame) -> DataFrame:
 
 
 def expected_tables(docs: DataFrame) -> dict[str, DataFrame]:
-    """The seven lake tables that append mode makes of documents with a folder date, each row once."""
-    tables = normalize.normalize_batch(docs, F.col("folder_date")).as_dict()
+    """The seven lake tables that append mode makes of documents with a folder date, each row once, spread by date."""
+    tables = normalize.normalize_batch(docs, F.col("folder_date"), distinct_by_date).as_dict()
     narrow = normalize.report_inputs(docs, F.col("folder_date"))
-    return tables | {"report": report.order_report_by_date(narrow).distinct()}
+    return tables | {"report": report.distinct_report_by_date(narrow)}
 
 
 def repair_table(spark: SparkSession, lake: str, table: str, expected: DataFrame) -> list[tuple]:
