@@ -138,7 +138,9 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> ToxicityModel:
 def train_on_all(rows: DataFrame, model: ToxicityModel, weights: dict[int, float]) -> ToxicityModel:
     """The network after every row's `text` and `label` has trained it further.
 
-    Each task trains a copy on its rows, and the copies are averaged by their numbers of rows.  Labels count by `weights`.
+    Each partition trains a copy on its rows, and the copies are averaged by their numbers of rows.  Labels count by
+    `weights`.  A task adds up the copies of several partitions, one after another, so that only as many are shuffled as
+    there are cores, however many rows there are.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
@@ -159,7 +161,8 @@ def train_on_all(rows: DataFrame, model: ToxicityModel, weights: dict[int, float
             total = np.concatenate([v.ravel() for v in learner.values]) * n
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([n], pa.int64())], names=["total", "n"])
 
-    copies = rows.select("text", "label").mapInArrow(work, "total binary, n long").rdd.map(lambda r: (np.frombuffer(r.total), r.n))
+    trained = rows.select("text", "label").mapInArrow(work, "total binary, n long").coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    copies = trained.rdd.map(lambda r: (np.frombuffer(r.total), r.n))
     total, n = copies.treeAggregate((0.0, 0), *[lambda a, b: (a[0] + b[0], a[1] + b[1])] * 2, depth=4)
     if not n:
         return model

@@ -14,6 +14,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -294,6 +295,18 @@ def test_language_and_toxicity(spark):
     assert toxicity.learn_toxicity(labelled, labelled.where("toxic = 0"), names) is None
 
 
+def test_few_trained_copies_are_shuffled(spark, monkeypatch):
+    """Copies of the network are added up where they are trained, so that shuffled ones don't grow with the documents."""
+    rows = spark.range(120).selectExpr("'a b ' || id as text", "cast(id % 2 as int) as label").repartition(40)
+    shuffled, whole = [], RDD.treeAggregate
+    monkeypatch.setattr(RDD, "treeAggregate", lambda rdd, *given, **named: shuffled.append(rdd.getNumPartitions()) or whole(rdd, *given, **named))
+    filters = [np.ones((width, toxicity.SIZE, toxicity.FILTERS)) for width in toxicity.WIDTHS]
+    untrained = toxicity.ToxicityModel(np.ones((toxicity.BUCKETS, toxicity.SIZE)), filters, np.ones(toxicity.FILTERS * len(filters)), np.zeros(1))
+    trained = toxicity.train_on_all(rows, untrained, {0: 1.0, 1: 1.0})
+    assert shuffled[0] <= spark.sparkContext.defaultParallelism
+    assert trained.words.shape == untrained.words.shape and trained.bias[0] != 0
+
+
 def test_toxicity_learns_from_all_documents(spark):
     # "blarg" and "zonk" are made-up insults; no document that gives the network's first weights has "zonk".
     ids = spark.range(16_000).withColumn("toxic", F.col("id") % 2).withColumn(
