@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermill.functions.tags import norm_status, order_instant, value
 from ordermill.operators import normalize, report, serving
@@ -30,13 +31,23 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_sink(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A sink folder read with its schema; empty when no micro-batch has written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def _pass_firsts(spark: SparkSession, firsts: DataFrame, run: str, schema: str | StructType) -> DataFrame:
+    """Append what each micro-batch passes to the run's ``passed`` folder, replacing a retried batch's rows; returns all of it."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{run}/passed/batch_id={batch_id}")
+
+    _run(firsts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{run}/checkpoint")
+         .trigger(availableNow=True).start())
+    return _read_sink(spark, f"{run}/passed", schema).drop("batch_id")
+
+
 def latest_order_status_stream(docs: DataFrame) -> DataFrame:
     """Per order: document count and the status of its latest document, kept in state."""
     rows = docs.where(value("order.id").isNotNull()).select(
@@ -111,11 +122,8 @@ def stream_dedupe_documents(spark: SparkSession, tables_dir: str, docs_path: str
     rows = docs.where(value("order.id").isNotNull()).select(
         value("order.id").alias("order_id"), norm_status(value("status")).alias("status"),
         "file_key", "landed_at")
-    passed = first_per_key(rows, ["order_id", "status"], ["landed_at", "file_key"])
-    _run(passed.writeStream.format("parquet").outputMode("append")
-         .option("path", f"{run}/passed").option("checkpointLocation", f"{run}/checkpoint")
-         .trigger(availableNow=True).start())
-    return _read_sink(spark, f"{run}/passed", "order_id string, status string, file_key string, landed_at timestamp")
+    schema = "order_id string, status string, file_key string, landed_at timestamp"
+    return _pass_firsts(spark, first_per_key(rows, ["order_id", "status"], ["landed_at", "file_key"]), run, schema)
 
 
 def stream_arrival_manifest(spark: SparkSession, tables_dir: str, events_path: str | None = None,
@@ -126,18 +134,11 @@ def stream_arrival_manifest(spark: SparkSession, tables_dir: str, events_path: s
     # A delivery is identified by its content; redeliveries differ in received_at.
     delivered = events.withColumn(
         "delivery", F.sha2(F.to_json(F.struct("event_id", "received_at", "Records")), 256))
-    flat = ev.manifest_columns(
-        delivered.select("event_id", "received_at", "delivery",
-                         F.posexplode("Records").alias("record_index", "record")),
-        keep=["delivery"])
-    firsts = first_per_key(flat, ["event_id"], ["received_at", "delivery", "record_index"],
-                           all_rows_of_first="delivery")
-    _run(firsts.drop("delivery").writeStream.format("parquet").outputMode("append")
-         .option("path", f"{run}/manifest").option("checkpointLocation", f"{run}/checkpoint")
-         .trigger(availableNow=True).start())
-    return _read_sink(spark, f"{run}/manifest",
-                      "event_id string, received_at timestamp, record_index int, event_name string, bucket string, "
-                      "key string, file_name string, path string, size bigint")
+    # Deliveries without records name no object and are none.
+    filled = delivered.where(F.size("Records") > 0)
+    passed = _pass_firsts(spark, first_per_key(filled, ["event_id"], ["received_at", "delivery"], ["Records"]), run,
+                          filled.select("event_id", "received_at", "Records").schema)
+    return ev.arrival_manifest(passed)
 
 
 def arrival_stream_ingest(spark: SparkSession, tables_dir: str, docs_path: str | None = None,

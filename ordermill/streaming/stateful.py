@@ -2,42 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
 
-def first_per_key(stream: DataFrame, keys: list[str], order_by: list[str], all_rows_of_first: str | None = None
-                  ) -> DataFrame:
-    """Pass each key once: the first row of its first micro-batch by `order_by`.
+def first_per_key(stream: DataFrame, keys: list[str], order_by: list[str], payload: list[str] | None = None) -> DataFrame:
+    """Pass each key once: the first row of its first micro-batch by `order_by`, with the columns `keys`, `order_by` and `payload`.
 
-    The state of a key is one flag saying it was passed; a restarted query
-    reads it back from the checkpoint and passes no key twice.  With
-    `all_rows_of_first`, every distinct row sharing the first row's value of
-    that column is passed (e.g. all records of an event's first delivery).
-    Rows of one key within a micro-batch arrive in one pandas frame per
-    Arrow batch; the smallest by `order_by` across them wins.
+    The state of a key is that row and the start of its micro-batch, so that all of it is a grouped aggregate of Spark's
+    own; a restarted query reads it back from the checkpoint and passes no key twice.  Write the result in update mode:
+    a key is given out whenever it has new rows, and passes only if it had none before the current micro-batch.
     """
-    schema = stream.schema
-    columns = schema.fieldNames()
-
-    def first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        rows = pd.concat([f for f in frames if len(f)], ignore_index=True)
-        if rows.empty:
-            return
-        rows = rows.sort_values(order_by, kind="mergesort")
-        if all_rows_of_first:
-            head = rows.iloc[0][all_rows_of_first]
-            # Exact copies of the first delivery give the same rows once.
-            out = rows[rows[all_rows_of_first] == head].drop_duplicates()
-        else:
-            out = rows.head(1)
-        state.update((True,))
-        yield out[columns]
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        first, schema, "passed boolean", "append", GroupStateTimeout.NoTimeout)
+    # In a stream this is the start of the micro-batch, also when that is run again.
+    rows = stream.withColumn("_batch", F.current_timestamp())
+    kept = [*order_by, *(payload or [])]
+    firsts = rows.groupBy(*keys).agg(F.min(F.struct("_batch", *kept)).alias("_first"), F.max("_batch").alias("_now"))
+    return firsts.where("_first._batch = _now").select(*keys, *[F.col("_first")[c].alias(c) for c in kept])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.plans import reference_sql
 from ordermill.streaming import jobs
+from ordermill.streaming.stateful import first_per_key
 from tests.helpers import assert_same_rows
 
 
@@ -82,3 +83,11 @@ def test_streams_over_an_empty_folder_return_empty_results(spark, odd):
         assert job(spark, odd, docs_path=feed_docs, run=tempfile.mkdtemp(prefix="stream-run-")).count() == 0
     assert jobs.stream_arrival_manifest(spark, odd, events_path=feed_events,
                                         run=tempfile.mkdtemp(prefix="stream-run-")).count() == 0
+
+
+def test_first_rows_are_found_without_python_for_each_key(spark):
+    """Streams have about as many keys as rows, so a Python call for each of them takes most of the time."""
+    stream = spark.readStream.format("rate").load()
+    firsts = first_per_key(stream.selectExpr("value % 3 as key", "value"), ["key"], ["value"])
+    plan = firsts._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
