@@ -21,8 +21,8 @@ def arrival_manifest(events: DataFrame) -> DataFrame:
     return manifest_columns(exploded)
 
 
-def manifest_columns(exploded: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Manifest columns of exploded records (``record``, ``record_index``), plus `keep`."""
+def manifest_columns(exploded: DataFrame) -> DataFrame:
+    """Manifest columns of exploded records (``record``, ``record_index``)."""
     rec = F.col("record")
     key = form_decode(rec.getField("s3").getField("object").getField("key"))
     bucket = rec.getField("s3").getField("bucket").getField("name")
@@ -32,8 +32,7 @@ def manifest_columns(exploded: DataFrame, keep: list[str] | None = None) -> Data
         bucket.alias("bucket"), key.alias("key"),
         F.substring_index(key, "/", -1).alias("file_name"),
         F.concat(bucket, F.lit("/"), key).alias("path"),
-        rec.getField("s3").getField("object").getField("size").alias("size"),
-        *(keep or []))
+        rec.getField("s3").getField("object").getField("size").alias("size"))
 
 
 def created_objects(manifest: DataFrame) -> DataFrame:
