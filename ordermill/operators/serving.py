@@ -161,7 +161,9 @@ def _table(spark: SparkSession, path: str, version: Version) -> DataFrame:
     replaced = F.col("load") < F.col("_last")
     for k in REPORT_KEY:
         replaced = replaced & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    return rows.join(last, replaced, "left_anti").select(*SERVING_COLUMNS)
+    # Nothing replaces the newest load, which may have most of the rows, so they are not shuffled for the join.
+    newest = F.col("load") == version.loads[-1].name
+    return rows.where(~newest).join(last, replaced, "left_anti").unionByName(loaded.where(newest)).select(*SERVING_COLUMNS)
 
 
 def _write_buckets(spark: SparkSession, rows: DataFrame, path: str, buckets: int) -> tuple[str, dict[int, str]]:

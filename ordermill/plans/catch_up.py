@@ -50,7 +50,7 @@ def catch_up(spark: SparkSession, docs: DataFrame, lake: str, log_path: str,
     pl.backfill_merge(spark, batch, lake, with_report=True)
     if serving_path is not None:
         dates = pending.select(F.col("folder_date").alias("date")).distinct()
-        pl.upsert_days_at_once(spark, read_lake_table(spark, lake, "report").join(dates, "date", "left_semi"), serving_path)
+        pl.upsert_merged_days(spark, read_lake_table(spark, lake, "report").join(dates, "date", "left_semi"), serving_path)
     pending.write.mode("append").parquet(log_path)
     remove_own_dir(spark, staged_log)
     return n

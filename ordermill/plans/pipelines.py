@@ -152,6 +152,11 @@ def upsert_days_at_once(spark: SparkSession, rows: DataFrame, serving_path: str)
     return _upsert(spark, last_loadable_rows(rows, "date"), serving_path, True, "several days")
 
 
+def upsert_merged_days(spark: SparkSession, rows: DataFrame, serving_path: str) -> RunResult:
+    """The same for rows of a merge-mode report, which holds each report key on one date only, so none has to be looked for."""
+    return _upsert(spark, loadable_batches(rows, "date"), serving_path, True, "several days")
+
+
 def loadable_batches(rows: DataFrame, batch: str) -> DataFrame:
     """The report rows of batches in which no value is too wide for the serving table."""
     too_wide = F.lit(False)

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import serving
+from ordermill.operators.lake import read_lake_table
 from ordermill.plans import pipelines as pl
-from ordermill.schemas import SERVING_COLUMNS
+from ordermill.plans.catch_up import catch_up
+from ordermill.schemas import REPORT_COLUMNS, REPORT_KEY, SERVING_COLUMNS
 from ordermill.session import new_run_dir
+from ordermill.sources.tables import order_docs
 from tests.helpers import spark_rows
 
 
@@ -121,3 +124,18 @@ def test_a_load_writes_its_own_rows_only(spark, rows, monkeypatch):
         assert spark_rows(serving.read_serving(spark, path)) == spark_rows(expected)
     # The fifth load finds four others, and all are worked into the buckets.
     assert written == [2, 2, 2, 2, 62, 2]
+
+
+def test_catch_up_loads_merged_rows_as_they_are(spark, odd, monkeypatch):
+    """A merge-mode report has a key on one date only, so the last date of each key is not worked out again."""
+    run, loads = new_run_dir(spark, "caught-up"), []
+
+    def load(spark, batch, path, null_safe):
+        loads.append((batch._jdf.queryExecution().analyzed().toString(), spark_rows(batch.select(*REPORT_COLUMNS))))
+
+    monkeypatch.setattr(serving, "upsert_delete_insert", load)
+    catch_up(spark, order_docs(spark, odd), f"{run}/lake", f"{run}/log", f"{run}/serving")
+    stored = pl.loadable_batches(read_lake_table(spark, f"{run}/lake", "report"), "date")
+    plan, found = loads[0]
+    assert "max(date" not in plan and found == spark_rows(stored.select(*REPORT_COLUMNS))
+    assert stored.select("date", *REPORT_KEY).distinct().count() == stored.select(*REPORT_KEY).distinct().count()
