@@ -133,15 +133,17 @@ def report_inputs(batch: DataFrame, run_date: DateLike) -> Tables:
     Only for the distinct report: narrowing changes how often a report row
     occurs, never which rows occur, and shrinks every shuffle of the join
     chain (products keep reference and name instead of six attributes).
-    Of several batches, rows of the first three tables may come repeatedly:
-    `distinct_report_by_date` takes out repeats where it shuffles them anyway.
+    Of several batches, rows may come repeatedly: `distinct_report_by_date`
+    takes out repeats where it shuffles them anyway.
     """
-    full = normalize_batch(batch, run_date).as_dict()
     if not isinstance(run_date, str):
-        repeated = normalize_batch(batch, run_date, distinct=lambda rows: rows).as_dict()
-        some = {name: repeated[name].select(*REPORT_INPUT_COLUMNS[name], "date") for name in ("order_head", "orders", "order_items")}
-        full["items"] = _lines(batch, run_date, {"id": "reference", "name": "name"})
-        return Tables(**some, **{name: _narrow(full[name], REPORT_INPUT_COLUMNS[name]) for name in ("items", "shopper", "billing_address")})
+        def repeated(rows: DataFrame) -> DataFrame:
+            return rows
+
+        full = normalize_batch(batch, run_date, repeated).as_dict()
+        full["items"] = _lines(batch, run_date, {"id": "reference", "name": "name"}, repeated)
+        return Tables(**{name: full[name].select(*cols, "date") for name, cols in REPORT_INPUT_COLUMNS.items()})
+    full = normalize_batch(batch, run_date).as_dict()
     # Lines are taken out of the list field by field, so unneeded fields have to be left out from the start.
     full["items"] = _lines(batch, run_date, {"id": "reference", "name": "name"})
     return Tables(**{name: _narrow(full[name], cols) for name, cols in REPORT_INPUT_COLUMNS.items()})

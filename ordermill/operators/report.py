@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.spreading import spread
+from ordermill.operators.spreading import pack_ids, spread, unpack_ids
 from ordermill.schemas import REPORT_COLUMNS, Tables
 
 SAME_DAY = "same_day"
@@ -75,7 +75,7 @@ def order_report_by_date(tables: Tables, lookup: str = SAME_DAY) -> DataFrame:
     head row's date.
     """
     if lookup == SAME_DAY:
-        return _same_day_report(tables).select(*REPORT_COLUMNS)
+        return unpack_ids(_same_day_report(tables).select(*REPORT_COLUMNS))
     if lookup != TO_DATE:
         raise ValueError(f"lookup must be {SAME_DAY!r} or {TO_DATE!r}, not {lookup!r}")
     head, orders, lines, items, shopper, address = _report_sides(tables)
@@ -86,20 +86,20 @@ def order_report_by_date(tables: Tables, lookup: str = SAME_DAY) -> DataFrame:
               .join(items, (F.col("i_id") == F.col("item_id")) & (F.col("i_date") <= d), "left")
               .join(shopper, (F.col("s_id") == F.col("shopper_id")) & (F.col("s_date") <= d), "left")
               .join(address, (F.col("a_id") == F.col("billingAddress_id")) & (F.col("a_date") <= d), "left"))
-    return joined.select(*REPORT_COLUMNS)
+    return unpack_ids(joined.select(*REPORT_COLUMNS))
 
 
 def distinct_report_by_date(tables: Tables) -> DataFrame:
     """The distinct rows of every day's report, spread by date."""
-    return _same_day_report(tables, DataFrame.distinct).distinct().drop("_part")
+    return unpack_ids(_same_day_report(tables, DataFrame.distinct).distinct().drop("_part"))
 
 
 def _report_sides(tables: Tables) -> tuple[DataFrame, ...]:
-    """What the report reads of the six tables, the dates and ids of all but the first renamed."""
+    """What the report reads of the six tables, ids packed, the dates and ids of all but the first renamed."""
     def side(table: DataFrame, prefix: str, *columns: str | Column) -> DataFrame:
-        return table.select(F.col("id").alias(f"{prefix}_id"), F.col("date").alias(f"{prefix}_date"), *columns)
+        return pack_ids(table.select(F.col("id").alias(f"{prefix}_id"), F.col("date").alias(f"{prefix}_date"), *columns))
 
-    return (tables.order_head.select("customer_id", "order_id", "merchant_id", "status", "shopper_id", "date"),
+    return (pack_ids(tables.order_head.select("customer_id", "order_id", "merchant_id", "status", "shopper_id", "date")),
             side(tables.orders, "o", "order_mount", "description", "tax_amount", "items_id", "timestamp"),
             side(tables.order_items, "l", "item_id", "quantity"),
             side(tables.items, "i", F.col("name").alias("item_name")),
@@ -107,13 +107,19 @@ def _report_sides(tables: Tables) -> tuple[DataFrame, ...]:
             side(tables.billing_address, "a", "phoneNumber"))
 
 
-def _same_day_report(tables: Tables, once: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+def _same_day_report(tables: Tables, once: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every day's report, spread by date and `_part`; `once` may take out repeated rows before the last joins.
 
     Shoppers get their address and lines their product before either meets the orders, so narrow rows are shuffled
     rather than those of the report, which arise in the last joins and stay in their tasks.
     """
     head, orders, lines, items, shopper, address = _report_sides(tables)
+    if once:
+        # Repeats go where the joins need the rows, so that one shuffle serves both.
+        address, shopper = once(address.repartition("a_id", "a_date")), once(shopper.repartition("billingAddress_id", "s_date"))
+        # Products repeat so often that most repeats are gone before the shuffle.
+        items = once(items)
+    once = once or (lambda rows: rows)
     contacts = shopper.join(address, (F.col("a_id") == F.col("billingAddress_id")) & (F.col("a_date") == F.col("s_date")), "left")
     people = head.join(contacts.select("s_id", "s_date", "email", "phoneNumber"),
                        (F.col("s_id") == F.col("shopper_id")) & (F.col("s_date") == F.col("date")), "left")

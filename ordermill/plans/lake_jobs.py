@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import lake as lk
 from ordermill.operators import normalize, report, serving
 from ordermill.operators.maintenance import compact_partition, partition_file_stats
+from ordermill.operators.spreading import gather, pack_ids, unpack_ids
 from ordermill.plans import pipelines as pl
 from ordermill.schemas import LAKE_TABLES, REPORT_KEY, SERVING_COLUMNS, lake_schema
 from ordermill.session import new_run_dir
@@ -81,7 +82,7 @@ def serving_version_restore(spark: SparkSession, tables_dir: str, run_date: str
     docs, d, run = _setup(spark, tables_dir, "restore", run_date)
     path, before = _seed_serving(spark, tables_dir, run), {}
     reports = report.distinct_report_by_date(normalize.report_inputs(docs, F.col("folder_date")))
-    reports.write.partitionBy("date").parquet(f"{run}/reports")
+    reports.write.option("compression", "zstd").partitionBy("date").parquet(f"{run}/reports")
     reports = spark.read.schema(reports.schema).parquet(f"{run}/reports")
     for day in sorted(r[0] for r in docs.select("folder_date").distinct().collect()):
         before[day] = serving.versions(spark, path)[-1]
@@ -267,7 +268,8 @@ def serving_report_reconciliation(spark: SparkSession, tables_dir: str, first_da
     """Rows whose counts differ between the serving table and the lake's reports of a date range.
 
     Both sides are tagged and counted in one grouped aggregate over all
-    twelve columns (nulls equal), so the comparison is a single shuffle.
+    twelve columns (nulls equal), so the comparison is a single shuffle.  It
+    keeps the lines of an order together, which repeat most of its values.
     """
     docs = order_docs(spark, tables_dir)
     lo = first_date or docs.agg(F.min("folder_date")).first()[0]
@@ -277,10 +279,10 @@ def serving_report_reconciliation(spark: SparkSession, tables_dir: str, first_da
     lake_side = serving.conform_serving_schema(report.distinct_report_by_date(tables))
     both = (serving_report(spark, tables_dir).select(*SERVING_COLUMNS, F.lit(1).alias("_s"), F.lit(0).alias("_l"))
             .unionByName(lake_side.select(*SERVING_COLUMNS, F.lit(0).alias("_s"), F.lit(1).alias("_l"))))
-    return (both.groupBy(*SERVING_COLUMNS)
+    return (unpack_ids(gather(pack_ids(both), *REPORT_KEY).groupBy(*SERVING_COLUMNS)
             .agg(F.sum("_s").cast("bigint").alias("serving_count"),
                  F.sum("_l").cast("bigint").alias("lake_count"))
-            .where(F.col("serving_count") != F.col("lake_count")))
+            .where(F.col("serving_count") != F.col("lake_count"))))
 
 
 def incremental_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
