@@ -139,7 +139,7 @@ def _same_day_report(tables: Tables, once: Callable[[DataFrame], DataFrame] | No
 
 
 def versions_as_of(table: DataFrame, prefix: str) -> DataFrame:
-    """One row per id and span of dates: the row last stored by each date of the span, from `_from` up to before `_until`.
+    """One row per id and span of dates, ids packed: the row last stored by each date of the span, from `_from` up to before `_until`.
 
     Of several rows with an id and date the greatest counts, comparing their columns in order, nulls lowest.  An id
     has one row per date at most here, so neither the window nor the join that follows meets a large group.
@@ -147,8 +147,8 @@ def versions_as_of(table: DataFrame, prefix: str) -> DataFrame:
     columns = [c for c in table.columns if c != "date"]
     latest = table.where("id is not null").groupBy("id", "date").agg(F.max(F.struct(*columns)).alias("_row"))
     until = F.lead("date").over(Window.partitionBy("id").orderBy("date"))
-    return latest.select(*[F.col("_row")[c].alias(f"{prefix}_{c}") for c in columns], F.col("date").alias(f"{prefix}_from"),
-                         until.alias(f"{prefix}_until"))
+    return pack_ids(latest.select(*[F.col("_row")[c].alias(f"{prefix}_{c}") for c in columns], F.col("date").alias(f"{prefix}_from"),
+                                  until.alias(f"{prefix}_until")))
 
 
 def order_report_as_of(tables: Tables) -> DataFrame:
@@ -161,14 +161,18 @@ def order_report_as_of(tables: Tables) -> DataFrame:
         valid = (F.col(f"{prefix}_from") <= F.col("date")) & (F.col(f"{prefix}_until").isNull() | (F.col("date") < F.col(f"{prefix}_until")))
         return rows.join(found, (F.col(key) == F.col(f"{prefix}_id")) & valid, "left")
 
-    lines = tables.order_items.select(F.col("id").alias("l_id"), "item_id", "quantity", F.col("date").alias("l_date"))
-    rows = join(tables.order_head, tables.orders, "o", "order_id")
-    rows = rows.join(lines, (F.col("l_id") == F.col("o_items_id")) & (F.col("l_date") <= F.col("date")), "left")
-    rows = join(join(rows, tables.items, "i", "item_id"), tables.shopper, "s", "shopper_id")
-    rows = join(rows, tables.billing_address, "a", "s_billingAddress_id")
+    head = pack_ids(tables.order_head)
+    lines = pack_ids(tables.order_items.select(F.col("id").alias("l_id"), "item_id", "quantity", F.col("date").alias("l_date")))
+    # Lines get their products in narrow rows, once for each basket and date, and meet the orders last.
+    baskets = join(head.select("order_id", "date").distinct(), tables.orders, "o", "order_id")
+    baskets = baskets.select(F.col("o_items_id").alias("b_id"), "date").where("b_id is not null").distinct()
+    bought = join(baskets.join(lines, (F.col("l_id") == F.col("b_id")) & (F.col("l_date") <= F.col("date"))), tables.items, "i", "item_id")
+    bought = bought.select("b_id", F.col("date").alias("b_date"), "quantity", "i_name")
+    rows = join(join(join(head, tables.shopper, "s", "shopper_id"), tables.billing_address, "a", "s_billingAddress_id"), tables.orders, "o", "order_id")
+    rows = rows.join(bought, (F.col("b_id") == F.col("o_items_id")) & (F.col("b_date") == F.col("date")), "left")
     found = {"order_mount": "o_order_mount", "description": "o_description", "tax_amount": "o_tax_amount", "timestamp": "o_timestamp",
              "item_name": "i_name", "email": "s_email", "phoneNumber": "a_phoneNumber"}
-    return rows.select(*[F.col(found.get(c, c)).alias(c) for c in REPORT_COLUMNS])
+    return unpack_ids(rows.select(*[F.col(found.get(c, c)).alias(c) for c in REPORT_COLUMNS]))
 
 
 def order_report_distinct(tables: Tables, run_date: str) -> DataFrame:
