@@ -33,6 +33,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.spreading import gather, pack_ids, unpack_ids
 from ordermill.schemas import REPORT_KEY, SERVING_COLUMNS, SERVING_SCHEMA, SERVING_WIDTH_BYTES
 from ordermill.session import hadoop_fs, list_folders, new_run_dir, read_text, remove_own_dir, write_text
 
@@ -152,7 +153,8 @@ def _table(spark: SparkSession, path: str, version: Version) -> DataFrame:
     loaded = (spark.read.schema(f"{columns}, load string, bucket int").option("basePath", f"{path}/data")
               .parquet(*(f"{path}/data/load={load.name}" for load in version.loads)).drop("bucket"))
     # Names of loads ascend; the buckets' rows are before all of them.
-    rows = stored.withColumn("load", F.lit("")).unionByName(loaded)
+    loaded = pack_ids(loaded)
+    rows = pack_ids(stored.withColumn("load", F.lit(""))).unionByName(loaded)
     replaces = F.col("load").isin([load.name for load in version.loads if load.null_safe])
     filled = F.lit(True)
     for k in REPORT_KEY:
@@ -163,14 +165,14 @@ def _table(spark: SparkSession, path: str, version: Version) -> DataFrame:
         replaced = replaced & F.col(k).eqNullSafe(F.col(f"_{k}"))
     # Nothing replaces the newest load, which may have most of the rows, so they are not shuffled for the join.
     newest = F.col("load") == version.loads[-1].name
-    return rows.where(~newest).join(last, replaced, "left_anti").unionByName(loaded.where(newest)).select(*SERVING_COLUMNS)
+    return unpack_ids(rows.where(~newest).join(last, replaced, "left_anti").unionByName(loaded.where(newest)).select(*SERVING_COLUMNS))
 
 
 def _write_buckets(spark: SparkSession, rows: DataFrame, path: str, buckets: int) -> tuple[str, dict[int, str]]:
     """Write rows to a new folder of the table; returns its name and the folder of each bucket that got any."""
     name = f"{_next_number(spark, path):010d}-{uuid.uuid4().hex[:12]}"
-    (rows.withColumn("bucket", bucket_of(F.col("customer_id"), buckets)).hint("rebalance", "bucket")
-     .write.partitionBy("bucket").parquet(f"{path}/data/load={name}"))
+    dealt = pack_ids(rows.withColumn("bucket", bucket_of(F.col("customer_id"), buckets))).hint("rebalance", "bucket")
+    unpack_ids(dealt).write.option("compression", "zstd").partitionBy("bucket").parquet(f"{path}/data/load={name}")
     found = [folder for folder in list_folders(spark, f"{path}/data/load={name}") if folder.startswith("bucket=")]
     return name, {int(folder.split("=")[1]): f"load={name}/{folder}" for folder in found}
 
@@ -277,14 +279,16 @@ def upsert_changes(stored: DataFrame, batches: DataFrame, batch: str) -> DataFra
     they count once when they come and once when they go.  A row that is deleted and inserted again cancels out.
     """
     # Stored rows are a batch before all others.
-    rows = batches.select(F.col(batch), *SERVING_COLUMNS).unionByName(stored.select(F.lit("").alias(batch), *SERVING_COLUMNS))
+    rows = pack_ids(batches.select(F.col(batch), *SERVING_COLUMNS).unionByName(stored.select(F.lit("").alias(batch), *SERVING_COLUMNS)))
     rows = rows.withColumn("_key", F.struct(*REPORT_KEY))
     # A key has one row for each of its batches here, however many rows it has in them.
     following = F.lead(batch).over(Window.partitionBy("_key").orderBy(batch))
-    spans = rows.select("_key", batch).distinct().withColumn("_next", following)
+    spans = gather(rows.select("_key", batch), "_key").distinct().withColumn("_next", following)
     steps = F.explode(F.array(F.struct(F.col(batch).alias("at"), F.lit(1).alias("sign")), F.struct(F.col("_next").alias("at"), F.lit(-1).alias("sign"))))
-    signed = rows.join(spans, ["_key", batch]).select(*SERVING_COLUMNS, steps.alias("_step"))
-    return counted_changes(signed.where("_step.at != ''").select(F.col("_step.at").alias(batch), *SERVING_COLUMNS, "_step.sign"), [batch])
+    # All rows of a key are in one task from here on, so they are joined and counted where they are.
+    signed = gather(rows, "_key").join(spans, ["_key", batch]).select("_key", *SERVING_COLUMNS, steps.alias("_step")).where("_step.at != ''")
+    changes = counted_changes(signed.select("_key", F.col("_step.at").alias(batch), *SERVING_COLUMNS, "_step.sign"), ["_key", batch])
+    return unpack_ids(changes.drop("_key"))
 
 
 def cluster_by_keys(rows: DataFrame, partitions: int | None = None) -> DataFrame:

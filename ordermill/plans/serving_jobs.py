@@ -76,7 +76,7 @@ def serving_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     A copy of the table elsewhere follows by applying the feed date by date.
     """
     docs, staged = order_docs(spark, tables_dir), f"{new_run_dir(spark, 'change-feed')}/reports"
-    report.distinct_report_by_date(normalize.report_inputs(docs, F.col("folder_date"))).write.parquet(staged)
+    report.distinct_report_by_date(normalize.report_inputs(docs, F.col("folder_date"))).write.option("compression", "zstd").parquet(staged)
     reports = loadable_batches(spark.read.parquet(staged), "date").withColumnsRenamed({"date": "folder_date", "phoneNumber": "phonenumber"})
     return serving.upsert_changes(serving_report(spark, tables_dir), reports, "folder_date")
 
