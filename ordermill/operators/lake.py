@@ -20,7 +20,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.spreading import spread
+from ordermill.operators.spreading import pack_ids, spread, unpack_ids
 from ordermill.schemas import MERGE_KEYS, REPORT_KEY, lake_schema
 from ordermill.session import path_exists, run_together
 
@@ -56,8 +56,8 @@ def write_partitioned(df: DataFrame, lake: str, table: str, spread_by_date: bool
     are spread by date already are written where they are.
     """
     rows = df.select(*[f.name for f in lake_schema(table).fields])
-    ((rows if spread_by_date else rows.hint("rebalance", "date"))
-     .write.mode("append").partitionBy("date").parquet(table_path(lake, table)))
+    ((rows if spread_by_date else unpack_ids(pack_ids(rows).hint("rebalance", "date")))
+     .write.mode("append").option("compression", "zstd").partitionBy("date").parquet(table_path(lake, table)))
 
 
 def append_partitioned(df: DataFrame, lake: str, table: str, spread_by_date: bool = False) -> None:
@@ -78,21 +78,32 @@ def key_match(left: DataFrame, right: DataFrame, keys: list[str], null_safe: boo
     return cond
 
 
+def first_copies(df: DataFrame) -> DataFrame:
+    """Each row once, on its first date; for rows that come on many dates, as products do, few of which are shuffled then.
+
+    The first date of a key is that of its first row, so `first_date_rows` finds the same rows in these.
+    """
+    return df.groupBy(*[c for c in df.columns if c != "date"]).agg(F.min("date").alias("date"))
+
+
 def first_date_rows(df: DataFrame, keys: list[str], distinct: bool = False) -> DataFrame:
     """Rows an insert-only merge of all dates in order would store: per key (nulls equal), those of its first date.
 
-    The first dates are grouped from the keys alone and joined back, so a key that holds a large share of the rows is
-    counted before the shuffle, and its rows of different dates go to different tasks.  The result is spread by date.  With
-    `distinct`, each row is kept once.
+    Each key's dates are grouped from the keys alone, so a key that holds a large share of the rows is counted before the
+    shuffle.  Only the later dates of keys that return are then matched with the rows, which are spread by date, as is
+    the result.  With `distinct`, each row is kept once.
     """
+    rows = pack_ids(df)
     if distinct and {*keys, "date"} == {*df.columns}:
-        return spread(df.groupBy(*keys).agg(F.min("date").alias("date")), "date", keys).drop("_part")
-    first = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min("date").alias("_first"))
-    same = (F.col("date") == F.col("_first")) & (F.col("_part") == F.col("_first_part"))
+        return unpack_ids(spread(rows.groupBy(*keys).agg(F.min("date").alias("date")), "date", keys[:1]).drop("_part"))
+    dates = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.collect_set("date").alias("_dates")).where(F.size("_dates") > 1)
+    returns = dates.withColumn("_later", F.explode(F.array_except("_dates", F.array(F.array_min("_dates"))))).drop("_dates")
+    same = (F.col("date") == F.col("_later")) & (F.col("_part") == F.col("_later_part"))
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    rows = spread(df, "date", keys)
-    return (rows.distinct() if distinct else rows).join(spread(first, "_first", [f"_{k}" for k in keys], "_first_part"), same, "left_semi").drop("_part")
+    rows = spread(rows.where("date is not null"), "date", keys[:1])
+    returns = spread(returns, "_later", [f"_{keys[0]}"], "_later_part")
+    return unpack_ids((rows.distinct() if distinct else rows).join(returns, same, "left_anti").drop("_part"))
 
 
 def rows_to_merge(spark: SparkSession, source: DataFrame, lake: str, table: str, keys: list[str],
@@ -125,6 +136,8 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, lake: str, table:
 def merge_entities(spark: SparkSession, tables: dict[str, DataFrame], lake: str,
                    null_safe: bool = True, single_date: bool = True) -> None:
     """Insert-only merge of all six entity tables, each on its merge key; of several dates each row counts once."""
+    if not single_date:
+        tables = tables | {"items": first_copies(tables["items"])}
     run_together(spark, [partial(merge_insert_only, spark, df, lake, name, MERGE_KEYS[name], null_safe, single_date, not single_date)
                          for name, df in tables.items()])
 
