@@ -13,23 +13,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.tags import decimal_text, item_value, items_list
-from ordermill.operators import lake as lk
-from ordermill.operators import normalize, report
-from ordermill.schemas import MERGE_KEYS, Tables
+from ordermill.operators import report
+from ordermill.plans.pipelines import backfill_merge, lake_tables
+from ordermill.session import new_run_dir
 from ordermill.sources.tables import order_docs
 
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
-def stored_tables(docs: DataFrame) -> Tables:
-    """The six tables as insert-only merges of every folder date in order would store them."""
-    tables = normalize.normalize_batch(docs, F.col("folder_date"))
-    return Tables(**{n: lk.first_date_rows(df, MERGE_KEYS[n]) for n, df in tables.as_dict().items()})
-
-
 def report_lookup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date: report rows and empty cells with a same-day lookup versus a lookup of all days so far."""
-    stored = stored_tables(order_docs(spark, tables_dir))
+    # Merged and stored once, as both reports read the tables.
+    lake = f"{new_run_dir(spark, 'lookup-gaps')}/lake"
+    backfill_merge(spark, order_docs(spark, tables_dir), lake, with_report=False)
+    stored = lake_tables(spark, lake)
 
     def summary(rows: DataFrame, tag: str) -> DataFrame:
         return rows.groupBy("date").agg(
